@@ -41,7 +41,11 @@ def genre_year_finances(films: DataFrame) -> DataFrame:
     financed = filter_range(filter_range(dated, "budget", above=0), "revenue", above=0)
     rows = materialize(
         _by_genre(financed).selectExpr(
-            "genre", "year(release_date) AS release_year", "budget", "revenue", "revenue / budget AS gain"
+            "genre",
+            "year(release_date) AS release_year",
+            "budget",
+            "revenue",
+            "revenue / budget AS gain",
         )
     )
     totals = rows.groupBy(*keys).agg(

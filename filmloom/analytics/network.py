@@ -53,7 +53,7 @@ def cast_rank(credits: DataFrame, n_steps: int = RANK_STEPS) -> DataFrame:
         return received.select("node", score.alias("score"))
 
     scores = iterate(nodes.select("node", F.lit(even_share).alias("score")), step, n_steps)
-    ranked = nodes.drop("person").join(n_partners, "node").join(materialize(scores), "node")
+    ranked = nodes.drop("person").join(n_partners, "node").join(scores, "node")
     return salted_join(people, ranked, ["n_films", "films"], ["person"]).select(
         "person", "n_partners", "score"
     )

@@ -40,12 +40,11 @@ def cell_string(cell: Column) -> Column:
 def cell_strings(cell: Column) -> Column:
     """The strings of a list, or a string as a list of one; null for any other value."""
     found_type = F.schema_of_variant(cell)
-    mixed_list = F.transform(cell.try_cast("array<variant>"), cell_string)
-    return F.array_compact(
-        F.when(found_type == "STRING", F.array(cell.cast("string")))
-        .when(found_type == "ARRAY<STRING>", cell.cast("array<string>"))
-        .otherwise(mixed_list)
+    items = F.when(found_type == "ARRAY<STRING>", cell.cast("array<string>")).otherwise(
+        F.transform(cell.try_cast("array<variant>"), cell_string)
     )
+    single = F.array(cell.cast("string"))
+    return F.when(found_type == "STRING", single).otherwise(F.array_compact(items))
 
 
 def join_list(cell: Column, separator: str = " ") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.names import constant
 from filmloom.functions.text import (
     any_pattern,
-    extract_first,
+    first_match,
     matches_pattern,
     replace_pattern,
     whole_text,
@@ -48,7 +48,7 @@ EVERY_DAY_FORMS = {
 
 
 def _leftmost_date(text: Column, forms: Mapping[str, DateForm]) -> Column:
-    return extract_first(text, any_pattern(form.pattern for form in forms.values()))
+    return first_match(text, any_pattern(form.pattern for form in forms.values()))
 
 
 def date_form(text: Column, forms: Mapping[str, DateForm] = DATE_FORMS) -> Column:
@@ -68,9 +68,8 @@ def parse_date_text(text: Column, forms: Mapping[str, DateForm] = DATE_FORMS) ->
     for form in forms.values():
         # The closing dash keeps later forms from matching a date that is already rewritten.
         rewritten = replace_pattern(rewritten, whole_text(form.pattern), form.parts + "-")
-    parts = F.split(rewritten, "-")
+    year, month, day = (F.get(F.split(rewritten, "-"), place) for place in range(3))
     numbers = {name: str(number) for number, name in enumerate(MONTHS, start=1)}
-    year = F.nullif(parts[0], F.lit("0000"))
-    month = F.coalesce(constant(numbers, "map<string,string>")[parts[1]], parts[1])
+    month = F.coalesce(constant(numbers, "map<string,string>")[month], month)
     dash = F.lit("-")
-    return F.concat(year, dash, month, dash, parts[2]).try_cast("date")
+    return F.concat(F.when(year != "0000", year), dash, month, dash, day).try_cast("date")

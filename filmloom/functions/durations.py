@@ -21,4 +21,4 @@ def parse_duration(text: Column) -> Column:
     groups = extract_groups(text, any_pattern(DURATION_FORMS.values()), names)
     hours, extra_minutes, minutes = (F.zeroifnull(groups[name].cast("double")) for name in names)
     # The groups of the form that did not match are all zero.
-    return F.when(text.isNotNull(), hours * 60 + extra_minutes + minutes)
+    return F.when(text.isNotNull(), 0.0) + hours * 60 + extra_minutes + minutes

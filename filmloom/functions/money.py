@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmloom.functions.names import constant
-from filmloom.functions.text import any_pattern, extract_first, replace_pattern
+from filmloom.functions.text import any_pattern, first_match, replace_pattern
 
 # The ways an amount is written: "$12.5 million" (also misspelt "millon") and "$4,250,000".
 MONEY_FORMS = {
@@ -36,7 +36,7 @@ def parse_money(text: Column) -> Column:
 
     A single dot is a decimal point, so ``$1.234`` is 1.234; ``$1.234.567`` has no value.
     """
-    amount = extract_first(text, any_pattern(MONEY_FORMS.values()))
-    number = replace_pattern(amount, r"[^\d.]", "").try_cast("double")
+    amount = first_match(text, any_pattern(MONEY_FORMS.values()))
+    number = F.when(amount != "", replace_pattern(amount, r"[^\d.]", "").try_cast("double"))
     unit = F.regexp_extract(F.lower(amount), "[mb]", 0)
     return number * constant(SCALES, "map<string,double>")[unit]

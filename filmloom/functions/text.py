@@ -40,9 +40,14 @@ def replace_pattern(text: Column, pattern: str, replacement: str) -> Column:
     return F.regexp_replace(text, _java_pattern(pattern), replacement)
 
 
+def first_match(text: Column, pattern: str) -> Column:
+    """The leftmost match, or the empty string. Spark computes it once however often it is used."""
+    return F.regexp_extract(text, _java_pattern(pattern), 0)
+
+
 def extract_first(text: Column, pattern: str) -> Column:
     """The leftmost match, or null if there is none."""
-    return F.regexp_substr(text, F.lit(_java_pattern(pattern)))
+    return F.nullif(first_match(text, pattern), F.lit(""))
 
 
 def extract_groups(text: Column, pattern: str, names: Sequence[str]) -> Column:

@@ -1,49 +1,78 @@
 """Suggesting which unlisted page keys are further spellings of a field, or alternate titles.
 
-Two spellings of one field tend to have like names and like values, and seldom share a page. How
-much each sign counts is learnt from the hand-made lists. Every key is compared with a fixed number
-of the commonest keys, its *anchors*, so the work grows only linearly with the number of keys.
+Two spellings of one field tend to have like names and like values, and seldom share a page. Two
+keys for alternate titles tend to be written alike and to be about equally rare. How much each sign
+counts, for either kind, is learnt from the hand-made lists. Every key is compared with a fixed
+number of the commonest keys, its *anchors*, so the work grows linearly with the number of keys.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.linalg import DenseMatrix
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.cells import cell_strings
 from filmloom.functions.names import constant
-from filmloom.functions.text import text_shape
 from filmloom.operators.ordering import dedup_keep_first
+from filmloom.operators.records import filter_by_keys
 from filmloom.operators.similarity import jaccard, trigrams
-from filmloom.plans.pages import ALTERNATE_TITLE_KEYS, NEEDED_FIELDS, source_keys
-from filmloom.workspace import materialize
+from filmloom.plans.pages import (
+    ALTERNATE_TITLE_KEYS,
+    NEEDED_FIELDS,
+    SERIES_KEY,
+    source_keys,
+    title_id,
+)
+from filmloom.workspace import materialize, materialize_counted
 
 N_ANCHORS = 96
+MIN_ANCHOR_SHARE = 0.004
 MIN_PAGES = 3
-VALUE_FEATURES = 4_096
-SIGNS = ("name_similarity", "value_similarity", "exclusivity")
+HASHED_VALUES = 4_096
+FIT_STEPS = 2_000
+SIGNS = (
+    "name_similarity",
+    "value_similarity",
+    "shape_similarity",
+    "size_similarity",
+    "exclusivity",
+)
+TITLES_FIELD = "alt_titles"
 LISTED_FIELD = {
     **{key: field for field in NEEDED_FIELDS for key in source_keys(field)},
-    **dict.fromkeys(ALTERNATE_TITLE_KEYS, "alt_titles"),
+    **dict.fromkeys(ALTERNATE_TITLE_KEYS, TITLES_FIELD),
 }
+# What each run of characters is reduced to in the shape of a value.
+SHAPE_SYMBOLS = {"[a-z]+": "a", "[A-Z]+": "A", "[0-9]+": "9", r"[^\p{ASCII}]+": "x"}
 
 
-def suggest_key_aliases(records: DataFrame, listed_field: dict[str, str] = LISTED_FIELD) -> DataFrame:
-    """The likeliest field for each unlisted key that holds text in a few pages or more.
+def suggest_key_aliases(
+    records: DataFrame, listed_field: Mapping[str, str] = LISTED_FIELD
+) -> DataFrame:
+    """The likeliest field for each unlisted key that holds text in a few film pages or more.
 
-    ``closest_key`` is the commoner key that it resembles, and ``suggested_field`` that key's field.
+    ``closest_key`` is the key that it resembles, and ``suggested_field`` that key's field.
     ``score`` runs from 0 to 1, and ``recommended`` marks those worth a look.
     """
-    fields = constant(listed_field, "map<string,string>")
+    fields = constant(dict(listed_field), "map<string,string>")
+    # Keys of pages about people or series never meet a film's keys, and would pass for spellings.
+    films = filter_by_keys(records, none_of=[SERIES_KEY]).where(title_id().isNotNull())
     pairs = materialize(
-        _compare_with_anchors(records).withColumns(
+        _compare_with_anchors(films).withColumns(
             {"key_field": fields[F.col("key")], "anchor_field": fields[F.col("anchor")]}
         )
     )
-    candidates = pairs.where("key_field IS NULL AND (anchor_field IS NOT NULL OR n_anchor > n_pages)")
-    best = dedup_keep_first(_scored(candidates, pairs), ["key"], [F.desc("score"), "anchor"])
-    return best.selectExpr(
+    # At most one row per listed key and anchor.
+    examples = pairs.dropna(subset=["key_field", "anchor_field"]).collect()
+    title_score = _fitted_score([row for row in examples if row.anchor_field == TITLES_FIELD])
+    spelling_score = _fitted_score([row for row in examples if row.anchor_field != TITLES_FIELD])
+    score = F.when(F.col("anchor_field") == TITLES_FIELD, title_score).otherwise(spelling_score)
+
+    candidates = pairs.where(
+        "key_field IS NULL AND (anchor_field IS NOT NULL OR n_anchor > n_pages)"
+    ).withColumn("score", F.round(score, 6))
+    return dedup_keep_first(candidates, ["key"], [F.desc("score"), "anchor"]).selectExpr(
         "key AS page_key",
         "n_pages",
         "coalesce(anchor_field, anchor) AS suggested_field",
@@ -54,51 +83,59 @@ def suggest_key_aliases(records: DataFrame, listed_field: dict[str, str] = LISTE
     )
 
 
-def _scored(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
-    examples = pairs.dropna(subset=["key_field", "anchor_field"]).withColumn(
-        "label", F.expr("double(key_field = anchor_field)")
-    )
-    if examples.select("label").distinct().count() < 2:
-        return candidates.withColumn("score", F.expr(f"({' + '.join(SIGNS)}) / {len(SIGNS)}"))
-    assembler = VectorAssembler(inputCols=list(SIGNS), outputCol="features")
-    # No sign may count against a pair, whatever a small set of examples suggests.
-    not_negative = DenseMatrix(1, len(SIGNS), [0.0] * len(SIGNS))
-    regression = LogisticRegression(regParam=1e-3, maxIter=20, lowerBoundsOnCoefficients=not_negative)
-    model = regression.fit(assembler.transform(examples))
-    terms = (F.col(sign) * float(weight) for sign, weight in zip(SIGNS, model.coefficients))
-    return candidates.withColumn("score", F.round(1 / (1 + F.exp(-sum(terms, model.intercept))), 6))
+def _fitted_score(examples: Sequence[Row]) -> Column:
+    """Logistic regression in which no sign may count against a pair.
+
+    It starts from equal weights, which is where it stays if the examples are all of one kind.
+    """
+    is_same = np.array([row.key_field == row.anchor_field for row in examples], dtype=float)
+    signs = np.array([[row[sign] for sign in SIGNS] for row in examples])
+    weights, bias = np.full(len(SIGNS), 3.0), -10.0
+    if len(set(is_same)) == 2:
+        for _ in range(FIT_STEPS):
+            error = 1 / (1 + np.exp(-signs @ weights - bias)) - is_same
+            weights = np.maximum(weights - 4 * signs.T @ error / len(error), 0)
+            bias -= 4 * error.mean()
+    terms = (F.col(sign) * weight for sign, weight in zip(SIGNS, weights.tolist()))
+    return 1 / (1 + F.exp(-sum(terms, float(bias))))
 
 
 def _compare_with_anchors(records: DataFrame) -> DataFrame:
     """The ``SIGNS`` for each ``key`` and each ``anchor`` whose values have anything in common."""
     texts = F.transform_values("record", lambda _, cell: cell_strings(cell))
-    pages = materialize(
+    pages, n_all_pages = materialize_counted(
         records.select(F.map_filter(texts, lambda _, strings: F.size(strings) > 0).alias("texts"))
     )
     cells = pages.select(F.explode("texts").alias("key", "strings"))
     keys = materialize(
         cells.groupBy("key").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES)
     )
-    anchors = dict(keys.orderBy(F.desc("n_pages"), "key").limit(N_ANCHORS).collect())
+    common = keys.where(F.col("n_pages") >= MIN_ANCHOR_SHARE * n_all_pages)
+    anchors = dict(common.orderBy(F.desc("n_pages"), "key").limit(N_ANCHORS).collect())
     anchor_names = constant(list(anchors), "array<string>")
 
     together = (
         pages.select(F.map_keys("texts").alias("keys"))
-        .select("keys", F.explode(F.array_intersect("keys", anchor_names)).alias("anchor"))
+        .select("keys", F.explode(F.array_intersect(anchor_names, "keys")).alias("anchor"))
         .select("anchor", F.explode("keys").alias("key"))
         .groupBy("key", "anchor")
         .agg(F.count("*").alias("n_together"))
     )
-    # The pages that would have both keys by chance, and by how much they fall short of that.
-    expected = F.col("n_pages") / pages.select(F.count("*")).scalar() * F.col("n_anchor")
-    exclusivity = F.greatest(1 - (F.zeroifnull("n_together") + 1) / (expected + 1), F.lit(0.0))
-    name_similarity = jaccard(_name_trigrams(F.col("key")), _name_trigrams(F.col("anchor")))
+    together_by_chance = F.col("n_pages") / n_all_pages * F.col("n_anchor")
+    shortfall = 1 - (F.zeroifnull("n_together") + 1) / (together_by_chance + 1)
+    like_names = jaccard(_name_trigrams(F.col("key")), _name_trigrams(F.col("anchor")))
     return (
-        _value_similarity(cells, anchor_names)
+        _value_similarities(cells, anchor_names)
         .join(keys, "key")
         .join(together, ["key", "anchor"], "left")
         .withColumn("n_anchor", constant(anchors, "map<string,bigint>")[F.col("anchor")])
-        .withColumns({"exclusivity": exclusivity, "name_similarity": F.zeroifnull(name_similarity)})
+        .withColumns(
+            {
+                "name_similarity": F.zeroifnull(like_names),
+                "size_similarity": F.expr("least(n_pages, n_anchor) / greatest(n_pages, n_anchor)"),
+                "exclusivity": F.greatest(shortfall, F.lit(0.0)),
+            }
+        )
     )
 
 
@@ -107,25 +144,33 @@ def _name_trigrams(key: Column) -> Column:
     return trigrams(F.concat(F.lit("  "), stem))
 
 
-def _value_similarity(cells: DataFrame, anchor_names: Column) -> DataFrame:
-    """The overlap, from 0 to 1, of the distributions of two keys' values and their shapes."""
-    text = F.col("text")
-    shape = F.regexp_replace(text_shape(text), r"[^\p{ASCII}]+", "x")
-    features = F.array(F.xxhash64(text), F.xxhash64(shape, F.lit("shape")))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("key"))
+def _value_similarities(cells: DataFrame, anchor_names: Column) -> DataFrame:
+    """The overlap, from 0 to 1, of two keys' distributions of values and of their shapes."""
+    shape = F.col("value")
+    for run, symbol in SHAPE_SYMBOLS.items():
+        shape = F.regexp_replace(shape, run, symbol)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("key", "aspect"))
     profiles = materialize(
-        cells.select("key", F.explode("strings").alias("text"))
-        .select("key", F.explode(features).alias("feature"))
-        .groupBy("key", F.pmod("feature", F.lit(VALUE_FEATURES)).alias("feature"))
+        cells.select("key", F.explode("strings").alias("value"))
+        .withColumn("shape", shape)
+        .unpivot("key", ["value", "shape"], "aspect", "text")
+        .groupBy("key", "aspect", F.pmod(F.xxhash64("text"), F.lit(HASHED_VALUES)).alias("slot"))
         .count()
-        .select("key", "feature", F.sqrt(share).alias("weight"))
+        .select("key", "aspect", "slot", F.sqrt(share).alias("weight"))
     )
+    # At most N_ANCHORS x 2 x HASHED_VALUES rows.
     of_anchors = profiles.where(F.array_contains(anchor_names, F.col("key"))).selectExpr(
-        "key AS anchor", "feature", "weight AS anchor_weight"
+        "key AS anchor", "aspect", "slot", "weight AS anchor_weight"
+    )
+    overlaps = (
+        F.expr(f"least(sum(if(aspect = '{name}', weight * anchor_weight, 0)), 1)").alias(
+            f"{name}_similarity"
+        )
+        for name in ("value", "shape")
     )
     return (
-        profiles.join(F.broadcast(of_anchors), "feature")
+        profiles.join(F.broadcast(of_anchors), ["aspect", "slot"])
         .where("key != anchor")
         .groupBy("key", "anchor")
-        .agg(F.expr("least(sum(weight * anchor_weight), 1) AS value_similarity"))
+        .agg(*overlaps)
     )

@@ -6,24 +6,26 @@ marked ``test``, so that its error can be read off next to the ``unknown`` films
 
 import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import entry_names, matches_pattern
-from filmloom.operators.skew import spread_over_cores
+from filmloom.operators.ordering import dedup_keep_first
+from filmloom.operators.skew import salted_join
 from filmloom.workspace import materialize
 
 HELD_OUT_FROM = datetime.date(2013, 1, 1)
 # Quantities that tell of a film's reach. Each enters as its logarithm, and as a flag if unknown.
 REVENUE_SIGNALS = ("budget", "runtime", "popularity", "vote_count", "vote_average")
 CATEGORY_FEATURES = 128
-# Natural logarithms of one dollar and of more than any film has earned.
+# The ridge penalty weighs as much as this many training films, so it fades as the catalogue grows.
+RIDGE_FILMS = 10
+# Natural logarithms of one dollar and of far more than any film has earned.
 LOG_REVENUE_RANGE = (0.0, 42.0)
-WORD_FEATURES = 2**16
+# The G statistic above which a word counts as typical of a genre; chance exceeds it about 1 in 100.
+KEYWORD_SIGNIFICANCE = 6.0
 
 
 def _row_set(is_known: Column, held_out_from: datetime.date) -> Column:
@@ -37,54 +39,60 @@ def _main_genre() -> Column:
 
 def impute_revenue(films: DataFrame, held_out_from: datetime.date = HELD_OUT_FROM) -> DataFrame:
     """Estimate revenue in dollars as ``predicted``, by ridge regression on its logarithm."""
-    numbers = {"in_collection": "double(belongs_to_collection IS NOT NULL)"}
-    for name in REVENUE_SIGNALS:
-        numbers[f"log_{name}"] = f"coalesce(ln({name}), 0)"
-        numbers[f"no_{name}"] = f"double(ln({name}) IS NULL)"
-    # Without a budget, the audience figures have to carry more weight.
-    for name in ("popularity", "vote_count"):
-        numbers[f"log_{name}_alone"] = f"{numbers['no_budget']} * {numbers[f'log_{name}']}"
     rows = materialize(
-        films.withColumns(
-            {"row_set": _row_set(F.col("revenue") > 0, held_out_from), "genre": _main_genre()}
-        ).selectExpr(
+        films.select(
             "kaggle_id",
-            "row_set",
-            "if(revenue > 0, revenue, NULL) AS revenue",
-            "genre",
+            _row_set(F.col("revenue") > 0, held_out_from).alias("row_set"),
+            F.expr("if(revenue > 0, revenue, NULL) AS revenue"),
+            _main_genre().alias("genre"),
             "original_language",
-            *(f"{value} AS {name}" for name, value in numbers.items()),
+            F.col("belongs_to_collection").isNotNull().alias("in_collection"),
+            *(F.log(name).alias(name) for name in REVENUE_SIGNALS),
         )
+    ).withColumn("label", F.log("revenue"))
+    is_training = F.col("row_set") == "training"
+    n_training, lowest, highest, *means = (
+        rows.where(is_training)
+        .agg(F.count("*"), F.min("label"), F.max("label"), *map(F.avg, REVENUE_SIGNALS))
+        .first()
     )
-    training = rows.where("row_set = 'training'").withColumn("label", F.log("revenue"))
-    wanted = rows.where("row_set != 'training'")
-
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        estimates = wanted.withColumn("prediction", F.lit(lowest or 0.0))
+        estimates = rows.withColumn("prediction", F.lit(lowest or 0.0))
     else:
-        stages = [
-            FeatureHasher(
-                inputCols=["genre", "original_language"],
-                outputCol="categories",
-                numFeatures=CATEGORY_FEATURES,
-            ),
-            VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-4),
-        ]
-        estimates = Pipeline(stages=stages).fit(training).transform(wanted)
+        vectors = _revenue_features(rows, dict(zip(REVENUE_SIGNALS, means)))
+        regression = LinearRegression(solver="normal", regParam=RIDGE_FILMS / n_training)
+        estimates = regression.fit(vectors.where(is_training)).transform(vectors)
     floor, ceiling = map(F.lit, LOG_REVENUE_RANGE)
     # Rounding removes the last digits, which vary with the order in which tasks add up.
     predicted = F.exp(F.round(F.least(F.greatest("prediction", floor), ceiling), 4))
-    return estimates.select("kaggle_id", "row_set", "revenue", predicted.alias("predicted"))
+    return estimates.where(~is_training).select(
+        "kaggle_id", "row_set", "revenue", predicted.alias("predicted")
+    )
+
+
+def _revenue_features(rows: DataFrame, means: dict[str, float | None]) -> DataFrame:
+    numbers = {}
+    for name, mean in means.items():
+        numbers[f"excess_{name}"] = F.zeroifnull(F.col(name) - (mean or 0.0))
+        numbers[f"no_{name}"] = F.col(name).isNull().cast("double")
+    # Without a budget, the audience figures have to carry more weight.
+    for name in ("popularity", "vote_count"):
+        numbers[f"{name}_alone"] = numbers["no_budget"] * numbers[f"excess_{name}"]
+    categories = FeatureHasher(
+        inputCols=["genre", "original_language"], outputCol="kinds", numFeatures=CATEGORY_FEATURES
+    )
+    inputs = [*numbers, "in_collection", "kinds"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return assembler.transform(categories.transform(rows.withColumns(numbers)))
 
 
 def predict_missing_genres(
     films: DataFrame, held_out_from: datetime.date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Guess a film's main genre as ``predicted``, by naive Bayes on the words of its overview.
+    """Guess a film's main genre as ``predicted``, from the words of its overview.
 
-    If no training film has a genre, there is nothing to choose from and no row is returned.
+    This is naive Bayes restricted to the words that are typical of a genre, as all others add only
+    noise. If no training film has a genre, there is nothing to choose from and no row is returned.
     """
     # Going through upper case first makes "ß" and "SS" the same word.
     words = F.regexp_extract_all(F.lower(F.upper("overview")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -92,18 +100,40 @@ def predict_missing_genres(
         films.where(matches_pattern(F.col("overview"), r"\S"))
         .withColumn("genre", _main_genre())
         .withColumn("row_set", _row_set(F.col("genre").isNotNull(), held_out_from))
-        .select("kaggle_id", "row_set", "genre", "overview")
+        .select("kaggle_id", "row_set", "genre", words.alias("words"))
+    )
+    training, wanted = rows.where("row_set = 'training'"), rows.where("row_set != 'training'")
+    genres = materialize(
+        training.groupBy(F.col("genre").alias("predicted")).agg(
+            F.log(F.count("*")).alias("prior"), F.sum(F.size("words")).alias("n_words")
+        )
+    )
+    film = ["kaggle_id", "row_set", "genre"]
+    mentions = wanted.select(*film, F.explode("words").alias("word"))
+    by_keywords = (
+        salted_join(mentions, materialize(_keywords(training, genres)), ["word"], ["kaggle_id"])
+        .groupBy(*film, "predicted")
+        .agg(F.expr("round(max(prior) + sum(weight), 6) AS score"))
+    )
+    commonest = genres.selectExpr("max(struct(prior AS score, predicted))").scalar()
+    by_default = wanted.select(*film, commonest.alias("guess")).select(*film, "guess.*")
+    guesses = by_keywords.unionByName(by_default.dropna(subset="predicted"))
+    return dedup_keep_first(guesses, ["kaggle_id"], [F.desc("score"), "predicted"]).drop("score")
+
+
+def _keywords(training: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each ``word`` that a genre uses more than chance explains, with the log of the excess."""
+    all_words = genres.select(F.sum("n_words")).scalar()
+    counts = (
+        training.select(F.col("genre").alias("predicted"), F.explode("words").alias("word"))
+        .groupBy("word", "predicted")
+        .agg(F.count("*").alias("seen"))
+        .withColumn("share", F.sum("seen").over(Window.partitionBy("word")) / all_words)
+    )
+    g_statistic = F.expr("2 * (seen * ln(seen / expected) - (seen - expected))")
+    return (
+        salted_join(counts, genres, ["predicted"], ["word"])
+        .withColumn("expected", F.expr("share * n_words"))
+        .where((F.col("seen") > F.col("expected")) & (g_statistic > KEYWORD_SIGNIFICANCE))
+        .selectExpr("word", "predicted", "prior", "ln((seen + 1) / (expected + 1)) AS weight")
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
-    vectors = hashing.transform(spread_over_cores(rows).withColumn("words", words))
-    training = vectors.where("row_set = 'training'")
-    wanted = vectors.where("row_set != 'training'")
-
-    indexer = StringIndexer(inputCol="genre", outputCol="label").fit(training)
-    if len(indexer.labels) < 2:
-        guesses = wanted.withColumn("predicted", F.explode(F.lit(indexer.labels).cast("array<string>")))
-    else:
-        model = NaiveBayes(smoothing=0.1).fit(indexer.transform(training))
-        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-        guesses = names.transform(model.transform(wanted))
-    return guesses.select("kaggle_id", "row_set", "genre", "predicted")

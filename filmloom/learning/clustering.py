@@ -14,7 +14,9 @@ MAX_TASKS = 20_000
 SEED = 1
 
 
-def assign_clusters(rows: DataFrame, key: str, k: int, max_iterations: int) -> DataFrame:
+def assign_clusters(
+    rows: DataFrame, key: str, k: int, max_iterations: int, seeding: str = "k-means||"
+) -> DataFrame:
     """Add ``cluster_no``, from 0 to ``k - 1``, by the vector column ``features``."""
     rows, n_rows = materialize_counted(rows)
     if not n_rows:
@@ -22,8 +24,9 @@ def assign_clusters(rows: DataFrame, key: str, k: int, max_iterations: int) -> D
     # The first centres are drawn by position, so positions must follow from the unique key alone.
     n_tasks = min(n_rows // ROWS_PER_TASK + 1, MAX_TASKS)
     arranged = rows.repartition(n_tasks, key).sortWithinPartitions(key)
-    k_means = KMeans(k=k, maxIter=max_iterations, seed=SEED, predictionCol="cluster_no")
-    return k_means.fit(arranged).transform(rows)
+    # The block solver fails when seeding finds fewer than k distinct points; the row solver copes.
+    k_means = KMeans(k=k, maxIter=max_iterations, initMode=seeding, seed=SEED, solver="row")
+    return k_means.setPredictionCol("cluster_no").fit(arranged).transform(rows)
 
 
 def cluster_rating_shapes(ratings: DataFrame, k: int = 5, min_ratings: int = 20) -> DataFrame:

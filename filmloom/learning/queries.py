@@ -10,7 +10,7 @@ from filmloom.plans.upserts import latest_ratings
 from filmloom.sources.raw import read_raw
 from filmloom.workspace import materialize
 
-# Ratings from 2020-10-01 UTC on are held out, so that the models can be judged on them.
+# Ratings from 2020-10-01 UTC on are held out, so that the models can be measured on them.
 HELD_OUT_FROM_SECOND = 1_601_510_400
 
 

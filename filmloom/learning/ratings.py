@@ -11,12 +11,12 @@ from filmloom.operators.skew import salted_join
 from filmloom.plans.ratings import HALF_STARS
 from filmloom.workspace import materialize, materialize_counted
 
-PREDICTION_STEPS = 3
+PREDICTION_STEPS = 2
 TASTE_GROUPS = 32
 TASTE_ITERATIONS = 8
 # Tastes are told from this many of the most rated films, which bounds the size of a user's profile.
 WELL_KNOWN_FILMS = 4_096
-TASTE_FEATURES = 2**14
+TASTE_FEATURES = 2**13
 SHORTLIST = 256
 
 
@@ -26,7 +26,7 @@ def predict_ratings(training: DataFrame, wanted: DataFrame) -> DataFrame:
     A film or user that the training rows lack has no bias.
     """
     model = BiasModel(training)
-    films = materialize(model.film_biases(PREDICTION_STEPS).select("movie_id", "film_bias"))
+    films = model.film_biases(PREDICTION_STEPS).select("movie_id", "film_bias")
     users = materialize(model.user_biases(films))
     lowest, highest = HALF_STARS[0], HALF_STARS[-1]
     mean = (lowest + highest) / 2 if model.mean is None else model.mean
@@ -85,10 +85,14 @@ def _profiles(rated: DataFrame, popularity: DataFrame, min_ratings: int) -> Data
 
 
 def _with_taste_group(profiles: DataFrame) -> DataFrame:
-    hashed = HashingTF(inputCol="known", outputCol="seen", numFeatures=TASTE_FEATURES).transform(profiles)
+    hashing = HashingTF(inputCol="known", outputCol="seen", numFeatures=TASTE_FEATURES)
+    hashed = hashing.transform(profiles)
     weighted = IDF(inputCol="seen", outputCol="weighted").fit(hashed).transform(hashed)
     vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    grouped = assign_clusters(vectors.drop("seen", "weighted"), "user_id", TASTE_GROUPS, TASTE_ITERATIONS)
+    # With this many groups in this many dimensions, careful seeding costs more than it gains.
+    grouped = assign_clusters(
+        vectors.drop("seen", "weighted"), "user_id", TASTE_GROUPS, TASTE_ITERATIONS, "random"
+    )
     return materialize(grouped.drop("features"))
 
 
@@ -106,7 +110,9 @@ def _favourites(users: DataFrame) -> DataFrame:
     )
 
 
-def _most_rated_unseen(users: DataFrame, rated: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
+def _most_rated_unseen(
+    users: DataFrame, rated: DataFrame, popularity: DataFrame, n: int
+) -> DataFrame:
     """Further offers. A user with r ratings finds ``n`` new films among the r + n most rated."""
     chart = popularity.withColumn("chart", F.lit(0))
     ranked = number_rows(chart, ["chart"], [F.desc("n_raters"), "movie_id"], "rank")
@@ -114,7 +120,8 @@ def _most_rated_unseen(users: DataFrame, rated: DataFrame, popularity: DataFrame
     ranks = (
         users.selectExpr("user_id", "picks", f"n_rated + {n} AS depth")
         .withColumn("page_start", F.expr(f"explode(sequence(1L, depth, {SHORTLIST}))"))
-        .withColumn("rank", F.expr(f"explode(sequence(page_start, least(page_start + {SHORTLIST - 1}, depth)))"))
+        .withColumn("page_end", F.expr(f"least(page_start + {SHORTLIST - 1}, depth)"))
+        .withColumn("rank", F.explode(F.sequence("page_start", "page_end")))
     )
     return (
         salted_join(ranks, ranked, ["rank"], ["user_id"])

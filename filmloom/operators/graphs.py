@@ -1,6 +1,7 @@
 """Iterative algorithms on tables of links."""
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filmloom.operators.overlap import both_directions
 from filmloom.operators.skew import salted_join
+from filmloom.session import temporary_settings
 from filmloom.workspace import materialize, materialize_counted
 
 STEPS_PER_CUT = 5
@@ -20,8 +22,12 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], n_steps: i
     The state is written out every few steps, which bounds both the plan and the work that a lost
     executor can cost.
     """
-    for done in range(n_steps):
-        state = step(materialize(state) if done and done % STEPS_PER_CUT == 0 else state)
+    # Stages that differ only in their number can then share one compiled, warmed-up class.
+    with temporary_settings(state.sparkSession, {"spark.sql.codegen.useIdInClassName": "false"}):
+        for steps in batched(range(n_steps), STEPS_PER_CUT):
+            for _ in steps:
+                state = step(state)
+            state = materialize(state)
     return state
 
 
@@ -29,20 +35,20 @@ def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE
     """Give each ``node`` of the undirected links ``first``-``second`` a ``component``.
 
     A component is named after one of its nodes, not a particular one. In each pass every node joins
-    whichever of itself and its neighbours hashes lowest, and the graph contracts accordingly. That
+    whichever of itself and its neighbours hashes lowest, and the graph shrinks accordingly. That
     halves a chain, so passes grow with the logarithm of its length. When few enough links are left
     after a pass, one task finishes them.
     """
-    contractions = []
+    passes = []
     while True:
-        parents = materialize(_lowest_neighbours(links, seed=len(contractions)))
-        contractions.append(parents)
-        links, n_links = materialize_counted(_contract(links, parents))
+        parents = materialize(_lowest_neighbours(links, seed=len(passes)))
+        passes.append(parents)
+        links, n_links = materialize_counted(_shrink(links, parents))
         if n_links <= links_in_one_task:
             break
 
-    components = _finish_in_one_task(links) if n_links else contractions.pop()
-    for parents in reversed(contractions):
+    components = _finish_in_one_task(links) if n_links else passes.pop()
+    for parents in reversed(passes):
         later = materialize(components).selectExpr("node AS component", "component AS merged")
         components = salted_join(parents, later, ["component"], ["node"], "left").selectExpr(
             "node", "coalesce(merged, component) AS component"
@@ -52,7 +58,7 @@ def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     first, second = (
-        f"named_struct('hash', xxhash64({end}, {seed}), 'node', {end})" for end in ("first", "second")
+        f"struct(xxhash64({end}, {seed}) AS hash, {end} AS node)" for end in ("first", "second")
     )
     return (
         both_directions(links)
@@ -61,13 +67,14 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
+def _shrink(links: DataFrame, parents: DataFrame) -> DataFrame:
     for end, other_end in (("first", "second"), ("second", "first")):
         new_names = parents.selectExpr(f"node AS {end}", f"component AS new_{end}")
         links = salted_join(links, new_names, [end], [other_end])
     return (
         links.where("new_first != new_second")
-        .selectExpr("least(new_first, new_second) AS first", "greatest(new_first, new_second) AS second")
+        .select(F.least("new_first", "new_second"), F.greatest("new_first", "new_second"))
+        .toDF("first", "second")
         .distinct()
     )
 
@@ -86,7 +93,9 @@ def _finish_in_one_task(links: DataFrame) -> DataFrame:
             node_type = batch["first"].type
             for first, second in zip(batch["first"].to_pylist(), batch["second"].to_pylist()):
                 parent[root(first)] = root(second)
-        columns = (list(parent), [root(node) for node in parent])
-        yield pa.record_batch([pa.array(values, node_type) for values in columns], ["node", "component"])
+        nodes, roots = list(parent), [root(node) for node in parent]
+        yield pa.record_batch(
+            {"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)}
+        )
 
     return links.coalesce(1).mapInArrow(union_find, links.toDF("node", "component").schema)

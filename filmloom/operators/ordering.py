@@ -58,7 +58,7 @@ def number_across_blocks(df: DataFrame, keys: Sequence[str], block: Column, name
     """
     rows = materialize(df.withColumns({"_block": block, "_id": F.monotonically_increasing_id()}))
     # Keys travel in a struct, which makes null keys join like any other.
-    rows = rows.withColumn("_group", F.struct(*keys))
+    rows = rows.withColumn("_group", F.struct(F.lit(0), *keys))
     rows_so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_block"))
     shifts = (
         rows.groupBy("_group", "_block")

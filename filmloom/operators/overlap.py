@@ -39,7 +39,8 @@ def _co_members(memberships: DataFrame, sizes: DataFrame, tile_size: int) -> Dat
     )
     across_chunks = (
         chunks.where("chunk > 0")
-        .selectExpr("group", "chunk AS later", "members AS others", "explode(sequence(0, chunk - 1)) AS chunk")
+        .selectExpr("group", "chunk AS later", "members AS others")
+        .withColumn("chunk", F.expr("explode(sequence(0, later - 1))"))
         .join(chunks.where("n_chunks > 1"), ["group", "chunk"])
         .repartition(n_tasks, "group", "chunk", "later")
         .selectExpr("explode(members) AS one", "others")
@@ -51,7 +52,8 @@ def _co_members(memberships: DataFrame, sizes: DataFrame, tile_size: int) -> Dat
 
 
 def _group_sizes(memberships: DataFrame) -> DataFrame:
-    return materialize(memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    return materialize(sizes.where("size > 1"))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def repeated_partners(memberships: DataFrame, tile_size: int = TILE_SIZE) -> Dat
     )
     # Members sort by their largest group, so only the first one's can be shared by both.
     candidates = _co_members(paired, sizes, tile_size).selectExpr(
-        "first.member AS first", "second.member AS member", "first.largest.group AS group", "n_shared"
+        "first.member AS first", "second.member AS member", "first.largest.group", "n_shared"
     )
     withheld = memberships.selectExpr("group", "member", "1 AS n_withheld")
     return (
@@ -102,8 +104,8 @@ def most_similar_members(
     Gives ``first``, ``place``, ``second``, ``n_shared`` and ``similarity`` for pairs that share at
     least ``min_shared`` groups; ties go to the lower ``second``.
 
-    The largest groups above ``giant_size`` become bits of a mask on each member, so what two members
-    share of them is a bit count. A group that gets no bit holds under 1/64 of the rows.
+    The largest groups above ``giant_size`` become bits of a mask on each member, so what two
+    members share of them is a bit count. A giant that gets no bit holds under 1/64 of the rows.
     """
     memberships = materialize(memberships)
     sizes = _group_sizes(memberships)
@@ -161,5 +163,6 @@ def _pairs_within_giants(members: DataFrame, n: int, min_shared: int, tile_size:
     return (
         salted_join(members, offers, ["mask"], ["member"])
         .where("member != other")
-        .selectExpr("least(member, other) AS first", "greatest(member, other) AS second", "0L AS n_shared")
+        .selectExpr("least(member, other)", "greatest(member, other)", "0L")
+        .toDF("first", "second", "n_shared")
     )

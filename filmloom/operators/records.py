@@ -179,9 +179,9 @@ def records_to_table(records: DataFrame, key_of_column: Mapping[str, str]) -> Da
 def table_to_cells(table: DataFrame, key_of_column: Mapping[str, str]) -> DataFrame:
     """Undo :func:`records_to_table`: one row per non-null cell, as ``key`` and ``cell``."""
     cells = F.expr(f"array({', '.join(map(quoted, key_of_column))})")
+    others = [column(name) for name in table.columns if name not in key_of_column]
     return (
-        table.select("*", F.posexplode(cells).alias("key", "cell"))
-        .drop(*key_of_column)
+        table.select(*others, F.posexplode(cells).alias("key", "cell"))
         .where("cell IS NOT NULL")
         .withColumn("key", _key_list(list(key_of_column.values()))[F.col("key")])
     )

@@ -28,7 +28,8 @@ def sample_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
         .agg(F.count("*").alias("quota"))
     )
     chosen = _earliest_draws(rows.join(quotas, "bucket"), ["bucket", "quota", "row"], n, seed)
-    return top_per_group(chosen, ["bucket"], ["drawn_at"], n).where("place <= quota").select("row.*")
+    drawn = top_per_group(chosen, ["bucket"], ["drawn_at"], n)
+    return drawn.where("place <= quota").select("row.*")
 
 
 def _earliest_draws(rows: DataFrame, keys: Sequence[str], n: int, seed: int) -> DataFrame:

@@ -56,7 +56,7 @@ def load_deliveries(
     a stop, a restart thus skips the logged ones and redoes the rest. A month counts as closed once
     it is loaded: the job fails if the source, the log and the table differ on its number of rows.
 
-    ``on_written`` is told each step's months before they are logged, and may raise to stop the load.
+    ``on_written`` is told each step's months before they are logged, and may raise to stop.
     """
     offered = _rows_per_delivery(ratings)
     logged = dict(table.latest().details)

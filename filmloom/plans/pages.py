@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from filmloom.functions.names import constant, safe_names
 from filmloom.functions.text import extract_first
 from filmloom.operators.columns import MissingColumnError
 from filmloom.operators.ordering import dedup_keep_first
+from filmloom.operators.profiling import drop_sparse_columns
 from filmloom.operators.records import (
     discover_keys,
     field_density,
@@ -136,7 +138,8 @@ FREE_TEXT_FIELDS = {
 }
 PAGE_COLUMNS = ("imdb_id", *STRING_FIELDS, *FREE_TEXT_FIELDS, *LIST_FIELDS)
 _TEXT_FIELDS = {**{name: rule.field for name, rule in FREE_TEXT_FIELDS.items()}, **LIST_FIELDS}
-NEEDED_FIELDS = ("imdb_id", *STRING_FIELDS, *_TEXT_FIELDS.values())
+_SOURCE_FIELDS = (*STRING_FIELDS, *_TEXT_FIELDS.values())
+NEEDED_FIELDS = ("imdb_id", *_SOURCE_FIELDS)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -159,22 +162,29 @@ def is_film() -> Column:
     return has_keys(DIRECTOR_KEYS, [LINK_KEY], [SERIES_KEY])
 
 
-def with_page_columns(records: DataFrame) -> DataFrame:
-    """Add the typed ``PAGE_COLUMNS``. Spark computes only those that a later step uses."""
-    # The same expression reads every string-or-list field, so it is built once for all of them.
-    cells = F.array(*(first_present(source_keys(field)) for field in _TEXT_FIELDS.values()))
-    lists = records.withColumn("_lists", F.transform(cells, cell_strings)).selectExpr(
-        "* EXCEPT (_lists)", *(f"_lists[{place}] AS {name}" for place, name in enumerate(_TEXT_FIELDS))
-    )
-    return lists.withColumns(
+@cache
+def _typing_steps() -> tuple[dict[str, Column], ...]:
+    """Several hundred expression nodes, which take longer to build than a small batch to clean."""
+    return (
+        {name: first_present(source_keys(field)) for name, field in _TEXT_FIELDS.items()},
+        {name: cell_strings(F.col(name)) for name in _TEXT_FIELDS},
         {
             "imdb_id": title_id(),
             **{key: string_under(key) for key in STRING_FIELDS},
-            **{name: rule.parse(F.array_join(name, " ")) for name, rule in FREE_TEXT_FIELDS.items()},
-        }
+            **{
+                name: rule.parse(F.array_join(name, " ")) for name, rule in FREE_TEXT_FIELDS.items()
+            },
+        },
     )
 
 
+def with_page_columns(records: DataFrame) -> DataFrame:
+    """Add the typed ``PAGE_COLUMNS``. Spark computes only those that a later step uses."""
+    for columns in _typing_steps():
+        records = records.withColumns(columns)
+    return records
+
+
 def first_page_per_title(pages: DataFrame) -> DataFrame:
     """The page with the lowest ``page_pos`` of each ``imdb_id``; null ids count as one title."""
     return dedup_keep_first(pages, ["imdb_id"], ["page_pos"])
@@ -194,6 +204,31 @@ def clean_pages(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return first_page_per_title(typed)
 
 
+def _require_needed_fields(kept_fields: Sequence[str]) -> None:
+    lost = [field for field in NEEDED_FIELDS if field not in kept_fields]
+    if lost:
+        raise MissingColumnError(f"Page fields too sparse to keep: {', '.join(lost)}")
+
+
+def checked_clean_pages(records: DataFrame) -> DataFrame:
+    """:func:`clean_pages`, failing if one of its fields is too sparse or there is no film at all.
+
+    Either means that the download is damaged or that the source has changed.
+    """
+    # One column per flag: inside a single struct, Spark would derive constraints for every subset.
+    flags = {f"_given_{place}": field for place, field in enumerate(_SOURCE_FIELDS)}
+    flagged = records.withColumns(
+        {
+            flag: F.when(is_filled(first_present(source_keys(field))), True)
+            for flag, field in flags.items()
+        }
+    )
+    pages = materialize(clean_pages(flagged, also=list(flags)))
+    dense = drop_sparse_columns(pages.select("imdb_id", *flags))
+    _require_needed_fields([flags.get(name, name) for name in dense.columns])
+    return pages.drop(*flags)
+
+
 def page_verdicts(records: DataFrame) -> DataFrame:
     """Each page's ``imdb_id`` and ``verdict``: ``kept``, or the first reason to leave it out."""
     objection = (
@@ -265,12 +300,6 @@ class PrunedPages:
     density: DataFrame
     kept_fields: Sequence[str]
 
-    def require_needed_fields(self) -> None:
-        """Fail if a column of the cleaned table would be all but empty: the source has changed."""
-        lost = [field for field in NEEDED_FIELDS if field not in self.kept_fields]
-        if lost and not self.density.isEmpty():
-            raise MissingColumnError(f"Page fields too sparse to keep: {', '.join(lost)}")
-
 
 def prune_sparse_fields(records: DataFrame) -> PrunedPages:
     """Drop the fields that are null in nine tenths of the films or more."""
@@ -282,9 +311,13 @@ def prune_sparse_fields(records: DataFrame) -> PrunedPages:
 
 
 def store_clean_pages(records: DataFrame, table: StoredTable) -> LogEntry:
-    """Replace ``table`` by the typed film pages, followed by every other field worth keeping."""
+    """Replace ``table`` by the typed film pages, followed by every other field worth keeping.
+
+    Fails, naming it, if a field behind ``PAGE_COLUMNS`` is too sparse to be kept.
+    """
     pruned = prune_sparse_fields(records)
-    pruned.require_needed_fields()
+    if not pruned.density.isEmpty():
+        _require_needed_fields(pruned.kept_fields)
     typed = with_page_columns(pruned.records).selectExpr("page_pos", *PAGE_COLUMNS, "record")
     others = safe_names(set(pruned.kept_fields) - set(NEEDED_FIELDS), taken=typed.columns)
     return table.commit(table.stage(records_to_table(typed, others)), details=others)

@@ -14,10 +14,10 @@ from filmloom.functions.cells import join_list
 from filmloom.functions.dates import date_form
 from filmloom.operators.columns import flatten_lists
 from filmloom.operators.records import table_to_cells
-from filmloom.plans import films, loading, metadata, pages, ratings, upserts
+from filmloom.plans import films, loading, metadata, pages, ratings, repair, upserts
 from filmloom.plans.inputs import read_page_records, read_pairs
 from filmloom.plans.refresh import FilmStore
-from filmloom.sources.raw import RATING_COLUMNS, read_raw
+from filmloom.sources.raw import RATING_COLUMNS, read_raw, read_raw_tables
 from filmloom.sources.stored import Batch, scratch_table
 from filmloom.workspace import scratch_path
 
@@ -95,7 +95,8 @@ def wiki_records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_table(spark, "wide_pages")
     entry = pages.store_wide_table(read_page_records(spark, data_dir), table)
     cells = table_to_cells(table.read(), entry.details)
-    return flatten_lists(cells).withColumnRenamed("key", "page_key")
+    cells = cells.selectExpr("page_pos", "key AS page_key", "CAST(cell AS array<string>)")
+    return flatten_lists(cells)
 
 
 def clean_wiki_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +113,11 @@ def clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def rejoin_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue records that a line break tore in two, put together again."""
+    return repair.rejoin_split_records(read_raw(spark, data_dir, "film_metadata"))
+
+
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store plausible ratings apart from the rest, and give every row's time and verdict."""
     table, quarantine = scratch_table(spark, "valid_ratings"), scratch_table(spark, "quarantine")
@@ -178,7 +184,7 @@ def _upsert_feed(
 
 def upsert_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the catalogue fetches, batch by batch, into one current raw row per film."""
-    base, updates = (read_raw(spark, data_dir, name) for name in ("film_metadata", "metadata_updates"))
+    base, updates = read_raw_tables(spark, data_dir, "film_metadata", "metadata_updates")
     return _upsert_feed(base, "row_pos", updates, "id")
 
 
@@ -188,7 +194,7 @@ def upsert_wiki_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     def add_url(rows: DataFrame) -> DataFrame:
         return pages.parse_pages(rows).withColumn("url", pages.string_under("url")).drop("record")
 
-    base, updates = (read_raw(spark, data_dir, name) for name in ("wiki_pages", "wiki_updates"))
+    base, updates = read_raw_tables(spark, data_dir, "wiki_pages", "wiki_updates")
     return _upsert_feed(base, "page_pos", updates, "url", add_url)
 
 
@@ -214,6 +220,6 @@ def merge_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_films_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the film table of the first download, then refresh it from both update feeds."""
     store = FilmStore(spark, scratch_path(spark, "film_store"))
-    store.initialize(*(read_raw(spark, data_dir, name) for name in ("wiki_pages", "film_metadata")))
-    store.refresh(*(read_raw(spark, data_dir, name) for name in ("wiki_updates", "metadata_updates")))
+    store.initialize(*read_raw_tables(spark, data_dir, "wiki_pages", "film_metadata"))
+    store.refresh(*read_raw_tables(spark, data_dir, "wiki_updates", "metadata_updates"))
     return flatten_lists(store.read())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import epoch_to_timestamp
-from filmloom.operators.columns import prefix_columns
+from filmloom.operators.columns import prefix_columns, select_columns
 from filmloom.operators.counting import group_count, pivot_counts
 from filmloom.session import run_together
 from filmloom.sources.stored import StoredTable
@@ -48,7 +48,9 @@ def with_verdicts(ratings: DataFrame) -> DataFrame:
     return ratings.withColumns({"rated_at": rated_at(), "verdict": F.expr(verdict)})
 
 
-def store_validated_ratings(ratings: DataFrame, table: StoredTable, quarantine: StoredTable) -> None:
+def store_validated_ratings(
+    ratings: DataFrame, table: StoredTable, quarantine: StoredTable
+) -> None:
     """Replace ``table`` by the plausible ratings and ``quarantine`` by all others."""
     checked = with_verdicts(ratings)
     run_together(
@@ -72,7 +74,8 @@ def rating_counts(ratings: DataFrame, values: Sequence[float] | None = HALF_STAR
         counts = materialize(counts_by_value(ratings))
         table = pivot_counts(counts, "movie_id", "rating", weight=F.col("n_ratings"))
     else:
-        counted = ratings.dropna(subset=["user_id", "movie_id"]).where(F.col("rating").isin(*values))
+        wanted = ratings.where(F.col("rating").isin(*values))
+        counted = wanted.dropna(subset=["user_id", "movie_id"])
         table = pivot_counts(counted, "movie_id", "rating", values)
     return prefix_columns(table, COUNT_PREFIX, exclude=["movie_id"])
 
@@ -80,9 +83,8 @@ def rating_counts(ratings: DataFrame, values: Sequence[float] | None = HALF_STAR
 def half_star_columns(counts: DataFrame) -> DataFrame:
     """Exactly the ten half-star counts of a count table, with zeros for a value nobody gave."""
     names = [f"{COUNT_PREFIX}{stars}" for stars in HALF_STARS]
-    return counts.selectExpr(
-        "movie_id", *(f"`{name}`" if name in counts.columns else f"0L AS `{name}`" for name in names)
-    )
+    zeros = {name: F.lit(0).cast("bigint") for name in names if name not in counts.columns}
+    return select_columns(counts.withColumns(zeros), ["movie_id", *names])
 
 
 def without_dots(df: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ class FilmStore:
         return changes.measured
 
     def _touched_metadata(self, new_pages: Staged, new_rows: Staged) -> DataFrame:
-        """The current catalogue rows that were fetched, or that a fetched page links or linked to."""
+        """The current catalogue rows that were fetched, or that a fetched page ever linked to."""
         fetched_pages = self.pages.read_staged(new_pages)
         replaced_pages = self.pages.read().join(fetched_pages, "url", "semi")
         titles = replaced_pages.select("imdb_id").union(fetched_pages.select("imdb_id"))
@@ -123,5 +123,5 @@ class FilmStore:
         return films.selectExpr("kaggle_id", f"struct({', '.join(FILM_COLUMNS)}) AS film")
 
     def _as_revision(self, films: DataFrame, change: str) -> DataFrame:
-        revision = self.films.latest().version + 1
-        return films.selectExpr("kaggle_id", f"{revision}L AS revision", f"{change} AS change", "film")
+        revision = f"{self.films.latest().version + 1}L AS revision"
+        return films.selectExpr("kaggle_id", revision, f"{change} AS change", "film")

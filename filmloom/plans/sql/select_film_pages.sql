@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH examined AS (
     SELECT pages.page_pos, nullif(regexp_extract(link.string, 'tt[0-9]{7}'), '') AS imdb_id,
            CASE WHEN record IS NULL THEN 'broken'
                 WHEN NOT list_has_any(map_keys(record), ['Director', 'Directed by'])
@@ -11,4 +11,4 @@ WITH judged AS (
 SELECT page_pos, imdb_id,
        coalesce(objection, if(page_pos = min(page_pos) OVER (PARTITION BY imdb_id, objection),
                               'kept', 'duplicate')) AS verdict
-FROM judged
+FROM examined

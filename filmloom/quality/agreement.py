@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.functions.dates import DATE_FORMS, EVERY_DAY_FORMS, parse_date_text
 from filmloom.operators.columns import select_columns
 from filmloom.operators.filters import filter_mismatch, is_missing
 from filmloom.operators.profiling import constant_columns, source_agreement
@@ -93,6 +94,28 @@ def release_year_grid(pairs: DataFrame) -> DataFrame:
     )
 
 
+def date_forms_precision(pairs: DataFrame, text: str) -> DataFrame:
+    """How closely the page's date, read from column ``text``, meets the catalogue's.
+
+    There is one row for the date forms in use and one for the wider ones, to show what adopting
+    those would gain.
+    """
+    form_sets = {"in_use": DATE_FORMS, "every_day": EVERY_DAY_FORMS}
+    dates = {name: parse_date_text(F.col(text), forms) for name, forms in form_sets.items()}
+    return (
+        pairs.withColumns(dates)
+        .withColumnRenamed("release_date_kaggle", "known")
+        .unpivot("known", list(dates), "date_forms", "parsed")
+        .groupBy("date_forms")
+        .agg(
+            F.expr("count(known, parsed) AS n_dated"),
+            F.expr("count_if(year(known) = year(parsed)) AS n_same_year"),
+            F.expr("count_if(trunc(known, 'month') = trunc(parsed, 'month')) AS n_same_month"),
+            F.expr("count_if(known = parsed) AS n_same_day"),
+        )
+    )
+
+
 def gap_fill_report(pairs: DataFrame) -> DataFrame:
     """Per measure: how often the page fills a zero, and how the sources agree where both speak."""
     values = materialize(_measure_values(true_matches(pairs)))

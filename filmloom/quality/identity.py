@@ -56,8 +56,8 @@ def fuzzy_title_matches(
     pages, rows = titles.where("is_page"), titles.where("NOT is_page")
     matches = materialize(similar_texts(pages, rows, min_similarity))
 
-    pages = pages.selectExpr("block", "text AS left_text", "position AS page_pos", "title AS title_wiki")
-    rows = rows.selectExpr("block", "text AS right_text", "position AS row_pos", "title AS title_kaggle")
+    pages = pages.drop("is_page").toDF("page_pos", "title_wiki", "block", "left_text")
+    rows = rows.drop("is_page").toDF("row_pos", "title_kaggle", "block", "right_text")
     matched_pages = salted_join(pages, matches, ["block", "left_text"], ["page_pos"])
     return salted_join(rows, matched_pages, ["block", "right_text"], ["row_pos"]).select(
         "page_pos", "row_pos", "title_wiki", "title_kaggle", "similarity"

@@ -1,15 +1,23 @@
 """What the raw pages contain, and how much of it the parsers understand."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.cells import cell_kind, is_filled, join_list
-from filmloom.functions.text import any_pattern, matches_pattern, text_shape
+from filmloom.functions.money import MONEY_FORMS, parse_money, strip_citations
+from filmloom.functions.text import any_pattern, first_match, matches_pattern, text_shape
 from filmloom.operators.columns import is_dense
 from filmloom.operators.records import evaluated_once, explode_cells, filter_non_string
-from filmloom.plans.pages import FREE_TEXT_FIELDS, FULL_TITLE_ID, FreeText, parse_pages, title_id
+from filmloom.plans.pages import (
+    FREE_TEXT_FIELDS,
+    FULL_TITLE_ID,
+    FreeText,
+    parse_pages,
+    string_under,
+    title_id,
+)
 
 FREE_TEXT_KEYS = tuple(rule.field for rule in FREE_TEXT_FIELDS.values())
 SHORT_ID_LENGTH = 9
@@ -65,8 +73,16 @@ def non_string_cells(records: DataFrame) -> DataFrame:
 def _with_texts(records: DataFrame, fields: Mapping[str, FreeText]) -> DataFrame:
     """Add the structs ``raw`` and ``tested``: each field's text before and after tidying."""
     raw = F.struct(*(rule.raw_text().alias(name) for name, rule in fields.items()))
-    tested = F.struct(*(rule.tidy(F.col(f"raw.{name}")).alias(name) for name, rule in fields.items()))
-    return records.withColumn("raw", evaluated_once(raw)).withColumn("tested", evaluated_once(tested))
+    tidied = (rule.tidy(F.col(f"raw.{name}")).alias(name) for name, rule in fields.items())
+    with_raw = records.withColumn("raw", evaluated_once(raw))
+    return with_raw.withColumn("tested", evaluated_once(F.struct(*tidied)))
+
+
+def _text_rows(records: DataFrame, fields: Mapping[str, FreeText]) -> DataFrame:
+    rows = ", ".join(f"'{name}', raw.{name}, tested.{name}" for name in fields)
+    return _with_texts(records, fields).selectExpr(
+        "page_pos", f"stack({len(fields)}, {rows}) AS (field, raw_text, tested_text)"
+    )
 
 
 def pattern_coverage(
@@ -96,17 +112,43 @@ def unmatched_texts(
     records: DataFrame, fields: Mapping[str, FreeText] = FREE_TEXT_FIELDS
 ) -> DataFrame:
     """The texts in which none of their field's forms matches, before and after tidying."""
-    findings = (
-        F.struct(
-            F.lit(name).alias("field"),
-            F.col(f"raw.{name}").alias("raw_text"),
-            F.col(f"tested.{name}").alias("tested_text"),
-            matches_pattern(F.col(f"tested.{name}"), any_pattern(rule.forms.values())).alias("matched"),
+    text = F.col("tested_text")
+    matched = F.coalesce(
+        *(
+            F.when(F.col("field") == name, matches_pattern(text, any_pattern(rule.forms.values())))
+            for name, rule in fields.items()
         )
-        for name, rule in fields.items()
     )
-    tested = _with_texts(records, fields).select("page_pos", F.inline(F.array(*findings)))
-    return tested.where("NOT matched").drop("matched")
+    return _text_rows(records, fields).where(~matched)
+
+
+def doubtful_money_values(records: DataFrame) -> DataFrame:
+    """The money texts with an amount that the parser loses or misreads, and the ``doubt``."""
+    fields = {name: rule for name, rule in FREE_TEXT_FIELDS.items() if rule.parser is parse_money}
+    any_amount = any_pattern(MONEY_FORMS.values())
+    raw_text, tested_text = F.col("raw_text"), F.col("tested_text")
+    amount = first_match(tested_text, any_amount)
+    doubt = (
+        F.when(amount != "", F.when(matches_pattern(amount, r"\.\d{3}\z"), "dotted_thousands"))
+        .when(matches_pattern(raw_text, any_amount), "erased_by_range")
+        .when(matches_pattern(strip_citations(tested_text), any_amount), "split_by_citation")
+        .when(matches_pattern(raw_text, r"[\p{Sc}&&[^$]]\s*\d"), "other_currency")
+    )
+    return (
+        _text_rows(records, fields)
+        .withColumns({"dollars": parse_money(tested_text), "doubt": doubt})
+        .where("doubt IS NOT NULL")
+        .drop("tested_text")
+    )
+
+
+def pages_filling_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The address of each page that fills one of ``keys``, with the value as JSON text."""
+    return (
+        explode_cells(records.withColumn("url", string_under("url")), keys)
+        .where(is_filled(F.col("cell")))
+        .selectExpr("page_pos", "key AS page_key", "url", "to_json(cell) AS cell")
+    )
 
 
 def truncated_id_collisions(records: DataFrame) -> DataFrame:

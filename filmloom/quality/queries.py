@@ -1,5 +1,7 @@
 """Profiles and checks, each run on the raw tables in ``data_dir``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,19 @@ from filmloom.operators.columns import flatten_lists
 from filmloom.operators.counting import value_counts_nested
 from filmloom.operators.ordering import head_rows, slice_rows
 from filmloom.operators.sampling import sample_rows
-from filmloom.plans.films import join_sources, true_matches
-from filmloom.plans.inputs import read_clean_metadata, read_clean_pages, read_page_records, read_pairs
+from filmloom.plans.films import join_sources, reconcile, true_matches
+from filmloom.plans.inputs import (
+    read_clean_metadata,
+    read_clean_pages,
+    read_page_records,
+    read_pairs,
+)
 from filmloom.plans.metadata import TYPED_COLUMNS, cast_failures
-from filmloom.plans.pages import FREE_TEXT_FIELDS, clean_pages, parse_pages
+from filmloom.plans.pages import FREE_TEXT_FIELDS, clean_pages, film_records, parse_pages
 from filmloom.quality import agreement, changes, identity, losses, metadata, pages, ratings
 from filmloom.quality.report import write_quality_report
 from filmloom.sources.csv_files import check_headers
-from filmloom.sources.raw import METADATA_FIELDS, RATINGS_FILE_SCHEMA, read_raw
+from filmloom.sources.raw import METADATA_FIELDS, RATINGS_FILE_SCHEMA, read_raw, read_raw_tables
 from filmloom.workspace import scratch_path
 
 PREVIEW_ROWS = 50
@@ -25,7 +32,7 @@ SAMPLE_ROWS = 5
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the findings of all routine checks to a report folder, and count them per check."""
-    sources = (read_raw(spark, data_dir, name) for name in ("wiki_pages", "film_metadata", "ratings"))
+    sources = read_raw_tables(spark, data_dir, "wiki_pages", "film_metadata", "ratings")
     return write_quality_report(*sources, scratch_path(spark, "quality_report"))
 
 
@@ -62,6 +69,18 @@ def table_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def film_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and the filled, null and empty counts of every column of the film table."""
+    return profiling.table_profile(reconcile(read_pairs(spark, data_dir)).drop("row_pos"))
+
+
+def sample_metadata(
+    spark: SparkSession, data_dir: str, n: int = SAMPLE_ROWS, seed: int = 0
+) -> DataFrame:
+    """A few raw catalogue rows drawn at random, the same ones for the same seed."""
+    return sample_rows(read_raw(spark, data_dir, "film_metadata"), n, seed)
+
+
 def metadata_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the catalogue's flag and language columns, commonest first."""
     return metadata.ranked_value_counts(read_raw(spark, data_dir, "film_metadata"))
@@ -103,7 +122,7 @@ def wiki_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many different values each page key holds, to tell identifiers from categories."""
+    """About how many different values each page key holds, to tell identifiers from categories."""
     return pages.key_cardinality(read_page_records(spark, data_dir))
 
 
@@ -117,6 +136,18 @@ def unmatched_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.unmatched_texts(read_page_records(spark, data_dir))
 
 
+def doubtful_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money texts whose amount is lost or misread, and which rule is to blame."""
+    return pages.doubtful_money_values(read_page_records(spark, data_dir))
+
+
+def film_pages_with_key(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("Arabic", "Romanized")
+) -> DataFrame:
+    """The film pages that fill certain keys, to look up what an unfamiliar key means."""
+    return pages.pages_filling_keys(film_records(read_page_records(spark, data_dir)), keys)
+
+
 def non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money, date and duration cells that hold something other than a string."""
     return pages.non_string_cells(read_page_records(spark, data_dir))
@@ -142,16 +173,12 @@ def truncated_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page keys that appear, vanish or cross the sparsity limit in fresh fetches."""
-    return pages.key_drift(
-        read_raw(spark, data_dir, "wiki_pages"), read_raw(spark, data_dir, "wiki_updates")
-    )
+    return pages.key_drift(*read_raw_tables(spark, data_dir, "wiki_pages", "wiki_updates"))
 
 
 def new_text_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways of writing money, dates and durations that only fresh fetches have."""
-    return pages.new_text_shapes(
-        read_raw(spark, data_dir, "wiki_pages"), read_raw(spark, data_dir, "wiki_updates")
-    )
+    return pages.new_text_shapes(*read_raw_tables(spark, data_dir, "wiki_pages", "wiki_updates"))
 
 
 def preview_joined_titles(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -190,6 +217,14 @@ def release_date_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.release_year_grid(read_pairs(spark, data_dir))
 
 
+def release_date_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more page dates would meet the catalogue's if every way to give a day were read."""
+    text = FREE_TEXT_FIELDS["release_date"].raw_text()
+    records = read_page_records(spark, data_dir).withColumn("text", text)
+    pairs = join_sources(clean_pages(records, also=["text"]), read_clean_metadata(spark, data_dir))
+    return agreement.date_forms_precision(pairs, "text")
+
+
 def gap_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often filling catalogue zeros from the pages helps, and how well the sources agree."""
     return agreement.gap_fill_report(read_pairs(spark, data_dir))
@@ -254,6 +289,11 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_histogram(read_raw(spark, data_dir, "ratings"))
 
 
+def rating_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's delivery of ratings: its size, its bad rows by kind and how late it is."""
+    return ratings.delivery_health(read_raw(spark, data_dir, "ratings"))
+
+
 def sample_ratings(
     spark: SparkSession, data_dir: str, n: int = SAMPLE_ROWS, seed: int = 0
 ) -> DataFrame:

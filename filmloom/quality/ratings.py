@@ -7,6 +7,7 @@ from filmloom.operators.columns import rename_columns
 from filmloom.operators.filters import filter_not_null
 from filmloom.operators.profiling import describe_numeric, histogram
 from filmloom.operators.skew import frequent_keys
+from filmloom.plans.ratings import with_verdicts
 from filmloom.sources.stored import KeyedTable
 
 # A sketch of 2^13 registers takes at most 4 kB and is typically within 1.2% of the true number.
@@ -26,10 +27,26 @@ def rating_histogram(ratings: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def most_rated_films(ratings: DataFrame, min_share: float = HOT_FILM_SHARE) -> DataFrame:
-    """The films that hold at least ``min_share`` of all ratings, with ``n_rows`` and ``n_total``."""
+    """The films with at least ``min_share`` of all ratings, with ``n_rows`` and ``n_total``."""
     return frequent_keys(filter_not_null(ratings, "movie_id"), "movie_id", min_share)
 
 
+def delivery_health(ratings: DataFrame) -> DataFrame:
+    """Per day of receipt: its rows by verdict, and how long the plausible ones were under way."""
+    verdicts = ("ok", "no_user", "no_film", "bad_rating", "bad_time")
+    delay = "if(verdict = 'ok', datediff(received_on, date(rated_at)), NULL)"
+    return (
+        with_verdicts(ratings)
+        .groupBy("received_on")
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.expr(f"count_if(verdict = '{verdict}') AS n_{verdict}") for verdict in verdicts),
+            F.expr(f"avg({delay}) AS mean_delay_days"),
+            F.expr(f"max({delay}) AS max_delay_days"),
+        )
+    )
+
+
 def rater_summaries(ratings: DataFrame) -> DataFrame:
     """Per film and month of receipt: ``n_ratings`` and a mergeable sketch of the ``raters``."""
     return (

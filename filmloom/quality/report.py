@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filmloom.functions.names import constant
 from filmloom.operators.profiling import table_profiles
@@ -17,7 +16,7 @@ from filmloom.quality.metadata import corrupt_rows, ranked_value_counts
 from filmloom.quality.pages import key_profile, non_string_cells, unmatched_texts
 from filmloom.quality.ratings import describe_ratings, rating_histogram
 from filmloom.session import run_together
-from filmloom.sources.stored import StoredTable
+from filmloom.sources.stored import Staged, StoredTable
 from filmloom.workspace import materialize
 
 
@@ -56,7 +55,7 @@ def write_quality_report(
     sections = {**profiles, **checks}
     tables = {name: StoredTable(spark, f"{folder}/{name}") for name in sections}
 
-    def stage(name: str):
+    def stage(name: str) -> Staged:
         return tables[name].stage(sections[name]())
 
     staged = dict(zip(sections, run_together(spark, *(partial(stage, name) for name in sections))))

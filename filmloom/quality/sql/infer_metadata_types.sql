@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT column_name, text, flag
-    FROM (SELECT * EXCLUDE (row_pos, id), adult AS flag FROM film_metadata)
+    FROM (SELECT * EXCLUDE (row_pos, id), adult AS flag FROM film_metadata
+          UNION ALL BY NAME SELECT NULL AS flag)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (flag))))
 ), sets AS (
     SELECT 'all' AS row_set, column_name, text FROM cells

@@ -58,3 +58,8 @@ SCHEMAS = {
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def read_raw_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """:func:`read_raw` for several tables."""
+    return [read_raw(spark, data_dir, table) for table in tables]

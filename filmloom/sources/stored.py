@@ -40,6 +40,11 @@ class Staged:
     seconds: float
     measured: Mapping[str, Any]
 
+    @property
+    def part(self) -> dict[str, int]:
+        """These rows as an entry of ``LogEntry.parts``."""
+        return {self.folder: self.rows}
+
 
 @dataclass(frozen=True)
 class LogEntry:
@@ -85,14 +90,17 @@ class StoredTable:
         schema = f"version bigint, rows_loaded bigint, seconds double, details {details_type}"
         return self.spark.read.json(f"{self.path}/log", schema)
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _scan(self, schema: StructType, parts: Mapping[str, int]) -> DataFrame:
+        folders = [f"{self.path}/{folder}" for folder, rows in parts.items() if rows]
+        if not folders:
+            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def _current(self) -> tuple[StructType, list[str]]:
+    def _current(self) -> tuple[StructType, Mapping[str, int]]:
         entry = self.latest()
         if not entry.version:
             raise FileNotFoundError(f"No table at {self.path}")
-        return StructType.fromJson(entry.schema), list(entry.parts)
+        return StructType.fromJson(entry.schema), entry.parts
 
     def read(self) -> DataFrame:
         """The rows as of the last completed write; later writes do not affect the result."""
@@ -100,16 +108,36 @@ class StoredTable:
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """The rows of one write, whether or not it has been committed."""
-        return self._scan(staged.schema, [staged.folder])
+        return self._scan(staged.schema, staged.part)
 
     def stage(self, df: DataFrame, **measures: Column) -> Staged:
         """Write rows out of readers' sight, counting them and any other aggregates on the way."""
+        return self._write(df, [], measures)
+
+    def stage_where(
+        self, df: DataFrame, condition: Column, names: Sequence[str]
+    ) -> tuple[Staged, DataFrame]:
+        """Stage the named columns of the rows that meet ``condition``, and return the other rows.
+
+        Both come from a single pass, for a ``df`` that is costly to compute.
+        """
+        flagged = df.withColumn("accepted", condition.eqNullSafe(True))
+        whole = self._write(flagged, ["accepted"], {"accepted": F.count_if("accepted")})
+        n_accepted = whole.measured["accepted"]
+        others = self._scan(df.schema, {f"{whole.folder}/accepted=false": whole.rows - n_accepted})
+        schema = StructType([df.schema[name] for name in names])
+        accepted = Staged(f"{whole.folder}/accepted=true", schema, n_accepted, whole.seconds, {})
+        return accepted, others
+
+    def _write(
+        self, df: DataFrame, partition_by: Sequence[str], measures: Mapping[str, Column]
+    ) -> Staged:
         folder = f"data/{uuid.uuid4().hex}"
         observation = Observation()
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         started = time.monotonic()
         observed = df.observe(observation, F.expr("count(1) AS _rows"), *aggregates)
-        observed.write.parquet(f"{self.path}/{folder}")
+        observed.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
         measured = dict(observation.get)
         rows = measured.pop("_rows")
         return Staged(folder, df.schema, rows, time.monotonic() - started, measured)
@@ -129,7 +157,7 @@ class StoredTable:
             version=before.version + 1,
             rows_loaded=staged.rows,
             seconds=staged.seconds,
-            parts={**(keep or {}), staged.folder: staged.rows},
+            parts={**(keep or {}), **staged.part},
             batches={**before.batches, **({batch.source: batch.number} if batch else {})},
             details=staged.measured if details is None else details,
             schema=staged.schema.jsonValue(),
@@ -159,6 +187,11 @@ def scratch_table(spark: SparkSession, name: str) -> StoredTable:
     return StoredTable(spark, scratch_path(spark, name))
 
 
+def _base_and_pending(parts: Mapping[str, int]) -> tuple[dict[str, int], dict[str, int]]:
+    oldest, *later = parts.items()
+    return dict([oldest]), dict(later)
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key, kept current at the cost of its changes, not of its size.
 
@@ -180,16 +213,17 @@ class KeyedTable(StoredTable):
 
     def read(self, including: Staged | None = None) -> DataFrame:
         """One row per key, optionally as if the staged changes had been merged."""
-        schema, (base_folder, *pending) = self._current()
-        base = self._scan(schema, [base_folder])
+        schema, parts = self._current()
         if including:
-            pending.append(including.folder)
+            parts = {**parts, **including.part}
+        base_part, pending = _base_and_pending(parts)
+        base = self._scan(schema, base_part)
         if not pending:
             return base
         changes = self._scan(schema, pending)
         changed_keys = changes.select(*self.keys)
         if is_small(base) or not is_small(changed_keys):
-            return self.fold(self._scan(schema, [base_folder, *pending]))
+            return self.fold(self._scan(schema, parts))
         # Few keys changed: the rows of all other keys pass through without a shuffle.
         changed = self.fold(base.join(changed_keys, self.keys, "semi").unionByName(changes))
         return changed.unionByName(base.join(changed_keys, self.keys, "anti"))
@@ -203,13 +237,12 @@ class KeyedTable(StoredTable):
     def merge_staged(self, staged: Staged, batch: Batch | None = None) -> LogEntry:
         """Commit staged changes, which must have one row per key."""
         entry = self.commit(staged, self.latest().parts, batch)
-        (base_folder, base_rows), *pending = entry.parts.items()
+        base_part, pending = _base_and_pending(entry.parts)
         if len(pending) > MAX_PENDING_PARTS:
-            if 4 * sum(rows for _, rows in pending) >= base_rows:
+            if 4 * sum(pending.values()) >= sum(base_part.values()):
                 self.compact()
             else:
-                changes = self._scan(staged.schema, [folder for folder, _ in pending])
-                self.commit(self.stage(self.fold(changes)), {base_folder: base_rows})
+                self.commit(self.stage(self.fold(self._scan(staged.schema, pending))), base_part)
         return entry
 
     def compact(self) -> LogEntry:

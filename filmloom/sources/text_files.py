@@ -6,6 +6,7 @@ by split, and its records are numbered from a one-row summary of each split.
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ _ENDS_IN_QUOTED_FIELD = rf'\A(?:(?:{OPEN_QUOTED_FIELD}"|(?!"))[^,]*+,)*+{OPEN_QU
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without a leading byte-order mark."""
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _scan(spark: SparkSession, path: str, files: Column | None, **options: object) -> DataFrame:
@@ -35,6 +36,17 @@ def _scan(spark: SparkSession, path: str, files: Column | None, **options: objec
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` under ``path`` and its ``length``, with the empty ones that scans pass over."""
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    return (
+        listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file"))
+        .join(scan.selectExpr("_metadata.file_path AS file", "length"), "file", "left")
+        .fillna(0)
+    )
+
+
 def read_whole_files(spark: SparkSession, path: str, files: Column | None = None) -> DataFrame:
     """``file`` and ``text`` of each non-empty file; ``files`` is a condition on ``_metadata``."""
     return _scan(spark, path, files, wholetext=True).select(
@@ -142,7 +154,7 @@ def _chain_quote_states(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Assemble CSV records from lines, though a split may begin in the middle of a quoted field.
 
-    Each split is worked out for both cases; the summaries of the splits before it pick the true one.
+    Each split is worked out for both cases; the summaries of earlier splits pick the true one.
     """
     in_split = Window.partitionBy("file", "split").orderBy("line")
     in_file = Window.partitionBy("file").orderBy("split")

@@ -21,7 +21,9 @@ ON_TIME_DAYS = 30
 LATE_AFTER_DAYS = 7
 SITTING_GAP_SECONDS = 1_800
 
-LOADED_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, rated_year int"
+LOADED_SCHEMA = (
+    "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, rated_year int"
+)
 EVENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, epoch_s bigint"
 SITTING_SCHEMA = (
     "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "

@@ -17,6 +17,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -47,7 +48,9 @@ class StreamRun:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def append_to(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    def append_to(
+        self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Append each row exactly once to the Parquet table at ``path``."""
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
         with temporary_settings(rows.sparkSession, STATE_SETTINGS):

@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate tables, and how they judge the size of a DataFrame."""
+"""Where jobs keep intermediate tables, and how they estimate the size of a DataFrame."""
 
 import atexit
 import re

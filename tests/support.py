@@ -3,14 +3,22 @@
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from filmloom.sources.raw import SCHEMAS
 
+# With these, every input counts as large: nothing is broadcast and no partitions are merged.
+LARGE_INPUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -53,3 +61,14 @@ def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
     names, rows = run_sql(statement, folder)
     assert df.columns == names
     assert_same_rows(df, rows)
+
+
+def run_side_by_side(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict:
+    """Run ``check`` for each selected ``name`` of a test class at once; gives finished futures.
+
+    On tables this small Spark spends its time planning on one core, so this is much faster.
+    """
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in dict.fromkeys(names)}
