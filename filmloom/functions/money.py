@@ -15,7 +15,7 @@ MONEY_FORMS = {
 RANGE_START = r"\$.*[-—–](?![a-z])"
 CITATION = r"\[\d+\]\s*"
 # What a number is multiplied by, by the first letter of the word after it.
-SCALES = {"": 1.0, "m": 1e6, "b": 1e9}
+SCALES = {"": 1.0, "m": 1e6, "M": 1e6, "b": 1e9, "B": 1e9}
 
 
 def collapse_range(text: Column) -> Column:
@@ -38,5 +38,5 @@ def parse_money(text: Column) -> Column:
     """
     amount = first_match(text, any_pattern(MONEY_FORMS.values()))
     number = F.when(amount != "", replace_pattern(amount, r"[^\d.]", "").try_cast("double"))
-    unit = F.regexp_extract(F.lower(amount), "[mb]", 0)
+    unit = first_match(amount, "(?i)[mb]")
     return number * constant(SCALES, "map<string,double>")[unit]

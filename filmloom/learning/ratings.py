@@ -51,6 +51,7 @@ def recommend_films(training: DataFrame, n: int = 10, min_ratings: int = 5) -> D
     users = _with_taste_group(profiles) if n_users else profiles.withColumn("cluster_no", F.lit(0))
 
     unseen = F.slice(F.array_except("favourites.movie_id", "known"), 1, n)
+    # The favourites are at most TASTE_GROUPS rows of SHORTLIST films.
     picks = materialize(
         users.join(F.broadcast(_favourites(users)), "cluster_no", "left")
         .withColumn("unseen", F.coalesce(unseen, F.array()))

@@ -50,6 +50,28 @@ def head_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     return first.selectExpr("int(row_no + 1) AS place", *map(quoted, df.columns))
 
 
+def running_total(
+    df: DataFrame, key: str, block: str, order_by: str, value: Column, name: str
+) -> DataFrame:
+    """Sum ``value`` over each key's rows up to the current one, ordered by block and within it.
+
+    Blocks are summed on their own and then offset, so a key may have any number of rows.
+    """
+    rows = materialize(df.withColumn("_value", value))
+    earlier_blocks = Window.partitionBy(key).orderBy(block)
+    offsets = (
+        rows.groupBy(key, block)
+        .agg(F.sum("_value").alias("_sum"))
+        .select(key, block, (F.sum("_sum").over(earlier_blocks) - F.col("_sum")).alias("_offset"))
+    )
+    within_block = F.sum("_value").over(Window.partitionBy(key, block).orderBy(order_by))
+    return (
+        rows.join(materialize(offsets), [key, block])
+        .withColumn(name, within_block + F.col("_offset"))
+        .drop("_value", "_offset")
+    )
+
+
 def number_across_blocks(df: DataFrame, keys: Sequence[str], block: Column, name: str) -> DataFrame:
     """Number each group's rows from 1, given that they arrive in order within ordered blocks.
 

@@ -169,11 +169,9 @@ def discover_keys(records: DataFrame) -> list[str]:
 def records_to_table(records: DataFrame, key_of_column: Mapping[str, str]) -> DataFrame:
     """Replace ``record`` by one column per entry of ``key_of_column``, null for an absent key."""
     record = F.col("record")
-    cells = F.transform(_key_list(list(key_of_column.values())), lambda key: record[key])
-    return records.withColumn("record", cells).selectExpr(
-        *(quoted(name) for name in records.columns if name != "record"),
-        *(f"record[{place}] AS {quoted(name)}" for place, name in enumerate(key_of_column)),
-    )
+    others = [column(name) for name in records.columns if name != "record"]
+    cells = [record[key].alias(name) for name, key in key_of_column.items()]
+    return records.select(*others, *cells)
 
 
 def table_to_cells(table: DataFrame, key_of_column: Mapping[str, str]) -> DataFrame:

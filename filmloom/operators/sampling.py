@@ -27,7 +27,8 @@ def sample_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
         .groupBy("bucket")
         .agg(F.count("*").alias("quota"))
     )
-    chosen = _earliest_draws(rows.join(quotas, "bucket"), ["bucket", "quota", "row"], n, seed)
+    in_chosen_buckets = rows.join(F.broadcast(quotas), "bucket")  # At most BUCKETS rows.
+    chosen = _earliest_draws(in_chosen_buckets, ["bucket", "quota", "row"], n, seed)
     drawn = top_per_group(chosen, ["bucket"], ["drawn_at"], n)
     return drawn.where("place <= quota").select("row.*")
 

@@ -137,8 +137,8 @@ FREE_TEXT_FIELDS = {
     "running_time": FreeText("Running time", DURATION_FORMS, parse_duration),
 }
 PAGE_COLUMNS = ("imdb_id", *STRING_FIELDS, *FREE_TEXT_FIELDS, *LIST_FIELDS)
-_TEXT_FIELDS = {**{name: rule.field for name, rule in FREE_TEXT_FIELDS.items()}, **LIST_FIELDS}
-_SOURCE_FIELDS = (*STRING_FIELDS, *_TEXT_FIELDS.values())
+FREE_TEXT_KEYS = tuple(rule.field for rule in FREE_TEXT_FIELDS.values())
+_SOURCE_FIELDS = (*STRING_FIELDS, *FREE_TEXT_KEYS, *LIST_FIELDS.values())
 NEEDED_FIELDS = ("imdb_id", *_SOURCE_FIELDS)
 
 
@@ -165,17 +165,17 @@ def is_film() -> Column:
 @cache
 def _typing_steps() -> tuple[dict[str, Column], ...]:
     """Several hundred expression nodes, which take longer to build than a small batch to clean."""
-    return (
-        {name: first_present(source_keys(field)) for name, field in _TEXT_FIELDS.items()},
-        {name: cell_strings(F.col(name)) for name in _TEXT_FIELDS},
-        {
-            "imdb_id": title_id(),
-            **{key: string_under(key) for key in STRING_FIELDS},
-            **{
-                name: rule.parse(F.array_join(name, " ")) for name, rule in FREE_TEXT_FIELDS.items()
-            },
-        },
-    )
+    picked = {
+        **{name: rule.raw_text() for name, rule in FREE_TEXT_FIELDS.items()},
+        **{name: first_present(source_keys(field)) for name, field in LIST_FIELDS.items()},
+    }
+    typed = {
+        "imdb_id": title_id(),
+        **{key: string_under(key) for key in STRING_FIELDS},
+        **{name: rule.parse(F.col(name)) for name, rule in FREE_TEXT_FIELDS.items()},
+        **{name: cell_strings(F.col(name)) for name in LIST_FIELDS},
+    }
+    return picked, typed
 
 
 def with_page_columns(records: DataFrame) -> DataFrame:
@@ -204,17 +204,14 @@ def clean_pages(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return first_page_per_title(typed)
 
 
-def _require_needed_fields(kept_fields: Sequence[str]) -> None:
+def _require_needed_fields(kept_fields: Sequence[str], films: DataFrame) -> None:
     lost = [field for field in NEEDED_FIELDS if field not in kept_fields]
-    if lost:
+    if lost and not films.isEmpty():
         raise MissingColumnError(f"Page fields too sparse to keep: {', '.join(lost)}")
 
 
 def checked_clean_pages(records: DataFrame) -> DataFrame:
-    """:func:`clean_pages`, failing if one of its fields is too sparse or there is no film at all.
-
-    Either means that the download is damaged or that the source has changed.
-    """
+    """:func:`clean_pages`, failing if one of its fields is too sparse: the source has changed."""
     # One column per flag: inside a single struct, Spark would derive constraints for every subset.
     flags = {f"_given_{place}": field for place, field in enumerate(_SOURCE_FIELDS)}
     flagged = records.withColumns(
@@ -225,7 +222,7 @@ def checked_clean_pages(records: DataFrame) -> DataFrame:
     )
     pages = materialize(clean_pages(flagged, also=list(flags)))
     dense = drop_sparse_columns(pages.select("imdb_id", *flags))
-    _require_needed_fields([flags.get(name, name) for name in dense.columns])
+    _require_needed_fields([flags.get(name, name) for name in dense.columns], pages)
     return pages.drop(*flags)
 
 
@@ -316,8 +313,7 @@ def store_clean_pages(records: DataFrame, table: StoredTable) -> LogEntry:
     Fails, naming it, if a field behind ``PAGE_COLUMNS`` is too sparse to be kept.
     """
     pruned = prune_sparse_fields(records)
-    if not pruned.density.isEmpty():
-        _require_needed_fields(pruned.kept_fields)
+    _require_needed_fields(pruned.kept_fields, pruned.records)
     typed = with_page_columns(pruned.records).selectExpr("page_pos", *PAGE_COLUMNS, "record")
     others = safe_names(set(pruned.kept_fields) - set(NEEDED_FIELDS), taken=typed.columns)
     return table.commit(table.stage(records_to_table(typed, others)), details=others)

@@ -13,12 +13,12 @@ def change_log(metadata: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per update and column that differs from the film's version before it.
 
     A film's versions are its first catalogue row and then its updates by ``fetched_at``, so a late
-    update takes its true place. A row sent twice follows its own copy and so changes nothing.
+    update takes its true place. A row sent twice counts once.
     """
-    values = f"array({', '.join(METADATA_TEXT_FIELDS)}) AS texts"
-    base = dedup_keep_first(filter_not_null(metadata, "id"), ["id"], ["row_pos"])
-    fetched = filter_not_null(updates, "id").selectExpr("id", "fetched_at", "update_id", values)
-    versions = fetched.unionByName(base.selectExpr("id", values), allowMissingColumns=True)
+    rows = filter_not_null(metadata.unionByName(updates, allowMissingColumns=True), "id")
+    versions = dedup_keep_first(rows, ["id", "update_id"], ["row_pos"]).selectExpr(
+        "id", "fetched_at", "update_id", f"array({', '.join(METADATA_TEXT_FIELDS)}) AS texts"
+    )
     column_name = constant(METADATA_TEXT_FIELDS, "array<string>")[F.col("place")]
     return (
         with_previous(versions, ["id"], ["fetched_at", "update_id"], "texts")

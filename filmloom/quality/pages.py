@@ -12,6 +12,7 @@ from filmloom.operators.columns import is_dense
 from filmloom.operators.records import evaluated_once, explode_cells, filter_non_string
 from filmloom.plans.pages import (
     FREE_TEXT_FIELDS,
+    FREE_TEXT_KEYS,
     FULL_TITLE_ID,
     FreeText,
     parse_pages,
@@ -19,7 +20,6 @@ from filmloom.plans.pages import (
     title_id,
 )
 
-FREE_TEXT_KEYS = tuple(rule.field for rule in FREE_TEXT_FIELDS.values())
 SHORT_ID_LENGTH = 9
 # A sketch of 2^14 registers takes 8 kB and is typically within 0.8% of the true number.
 SKETCH_PRECISION = 14

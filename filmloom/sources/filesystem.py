@@ -13,6 +13,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toString()
+
     def count(self, pattern: str) -> int:
         """How many files or folders match a path, which may hold wildcards."""
         matches = self._hadoop.globStatus(self._path(pattern))

@@ -54,6 +54,17 @@ def read_whole_files(spark: SparkSession, path: str, files: Column | None = None
     )
 
 
+def read_pieces(spark: SparkSession, path: str, files: Column, separator: str) -> DataFrame:
+    """The ``text`` between separators, in order within each ``file`` and ``split`` (its offset)."""
+    return _scan(spark, path, files, lineSep=separator)
+
+
+def is_large_file(whole_file_bytes: int) -> Column:
+    """A condition on ``_metadata``: whether a file may be too large to be read whole."""
+    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSION_SUFFIX + "$")
+    return (F.col("_metadata.file_size") > whole_file_bytes) | is_compressed
+
+
 def _non_empty_lines(lines: DataFrame) -> DataFrame:
     return lines.where("text NOT IN ('', '\\r')").withColumn("text", _without_final_return())
 
@@ -64,7 +75,7 @@ def _without_final_return() -> Column:
 
 def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file`` and ``text`` of the first non-empty line of each file that has one."""
-    lines = _scan(spark, path, F.expr("_metadata.file_block_start = 0"), lineSep="\n")
+    lines = read_pieces(spark, path, F.expr("_metadata.file_block_start = 0"), "\n")
     return (
         _non_empty_lines(lines)
         .withColumn("line", F.monotonically_increasing_id())
@@ -90,12 +101,11 @@ def read_records(
     stands beside the file's other records as ``header``.
     """
     chosen = F.lit(True) if files is None else files
-    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSION_SUFFIX + "$")
-    is_large = (F.col("_metadata.file_size") > whole_file_bytes) | is_compressed
+    is_large = is_large_file(whole_file_bytes)
 
     small_files = read_whole_files(spark, path, chosen & ~is_large)
     records = _records_of_whole_files(small_files, quoted_line_breaks, parse_header)
-    lines = _scan(spark, path, chosen & is_large, lineSep="\n")
+    lines = read_pieces(spark, path, chosen & is_large, "\n")
     if lines.isEmpty():
         return records
     if quoted_line_breaks:

@@ -5,6 +5,9 @@ horizon beyond which they may forget, so they take only rows received within ``O
 expect files to land in the order of ``received_on``.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,14 +39,15 @@ def _days_until_received() -> Column:
 
 
 def _on_time(ratings: DataFrame) -> DataFrame:
+    is_on_time = _days_until_received().between(0, ON_TIME_DAYS)
+    return valid_ratings(ratings).where(is_on_time).select(*RATING_COLUMNS)
+
+
+def _with_watermark(on_time: DataFrame) -> DataFrame:
     # The newest rating seen is from no later than the end of the current day of receipt, so with
     # one extra day the watermark never passes a rating that can still arrive on time.
-    return (
-        valid_ratings(ratings)
-        .where(_days_until_received().between(0, ON_TIME_DAYS))
-        .withColumn("event_time", F.timestamp_seconds("epoch_s"))
-        .withWatermark("event_time", f"{ON_TIME_DAYS + 1} days")
-    )
+    timed = on_time.withColumn("event_time", F.timestamp_seconds("epoch_s"))
+    return timed.withWatermark("event_time", f"{ON_TIME_DAYS + 1} days")
 
 
 def start_loading(
@@ -110,9 +114,21 @@ def daily_report(table: KeyedTable) -> DataFrame:
     )
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Thin out a flood of copies, all of which stateful de-duplication would send to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start_deduplicating(ratings: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append each on-time rating event once, however often it is sent."""
-    events = _on_time(ratings).dropDuplicates(["user_id", "movie_id", "rating", "event_time"])
+    candidates = _with_watermark(_without_nearby_copies(_on_time(ratings)))
+    events = candidates.dropDuplicates(["user_id", "movie_id", "rating", "event_time"])
     return run.append_to(events.select(*RATING_COLUMNS), path)
 
 
@@ -131,10 +147,11 @@ def start_sittings(ratings: DataFrame, path: str, run: StreamRun) -> StreamingQu
 
     A sitting ends with a pause of more than ``SITTING_GAP_SECONDS``.
     """
+    timed = _with_watermark(_on_time(ratings))
     # The extra millisecond keeps a pause of exactly the gap inside the sitting.
     sitting = F.session_window("event_time", f"{SITTING_GAP_SECONDS} seconds 1 millisecond")
     # These are also the names under which Spark keeps the totals in its state.
-    totals = _on_time(ratings).groupBy("user_id", sitting).agg(
+    totals = timed.groupBy("user_id", sitting).agg(
         F.min("epoch_s").alias("min"),
         F.max("epoch_s").alias("max"),
         F.count("*").alias("count"),

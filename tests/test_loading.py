@@ -80,6 +80,9 @@ def test_the_load_is_repeatable_and_ignores_how_inputs_are_split(spark, download
     }
     folders = [write_files(tmp_path / name, files) for name, files in split.items()]
     run_etl(spark, *folders, f"{tmp_path}/out")
+    no_pages = write_files(tmp_path / "nothing", {"pages.json": "[]"})
+    with pytest.raises(ValueError, match="would empty"):
+        run_etl(spark, no_pages, *folders[1:], f"{tmp_path}/out")
     assert_same_rows(table("movies"), movies)
     assert_same_rows(table("ratings"), RATINGS)
 
@@ -91,7 +94,7 @@ def test_a_bad_input_fails_the_load_before_any_write(spark, downloads, tmp_path)
         run_etl(spark, pages, metadata, f"{tmp_path}/nowhere", str(target))
     with pytest.raises(MissingColumnError, match="movieId"):
         run_etl(spark, pages, metadata, metadata, str(target))
-    with pytest.raises(MissingColumnError, match="Page fields"):
+    with pytest.raises(SparkRuntimeException, match="ratings.csv is not one JSON array"):
         run_etl(spark, ratings, metadata, ratings, str(target))
     with pytest.raises(InvalidMetadataError, match="budget is unreadable"):
         run_etl(spark, pages, metadata, ratings, str(target), strict=True)
