@@ -1,4 +1,7 @@
-"""The catalogue's list literals as rows, and reports by genre."""
+"""The catalogue's list literals as rows, and reports by genre.
+
+The reports take the reconciled ``films`` and the cleaned ``catalogue``, each with one row per film.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +21,22 @@ ATTRIBUTES = (
 )
 
 
-def film_attributes(films: DataFrame) -> DataFrame:
+def film_attributes(catalogue: DataFrame) -> DataFrame:
     """One row per film, attribute and name; ``entry_no`` is the order within the list."""
     return (
-        films.unpivot("kaggle_id", list(ATTRIBUTES), "attribute", "literal")
+        catalogue.unpivot("kaggle_id", list(ATTRIBUTES), "attribute", "literal")
         .select("*", F.posexplode(entry_names(F.col("literal"))).alias("place", "entry_name"))
         .selectExpr("kaggle_id", "attribute", "place + 1 AS entry_no", "entry_name")
     )
 
 
-def _by_genre(films: DataFrame) -> DataFrame:
-    return films.withColumn("genre", F.explode(entry_names(F.col("genres"))))
+def _by_genre(films: DataFrame, catalogue: DataFrame) -> DataFrame:
+    # A film listed twice may be reconciled from its later row, but its genres are the first row's.
+    listed = films.drop("genres").join(catalogue.select("kaggle_id", "genres"), "kaggle_id")
+    return listed.withColumn("genre", F.explode(entry_names(F.col("genres"))))
 
 
-def genre_year_finances(films: DataFrame) -> DataFrame:
+def genre_year_finances(films: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Budget, revenue and the median of revenue per budget dollar, by genre and release year.
 
     Only films with a date, a budget and a revenue count, each in full under each of its genres.
@@ -40,7 +45,7 @@ def genre_year_finances(films: DataFrame) -> DataFrame:
     dated = filter_not_null(films, "release_date")
     financed = filter_range(filter_range(dated, "budget", above=0), "revenue", above=0)
     rows = materialize(
-        _by_genre(financed).selectExpr(
+        _by_genre(financed, catalogue).selectExpr(
             "genre",
             "year(release_date) AS release_year",
             "budget",
@@ -58,12 +63,16 @@ def genre_year_finances(films: DataFrame) -> DataFrame:
 
 
 def top_films_per_genre(
-    films: DataFrame, rating_totals: DataFrame, n: int = 10, min_ratings: int = 20
+    films: DataFrame,
+    catalogue: DataFrame,
+    rating_totals: DataFrame,
+    n: int = 10,
+    min_ratings: int = 20,
 ) -> DataFrame:
     """The best-rated films of each genre; ties go to more ratings, then to the lower id."""
     rated = films.join(rating_totals.where(F.col("n_ratings") >= min_ratings), "kaggle_id")
     ranked = top_per_group(
-        _by_genre(rated).withColumn("mean_rating", F.expr("stars / n_ratings")),
+        _by_genre(rated, catalogue).withColumn("mean_rating", F.expr("stars / n_ratings")),
         ["genre"],
         [F.desc("mean_rating"), F.desc("n_ratings"), "kaggle_id"],
         n,

@@ -15,13 +15,18 @@ def film_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_year_finances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciled budgets and revenues by genre and release year."""
-    return genres.genre_year_finances(read_reconciled_films(spark, data_dir))
+    return genres.genre_year_finances(
+        read_reconciled_films(spark, data_dir), read_catalogue_films(spark, data_dir)
+    )
 
 
 def top_films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated films of each genre, among those with twenty ratings or more."""
-    totals = rating_totals(read_raw(spark, data_dir, "ratings"))
-    return genres.top_films_per_genre(read_reconciled_films(spark, data_dir), totals)
+    return genres.top_films_per_genre(
+        read_reconciled_films(spark, data_dir),
+        read_catalogue_films(spark, data_dir),
+        rating_totals(read_raw(spark, data_dir, "ratings")),
+    )
 
 
 def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from filmloom.plans import ingest
 from filmloom.plans import queries as plan_queries
 from filmloom.plans.downloads import land_downloads
 from filmloom.plans.etl import run_etl
+from filmloom.plans.inputs import read_catalogue_films
 from filmloom.plans.ratings import HALF_STARS
 from filmloom.plans.refresh import FilmStore
 from filmloom.quality import queries as quality_queries
@@ -24,6 +25,7 @@ from filmloom.sources.csv_files import check_headers_in_folder
 from filmloom.sources.database import Database
 from filmloom.sources.raw import METADATA_FIELDS, RATINGS_FILE_SCHEMA, read_raw_tables
 from filmloom.sources.stored import StoredTable
+from filmloom.streaming.jobs import STREAM_JOBS, start_job
 
 PASSWORD_VARIABLE = "FILMLOOM_DB_PASSWORD"
 INGEST_JOBS = {
@@ -108,6 +110,15 @@ def _refresh(options: argparse.Namespace) -> None:
     print(", ".join(f"{number} {change}" for change, number in changes.items()))
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that land in a folder."""
+    spark = build_session()
+    films = read_catalogue_films(spark, options.data_dir) if options.data_dir else None
+    started = start_job(spark, options.job, options.path, options.target, options.interval, films)
+    for query in started:
+        query.awaitTermination()
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, function in available_queries().items():
@@ -156,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     command("check-headers", _check_headers, feed={"choices": EXPECTED_HEADERS}, path=files)
     command("report", _report, data_dir=data_dir, target=target)
     command("refresh", _refresh, data_dir=data_dir, target=target)
+    landing = {"help": "the folder in which files land"}
+    stream = command("stream", _stream, job={"choices": STREAM_JOBS}, path=landing, target=target)
+    stream.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
+    stream.add_argument("--data-dir", help="the raw tables, whose catalogue the daily job needs")
     command("list", _list)
     query = {"choices": available_queries(), "metavar": "query"}
     run = command("run", _run, query=query, data_dir=data_dir)

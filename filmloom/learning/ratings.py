@@ -115,8 +115,7 @@ def _most_rated_unseen(
     users: DataFrame, rated: DataFrame, popularity: DataFrame, n: int
 ) -> DataFrame:
     """Further offers. A user with r ratings finds ``n`` new films among the r + n most rated."""
-    chart = popularity.withColumn("chart", F.lit(0))
-    ranked = number_rows(chart, ["chart"], [F.desc("n_raters"), "movie_id"], "rank")
+    ranked = number_rows(popularity, [], [F.desc("n_raters"), "movie_id"], "rank")
     # Ranks are listed in pages, so that no array grows with a user's number of ratings.
     ranks = (
         users.selectExpr("user_id", "picks", f"n_rated + {n} AS depth")

@@ -62,7 +62,9 @@ class StreamRun:
         """Hand over each batch with a name that stays the same if it is replayed after a stop."""
 
         def apply_named(batch_rows: DataFrame, number: int) -> None:
-            apply(batch_rows, Batch(self.checkpoint, number))
+            # The id is stored in the checkpoint, so it lasts exactly as long as the numbering does.
+            context = batch_rows.sparkSession.sparkContext
+            apply(batch_rows, Batch(context.getLocalProperty("sql.streaming.queryId"), number))
 
         return self._start(rows.writeStream.foreachBatch(apply_named))
 

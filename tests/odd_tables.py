@@ -104,6 +104,7 @@ def _metadata() -> list[dict]:
         catalogue_row(51, title="Café Noir"),
         catalogue_row(54, title=None),
         catalogue_row(70, imdb_id=None),
+        catalogue_row(70, imdb_id="tt0000001", genres="[{'name': 'Only in the later row'}]"),
         catalogue_row(71, imdb_id=""),
         catalogue_row(72, budget="12\n", popularity="NaN", vote_count="1.0"),
         catalogue_row(73, release_date="2001-02-30", id=None, budget=""),
@@ -122,7 +123,7 @@ def _ratings() -> list[tuple]:
     rows = [
         rating(
             chance.randrange(30),
-            chance.choice([0, 2, 3, 4, 7, 8, 11, 50, 70, 72, 999]),
+            chance.choice([0, 2, 3, 4, 7, 8, 11, 50, 70, 71, 72, 999]),
             chance.choice([0.5, 2.0, 3.5, 4.0, 4.5, 5.0]),
             second=chance.randrange(-90 * DAY, 300 * DAY),
             delay=chance.choice([0, 1, 1, 8, 30, 31, -1]),

@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from filmloom import cli
 from filmloom.operators.columns import MissingColumnError
+from filmloom.plain_sql import load_sql
 from filmloom.plans.etl import run_etl
 from filmloom.plans.films import FILM_COLUMNS
 from filmloom.plans.loading import LoadMismatchError, delivery_log, load_deliveries, load_ratings
@@ -16,8 +17,9 @@ from filmloom.plans.ratings import HALF_STARS
 from filmloom.sources.database import read_table
 from filmloom.sources.raw import METADATA_FIELDS, read_raw
 from filmloom.sources.stored import StoredTable, scratch_table
+from filmloom.streaming.jobs import STREAM_JOBS
 from tests.rows import DAY, catalogue_row, csv_text, page, rating, raw, write_files
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 PLOT = ' A "plot", with\na line feed and a backslash\\ '
 PAGES = [
@@ -163,6 +165,33 @@ def test_landed_downloads_can_be_queried(spark, command_line, downloads, tmp_pat
     assert_same_rows(read_raw(spark, f"{tmp_path}/raw", "ratings"), landed)
 
 
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_stream_starts_from_the_command_line(command_line, odd_dir, tmp_path, job):
+    landing = f"{odd_dir}/{'wiki_updates' if job == 'pages' else 'ratings'}.parquet"
+    assert command_line("stream", job, landing, tmp_path, "--data-dir", odd_dir) == 0
+    assert any((tmp_path / "table").rglob("*.parquet"))
+
+
+def test_ingest_and_refresh_say_what_they_did(command_line, downloads, odd_dir, tmp_path, capsys):
+    command_line("ingest", "ratings", downloads[2], tmp_path / "ingested")
+    assert "records: 3 rows" in capsys.readouterr().out
+
+    rebuild = load_sql("refresh_films_table")
+    without_updates = f"""
+        WITH wiki_updates AS (FROM main.wiki_updates LIMIT 0),
+             metadata_updates AS (FROM main.metadata_updates LIMIT 0)
+        FROM ({rebuild})
+    """
+    before, after = (
+        {row[1]: row for row in run_sql(statement, odd_dir)[1]}
+        for statement in (without_updates, rebuild)
+    )
+    inserted, deleted = len(after.keys() - before.keys()), len(before.keys() - after.keys())
+    updated = sum(before[film] != after[film] for film in before.keys() & after.keys())
+    command_line("refresh", odd_dir, tmp_path / "films")
+    assert capsys.readouterr().out == f"{inserted} inserted, {updated} updated, {deleted} deleted\n"
+
+
 def test_the_header_check_sets_the_exit_status(command_line, tmp_path, capsys):
     assert command_line("check-headers", "ratings", write_files(tmp_path, {"a.csv": HEADER})) == 0
     assert command_line("check-headers", "ratings", write_files(tmp_path, {"empty.csv": ""})) == 1

@@ -1,6 +1,7 @@
 """Each stream is fed made-up rows file by file, and restarted from its checkpoint after each."""
 
 import datetime
+import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,6 +57,8 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, feed, tmp_pat
         feed(start, [rating(1, 7, 0.5), rating(None, 7, 0.5), rating(1, 8, 3.7)])
     feed(start, [rating(1, 7, 0.5), rating(2, 7, 5.0)])
     assert_same_rows(table.read(), [(7, 2, 0, 0, 0, 0, 0, 0, 0, 0, 1)])
+    query_id = json.loads((tmp_path / "checkpoint" / "metadata").read_text())["id"]
+    assert table.latest().batches == {query_id: 1}
 
 
 def test_daily_totals_count_late_rows_apart(spark, feed, tmp_path):
