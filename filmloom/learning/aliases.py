@@ -2,8 +2,8 @@
 
 Two spellings of one field tend to have like names and like values, and seldom share a page. Two
 keys for alternate titles tend to be written alike and to be about equally rare. How much each sign
-counts, for either kind, is learnt from the hand-made lists. Every key is compared with a fixed
-number of the commonest keys, its *anchors*, so the work grows linearly with the number of keys.
+counts, for either kind, is learnt from the hand-made lists. Every key is compared with the *anchors*:
+the listed keys and the common ones. However many rare keys there are, only a few can be common.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,7 @@ from filmloom.functions.names import constant
 from filmloom.operators.ordering import dedup_keep_first
 from filmloom.operators.records import filter_by_keys
 from filmloom.operators.similarity import jaccard, trigrams
+from filmloom.operators.skew import salted_join
 from filmloom.plans.pages import (
     ALTERNATE_TITLE_KEYS,
     NEEDED_FIELDS,
@@ -26,9 +27,7 @@ from filmloom.plans.pages import (
 )
 from filmloom.workspace import materialize, materialize_counted
 
-N_ANCHORS = 96
 MIN_ANCHOR_SHARE = 0.004
-MIN_PAGES = 3
 HASHED_VALUES = 4_096
 FIT_STEPS = 2_000
 SIGNS = (
@@ -50,7 +49,7 @@ SHAPE_SYMBOLS = {"[a-z]+": "a", "[A-Z]+": "A", "[0-9]+": "9", r"[^\p{ASCII}]+":
 def suggest_key_aliases(
     records: DataFrame, listed_field: Mapping[str, str] = LISTED_FIELD
 ) -> DataFrame:
-    """The likeliest field for each unlisted key that holds text in a few film pages or more.
+    """The likeliest field for each unlisted key that holds text in a film page.
 
     ``closest_key`` is the key that it resembles, and ``suggested_field`` that key's field.
     ``score`` runs from 0 to 1, and ``recommended`` marks those worth a look.
@@ -59,7 +58,7 @@ def suggest_key_aliases(
     # Keys of pages about people or series never meet a film's keys, and would pass for spellings.
     films = filter_by_keys(records, none_of=[SERIES_KEY]).where(title_id().isNotNull())
     pairs = materialize(
-        _compare_with_anchors(films).withColumns(
+        _compare_with_anchors(films, list(listed_field)).withColumns(
             {"key_field": fields[F.col("key")], "anchor_field": fields[F.col("anchor")]}
         )
     )
@@ -69,9 +68,12 @@ def suggest_key_aliases(
     spelling_score = _fitted_score([row for row in examples if row.anchor_field != TITLES_FIELD])
     score = F.when(F.col("anchor_field") == TITLES_FIELD, title_score).otherwise(spelling_score)
 
-    candidates = pairs.where(
-        "key_field IS NULL AND (anchor_field IS NOT NULL OR n_anchor > n_pages)"
-    ).withColumn("score", F.round(score, 6))
+    # An unlisted key can found a new field only for rarer keys of a like name.
+    is_target = "anchor_field IS NOT NULL OR (n_anchor > n_pages AND name_similarity > 0)"
+    # No other sign can make up for values that are written differently.
+    candidates = pairs.where(f"key_field IS NULL AND ({is_target})").withColumn(
+        "score", F.round(score * F.col("shape_similarity"), 6)
+    )
     return dedup_keep_first(candidates, ["key"], [F.desc("score"), "anchor"]).selectExpr(
         "key AS page_key",
         "n_pages",
@@ -100,18 +102,16 @@ def _fitted_score(examples: Sequence[Row]) -> Column:
     return 1 / (1 + F.exp(-sum(terms, float(bias))))
 
 
-def _compare_with_anchors(records: DataFrame) -> DataFrame:
+def _compare_with_anchors(records: DataFrame, listed_keys: Sequence[str]) -> DataFrame:
     """The ``SIGNS`` for each ``key`` and each ``anchor`` whose values have anything in common."""
     texts = F.transform_values("record", lambda _, cell: cell_strings(cell))
     pages, n_all_pages = materialize_counted(
         records.select(F.map_filter(texts, lambda _, strings: F.size(strings) > 0).alias("texts"))
     )
     cells = pages.select(F.explode("texts").alias("key", "strings"))
-    keys = materialize(
-        cells.groupBy("key").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES)
-    )
-    common = keys.where(F.col("n_pages") >= MIN_ANCHOR_SHARE * n_all_pages)
-    anchors = dict(common.orderBy(F.desc("n_pages"), "key").limit(N_ANCHORS).collect())
+    keys = materialize(cells.groupBy("key").agg(F.count("*").alias("n_pages")))
+    is_common = F.col("n_pages") >= MIN_ANCHOR_SHARE * n_all_pages
+    anchors = dict(keys.where(is_common | F.col("key").isin(*listed_keys)).collect())
     anchor_names = constant(list(anchors), "array<string>")
 
     together = (
@@ -158,7 +158,6 @@ def _value_similarities(cells: DataFrame, anchor_names: Column) -> DataFrame:
         .count()
         .select("key", "aspect", "slot", F.sqrt(share).alias("weight"))
     )
-    # At most N_ANCHORS x 2 x HASHED_VALUES rows.
     of_anchors = profiles.where(F.array_contains(anchor_names, F.col("key"))).selectExpr(
         "key AS anchor", "aspect", "slot", "weight AS anchor_weight"
     )
@@ -169,7 +168,7 @@ def _value_similarities(cells: DataFrame, anchor_names: Column) -> DataFrame:
         for name in ("value", "shape")
     )
     return (
-        profiles.join(F.broadcast(of_anchors), ["aspect", "slot"])
+        salted_join(profiles, of_anchors, ["aspect", "slot"], ["key"])
         .where("key != anchor")
         .groupBy("key", "anchor")
         .agg(*overlaps)

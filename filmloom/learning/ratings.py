@@ -50,16 +50,12 @@ def recommend_films(training: DataFrame, n: int = 10, min_ratings: int = 5) -> D
     profiles, n_users = materialize_counted(_profiles(rated, popularity, min_ratings))
     users = _with_taste_group(profiles) if n_users else profiles.withColumn("cluster_no", F.lit(0))
 
-    unseen = F.slice(F.array_except("favourites.movie_id", "known"), 1, n)
+    within_reach = F.slice(F.coalesce("favourites", F.array()), 1, F.size("known") + n)
+    unseen = F.filter(within_reach, lambda film: ~F.array_contains("known", film["movie_id"]))
     # The favourites are at most TASTE_GROUPS rows of SHORTLIST films.
     picks = materialize(
-        users.join(F.broadcast(_favourites(users)), "cluster_no", "left")
-        .withColumn("unseen", F.coalesce(unseen, F.array()))
-        .selectExpr(
-            "user_id",
-            "n_rated",
-            "transform(unseen, film -> "
-            "favourites[int(array_position(favourites.movie_id, film)) - 1]) AS picks",
+        users.join(F.broadcast(_favourites(users)), "cluster_no", "left").select(
+            "user_id", "n_rated", F.slice(unseen, 1, n).alias("picks")
         )
     )
     offers = picks.selectExpr("user_id", "inline(picks)")

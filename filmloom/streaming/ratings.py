@@ -161,7 +161,7 @@ def start_sittings(ratings: DataFrame, path: str, run: StreamRun) -> StreamingQu
 
 
 def all_sittings(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:
-    """The closed sittings in the table and the open ones in the state of a job that has stopped."""
+    """The closed sittings in the table and the open ones in the state of a job that has ended."""
     closed = spark.read.schema(SITTING_SCHEMA).parquet(path)
     if not FileSystem(spark, run.checkpoint).count(f"{run.checkpoint}/commits/[0-9]*"):
         return closed

@@ -12,7 +12,7 @@ from filmloom.sources.stored import Batch
 
 # State lives on local disk rather than the heap, and each task merges its share of a session
 # before the shuffle, so that one very busy user does not land on one task row by row.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -53,7 +53,9 @@ class StreamRun:
     ) -> StreamingQuery:
         """Append each row exactly once to the Parquet table at ``path``."""
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-        with temporary_settings(rows.sparkSession, STATE_SETTINGS):
+        spark = rows.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        with temporary_settings(spark, settings):
             return self._start(writer)
 
     def for_each_batch(
