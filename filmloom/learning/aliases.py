@@ -2,8 +2,8 @@
 
 Two spellings of one field tend to have like names and like values, and seldom share a page. Two
 keys for alternate titles tend to be written alike and to be about equally rare. How much each sign
-counts, for either kind, is learnt from the hand-made lists. Every key is compared with the *anchors*:
-the listed keys and the common ones. However many rare keys there are, only a few can be common.
+counts, for either kind, is learnt from the hand-made lists. Every key is compared with the
+*anchors*: the listed keys and the common ones. However many keys there are, few can be common.
 """
 
 from collections.abc import Mapping, Sequence

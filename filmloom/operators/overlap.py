@@ -4,14 +4,18 @@ Both operators take distinct ``(group, member)`` rows and are exact. They keep g
 the pairing and account for them afterwards; the other groups are paired in tiles of bounded size.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from filmloom.operators.ordering import top_per_group
 from filmloom.operators.skew import salted_join
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, materialize_counted
 
 TILE_SIZE = 256
+# Comparing masks is so much cheaper than listing pairs that their tiles can be this much wider.
+MASK_TILE_FACTOR = 6
 GIANT_GROUP_SIZE = 2_000
 MASK_BITS = 64
 
@@ -144,25 +148,44 @@ def _pairs_within_giants(members: DataFrame, n: int, min_shared: int, tile_size:
     """The pairs that can rank among the closest through giant groups alone, with ``n_shared`` 0.
 
     Members with equal masks share the same giants with anyone, so among them only the ``n + 1``
-    with the fewest groups can be somebody's closest.
+    with the fewest groups can be somebody's closest. Masks are compared with these in tiles, from
+    which only each member's ``n`` best come out.
     """
+
+    def closest_in_tile(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        own_ids, own_masks, own_sizes = (own[name].to_numpy()[:, None] for name in facts)
+        ids, masks, sizes = (others.sort_values("member")[name].to_numpy() for name in facts)
+        shared = np.bitwise_count(own_masks.astype(np.uint64) & masks.astype(np.uint64))
+        qualifies = (shared >= min_shared) & (own_ids != ids)
+        similarity = np.where(qualifies, shared / (own_sizes + sizes - shared), 0.0)
+        best = np.argsort(-similarity, axis=1, kind="stable")[:, :n]
+        return pd.DataFrame(
+            {
+                "member": np.repeat(own_ids, best.shape[1]),
+                "other": ids[best].ravel(),
+                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
+            }
+        )
+
+    def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> GroupedData:
+        own_chunk = F.pmod(F.hash("member"), F.lit(n_chunks[own_axis]))
+        every_chunk = F.explode(F.sequence(F.lit(0), F.lit(n_chunks[other_axis] - 1)))
+        return rows.withColumns({own_axis: own_chunk, other_axis: every_chunk}).groupBy("x", "y")
+
+    facts = ("member", "mask", "n_groups")
     members = members.where(F.bit_count("mask") >= min_shared)
-    masks = materialize(members.select("mask").distinct())
-    bits = masks.selectExpr("mask AS member", f"explode(sequence(0, {MASK_BITS - 1})) AS group")
-    bits = bits.where("bit_get(member, group) = 1")
-    close_masks = (
-        both_directions(_co_members(bits, _group_sizes(bits), tile_size))
-        .where(F.col("n_shared") >= min_shared)
-        .selectExpr("first AS mask", "second AS other_mask")
-        .union(masks.selectExpr("mask", "mask AS other_mask"))
+    eligible, n_eligible = materialize_counted(
+        top_per_group(members, ["mask"], ["n_groups", "member"], n + 1)
     )
-    best = top_per_group(members, ["mask"], ["n_groups", "member"], n + 1).selectExpr(
-        "mask AS other_mask", "member AS other"
+    side = MASK_TILE_FACTOR * tile_size
+    n_chunks = {"x": members.count() // side + 1, "y": n_eligible // side + 1}
+    id_type = dict(members.dtypes)["member"]
+    scored = (
+        tiled(members, "x", "y")
+        .cogroup(tiled(eligible, "y", "x"))
+        .applyInPandas(closest_in_tile, f"member {id_type}, other {id_type}, similarity double")
+        .where("similarity > 0")
     )
-    offers = materialize(salted_join(close_masks, best, ["other_mask"], ["mask"]))
-    return (
-        salted_join(members, offers, ["mask"], ["member"])
-        .where("member != other")
-        .selectExpr("least(member, other)", "greatest(member, other)", "0L")
-        .toDF("first", "second", "n_shared")
+    return top_per_group(scored, ["member"], [F.desc("similarity"), "other"], n).selectExpr(
+        "least(member, other) AS first", "greatest(member, other) AS second", "0L AS n_shared"
     )
