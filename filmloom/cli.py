@@ -6,6 +6,7 @@ import inspect
 import os
 from collections.abc import Callable, Sequence
 from functools import partial
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ from filmloom.sources.database import Database
 from filmloom.sources.raw import METADATA_FIELDS, RATINGS_FILE_SCHEMA, read_raw_tables
 from filmloom.sources.stored import StoredTable
 from filmloom.streaming.jobs import STREAM_JOBS, start_job
+from filmloom.workspace import offer_local_folder
 
 PASSWORD_VARIABLE = "FILMLOOM_DB_PASSWORD"
 INGEST_JOBS = {
@@ -181,4 +183,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
     options = _parser().parse_args(arguments)
+    offer_local_folder(TemporaryDirectory(prefix="filmloom-"))
     return options.handler(options) or 0

@@ -1,19 +1,17 @@
 """Iterative algorithms on tables of links."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.overlap import both_directions
 from filmloom.operators.skew import salted_join
 from filmloom.session import temporary_settings
-from filmloom.workspace import materialize, materialize_counted
+from filmloom.workspace import frees_its_steps, materialize, materialize_counted
 
 STEPS_PER_CUT = 5
-LINKS_IN_ONE_TASK = 200_000
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], n_steps: int) -> DataFrame:
@@ -31,34 +29,35 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], n_steps: i
     return state
 
 
-def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE_TASK) -> DataFrame:
+@frees_its_steps
+def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected links ``first``-``second`` a ``component``.
 
     A component is named after one of its nodes, not a particular one. In each pass every node joins
-    whichever of itself and its neighbours hashes lowest, and the graph shrinks accordingly. That
-    halves a chain, so passes grow with the logarithm of its length. When few enough links are left
-    after a pass, one task finishes them.
+    whichever of itself and its neighbours ranks lowest, and the graph shrinks accordingly, until no
+    link is left. Two passes under one ranking finish a star. The first ranking is the nodes' own
+    order and later ones are random, so passes grow with the logarithm of the longest chain.
     """
-    passes = []
-    while True:
-        parents = materialize(_lowest_neighbours(links, seed=len(passes)))
-        passes.append(parents)
-        links, n_links = materialize_counted(_shrink(links, parents))
-        if n_links <= links_in_one_task:
-            break
-
-    components = _finish_in_one_task(links) if n_links else passes.pop()
-    for parents in reversed(passes):
-        later = materialize(components).selectExpr("node AS component", "component AS merged")
-        components = salted_join(parents, later, ["component"], ["node"], "left").selectExpr(
+    passes, n_links = [], None
+    while n_links != 0:
+        passes.append(materialize(_lowest_neighbours(links, ranking=len(passes) // 2)))
+        links, n_links = materialize_counted(_shrink(links, passes[-1]))
+
+    components = passes.pop()
+    while passes:
+        later = components.selectExpr("node AS component", "component AS merged")
+        components = salted_join(passes.pop(), later, ["component"], ["node"], "left").selectExpr(
             "node", "coalesce(merged, component) AS component"
         )
+        if passes:
+            components = materialize(components)
     return components
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(links: DataFrame, ranking: int) -> DataFrame:
     first, second = (
-        f"struct(xxhash64({end}, {seed}) AS hash, {end} AS node)" for end in ("first", "second")
+        f"struct(if({ranking} = 0, 0, xxhash64({end}, {ranking})) AS hash, {end} AS node)"
+        for end in ("first", "second")
     )
     return (
         both_directions(links)
@@ -77,25 +76,3 @@ def _shrink(links: DataFrame, parents: DataFrame) -> DataFrame:
         .toDF("first", "second")
         .distinct()
     )
-
-
-def _finish_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent, node_type = {}, None
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["first"].type
-            for first, second in zip(batch["first"].to_pylist(), batch["second"].to_pylist()):
-                parent[root(first)] = root(second)
-        nodes, roots = list(parent), [root(node) for node in parent]
-        yield pa.record_batch(
-            {"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)}
-        )
-
-    return links.coalesce(1).mapInArrow(union_find, links.toDF("node", "component").schema)

@@ -15,7 +15,7 @@ from filmloom.functions.names import constant
 from filmloom.workspace import estimated_bytes, is_small
 
 SLOTS = 2**16
-MAX_SALTED_SLOTS = 256
+SLOTS_PER_PAGE = 2**8
 MEBIBYTE = 2**20
 
 
@@ -69,8 +69,7 @@ class SaltedSide:
         loads = _slot_loads(rows, keys)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fair_load = sum(loads.values()) / partitions
-        heaviest = sorted(loads, key=loads.get, reverse=True)[:MAX_SALTED_SLOTS]
-        salts = {slot: math.ceil(2 * loads[slot] / fair_load) for slot in heaviest}
+        salts = {slot: math.ceil(2 * load / fair_load) for slot, load in loads.items()}
         return cls(rows, keys, spread_by, {slot: n for slot, n in salts.items() if n > 1})
 
     def join(self, other: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
@@ -86,15 +85,22 @@ class SaltedSide:
             return self.rows.join(other, list(self.keys), how)
         if self.rows.select(*self.keys).dtypes != other.select(*self.keys).dtypes:
             raise TypeError("The keys of a salted join must have the same types on both sides")
-        salts_per_slot = F.map_from_arrays(
-            constant(list(self.salts_per_slot), "array<bigint>"),
-            constant(list(self.salts_per_slot.values()), "array<bigint>"),
-        )
-        n_salts = F.coalesce(salts_per_slot[_slot(self.keys)], F.lit(1))
+        n_salts = self._salts_of_row()
         spread = self.rows.withColumn("_salt", F.pmod(F.xxhash64(*self.spread_by), n_salts))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
+    def _salts_of_row(self) -> Column:
+        """Spark searches a map entry by entry, so the salts are looked up in pages of an array."""
+        pages = [None] * (SLOTS // SLOTS_PER_PAGE)
+        for slot, n_salts in self.salts_per_slot.items():
+            page, place = divmod(slot, SLOTS_PER_PAGE)
+            pages[page] = pages[page] or [1] * SLOTS_PER_PAGE
+            pages[page][place] = n_salts
+        slot = _slot(self.keys).cast("int")
+        page = constant(pages, "array<array<int>>")[F.floor(slot / SLOTS_PER_PAGE)]
+        return F.coalesce(page[slot % SLOTS_PER_PAGE], F.lit(1))
+
 
 def salted_join(
     many: DataFrame,

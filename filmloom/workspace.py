@@ -1,55 +1,122 @@
-"""Where jobs keep intermediate tables, and how they estimate the size of a DataFrame."""
+"""Where jobs keep intermediate tables, when those are freed, and how large a DataFrame is."""
 
-import atexit
 import re
-import shutil
-import tempfile
+import threading
 import uuid
-from functools import cache
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.session import temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_offered_folders: list[TemporaryDirectory] = []
+_paths_of_scope: ContextVar[list[str] | None] = ContextVar("paths_of_scope", default=None)
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
+def offer_local_folder(folder: TemporaryDirectory) -> None:
+    """Let sessions on a single machine that name no shared folder use the caller's ``folder``."""
+    _offered_folders.append(folder)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _own_temporary_folder()
-
-
-@cache
-def _own_temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="filmloom-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{Path(folder).as_posix()}"
+    if _offered_folders and re.fullmatch(r"local(\[.*\])?", context.master):
+        return f"file:{Path(_offered_folders[0].name).as_posix()}"
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/filmloom/{name}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses. It lasts as long as its scope."""
+    path = f"{shared_folder(spark)}/filmloom/{name}-{uuid.uuid4().hex}"
+    if (paths := _paths_of_scope.get()) is not None:
+        paths.append(path)
+    return path
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch paths that were made inside the block when it ends, also after an error.
 
-def materialize(df: DataFrame) -> DataFrame:
+    DataFrames built inside the block must have been stored or consumed by then.
+    """
+    paths = []
+    outer = _paths_of_scope.set(paths)
+    try:
+        yield
+    finally:
+        _paths_of_scope.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), paths):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def frees_its_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a DataFrame leave only its result in the shared folder."""
+
+    @wraps(job)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_path(df.sparkSession, "result")
+        with scratch_scope(df.sparkSession):
+            return _write_and_read(job(df, *args, **kwargs), path)
+
+    return run
+
+
+class _ShuffleFreeing:
+    """Keeps a session's setting on for as long as any of its threads is inside a block."""
+
+    def __init__(self):
+        self._lock = threading.Lock()
+        self._blocks = Counter()
+        self._undo = {}
+
+    @contextmanager
+    def __call__(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if not self._blocks[spark]:
+                self._undo[spark] = ExitStack()
+                self._undo[spark].enter_context(temporary_settings(spark, FREE_SHUFFLES))
+            self._blocks[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._blocks[spark] -= 1
+                if not self._blocks[spark]:
+                    del self._blocks[spark]
+                    self._undo.pop(spark).close()
+
+
+# Inside this block a write drops its shuffle files when it ends, not at some garbage collection.
+freeing_shuffles = _ShuffleFreeing()
+
+
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read from there.
 
     This cuts the lineage and outlives any executor. Later steps also read only the columns they
     need, and Spark plans their joins from the table's real size.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "step")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, scratch_path(df.sparkSession, "step"), compression)
+
+
+def _write_and_read(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

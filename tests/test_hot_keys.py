@@ -128,15 +128,13 @@ def test_giant_groups_are_never_expanded_into_pairs(spark):
     assert_same_rows(ranks.groupBy("n_partners", "score").count(), [(n - 1, 1 / n, n)])
 
 
-@pytest.mark.parametrize("links_in_one_task", [0, 25])
-def test_components_follow_chains_and_stars(spark, links_in_one_task):
+def test_components_follow_chains_and_stars(spark):
     chain, star = list(range(100, 124)), list(range(200, 300))
     random.Random(2).shuffle(chain)
     links = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), (7, 8), (8, 7)]
     members = defaultdict(set)
-    for node, component in connected_components(
-        frame(spark, "first int, second int", links), links_in_one_task
-    ).collect():
+    components = connected_components(frame(spark, "first int, second int", links))
+    for node, component in components.collect():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [{7, 8}, set(chain), set(star)]
 
