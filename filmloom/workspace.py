@@ -59,8 +59,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _paths_of_scope.reset(outer)
-        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), paths):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _free(spark, paths)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free, before its end, tables that the current scope has materialized. Others are left."""
+    for table in tables:
+        folders = {file.split("/")[-2] for file in table.inputFiles()[:1]}
+        own = [path for path in _paths_of_scope.get() or () if path.split("/")[-1] in folders]
+        _free(table.sparkSession, own)
+
+
+def _free(spark: SparkSession, own_paths: list[str]) -> None:
+    for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), own_paths):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def in_scratch_scope(job: Callable) -> Callable:
+    """Run a job that stores its own results in a scope. It takes a session or a DataFrame first."""
+
+    @wraps(job)
+    def run(source: SparkSession | DataFrame, *args, **kwargs):
+        with scratch_scope(source if isinstance(source, SparkSession) else source.sparkSession):
+            return job(source, *args, **kwargs)
+
+    return run
 
 
 def frees_its_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -104,18 +127,20 @@ class _ShuffleFreeing:
 freeing_shuffles = _ShuffleFreeing()
 
 
-def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None, **options: object) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read from there.
 
     This cuts the lineage and outlives any executor. Later steps also read only the columns they
-    need, and Spark plans their joins from the table's real size.
+    need, and Spark plans their joins from the table's real size. ``options`` go to the writer.
     """
-    return _write_and_read(df, scratch_path(df.sparkSession, "step"), compression)
+    return _write_and_read(df, scratch_path(df.sparkSession, "step"), compression, **options)
 
 
-def _write_and_read(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def _write_and_read(
+    df: DataFrame, path: str, compression: str | None = None, **options: object
+) -> DataFrame:
     with freeing_shuffles(df.sparkSession):
-        df.write.parquet(path, compression=compression)
+        df.write.options(**options).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

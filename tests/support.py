@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.sources.raw import SCHEMAS
 
@@ -21,9 +21,16 @@ LARGE_INPUTS = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def scratch_paths(spark: SparkSession) -> set[Path]:
+    shared = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    return set(Path(shared).glob("filmloom/*"))
+
+
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the raw tables in ``folder``."""
     with duckdb.connect() as connection:
