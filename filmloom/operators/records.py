@@ -5,6 +5,7 @@ where column names would confuse ``Release Date`` with ``Release date``, and a v
 list ``[7]`` from the string ``"[7]"``. The record of a broken text is null.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +22,24 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 
 
 def parse_json(df: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
     """Add column ``name``: null unless ``text`` is exactly one valid JSON value of that type."""
-    # Spark stops reading after one value. Inside an envelope, trailing text is an error too.
+    # Spark stops reading after one value. In a list that must end with a seal which no text can
+    # know, trailing text is an error too, and so is text that closes the list and opens another.
+    is_map = data_type.startswith("map")
+    seal = f'{{"{_SEAL}":0}}' if is_map else f'["{_SEAL}"]'
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), column(text), F.lit('],"closed":true}')),
-        f"body array<{data_type}>, closed boolean, error string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), column(text), F.lit(f",{seal}]}}")),
+        f"{_SEAL} array<{data_type}>, error string",
         STRICT_JSON,
     )
-    is_valid = "_json.error IS NULL AND _json.closed AND size(_json.body) = 1"
-    value = evaluated_once(F.expr(f"if({is_valid}, _json.body[0], NULL)"))
+    body = f"_json.{_SEAL}"
+    last = f"map_keys(get({body}, 1))" if is_map else f"get({body}, 1)"
+    is_valid = f"_json.error IS NULL AND size({body}) = 2 AND string(get({last}, 0)) = '{_SEAL}'"
+    value = evaluated_once(F.expr(f"if({is_valid}, {body}[0], NULL)"))
     return df.withColumn("_json", envelope).withColumn(name, value).drop("_json")
 
 
@@ -148,9 +155,15 @@ def merge_key_aliases(records: DataFrame, spellings: Mapping[str, Sequence[str]]
     )
 
 
-def field_density(records: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
-    """Per ``field``: ``n_filled``, ``n_null``, and whether it is dense enough to be ``kept``."""
-    n_records = records.select(F.count("*")).scalar()
+def field_density(
+    records: DataFrame, max_null_share: float = MAX_NULL_SHARE, n_records: int | None = None
+) -> DataFrame:
+    """Per ``field``: ``n_filled``, ``n_null``, and whether it is dense enough to be ``kept``.
+
+    Giving ``n_records``, if it is known, spares a pass.
+    """
+    if n_records is None:
+        n_records = records.select(F.count("*")).scalar()
     n_filled, n_null = F.col("n_filled"), F.col("n_null")
     return (
         explode_cells(records)

@@ -7,9 +7,9 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.sources.csv_files import scan_csv
-from filmloom.sources.raw import RATINGS_FILE_SCHEMA
+from filmloom.plans.downloads import read_ratings_download
 from filmloom.sources.stored import LogEntry, StoredTable
+from filmloom.workspace import in_scratch_scope
 
 DELIVERIES_PER_STEP = 12
 _LOG_DETAILS = "map<string, struct<rows_loaded bigint, step_seconds double>>"
@@ -19,6 +19,7 @@ class LoadMismatchError(RuntimeError):
     """The load log, the stored table and the source do not agree on a delivery's rows."""
 
 
+@in_scratch_scope
 def load_ratings(
     spark: SparkSession, path: str, table: StoredTable, append: bool = False
 ) -> LogEntry:
@@ -27,7 +28,7 @@ def load_ratings(
     The rows replace the table's unless ``append`` is set. The log entry that is stored and returned
     records the rows loaded and the seconds taken.
     """
-    ratings = scan_csv(spark, path, RATINGS_FILE_SCHEMA)
+    ratings = read_ratings_download(spark, path)
     return table.append(ratings) if append else table.replace(ratings)
 
 

@@ -1,27 +1,55 @@
 """Small files and folder listings, on whichever file system Spark is set up to reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# What writers and file managers leave beside the data.
+MARKER_NAMES = re.compile(
+    r"_(SUCCESS|temporary|(spark_|common_)?metadata|(started|committed)_.*)|\.(DS_Store|.*\.crc)"
+)
+
 
 class FileSystem:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, path: str) -> str:
         """The path in full, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toString()
 
+    def full_path(self, path: str) -> str:
+        """The path in full, with its scheme, but with no character escaped."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def count(self, pattern: str) -> int:
         """How many files or folders match a path, which may hold wildcards."""
         matches = self._hadoop.globStatus(self._path(pattern))
         return 0 if matches is None else len(matches)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching a path with wildcards."""
+        matches = self._hadoop.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def hidden_data(self, pattern: str) -> Iterator[str]:
+        """What Spark skips under a path for a leading ``_`` or ``.``, unless empty or a marker."""
+        hidden_names = self._name_filter("[_.]*")
+        while self.count(pattern):
+            for found in self._hadoop.globStatus(self._path(pattern), hidden_names) or ():
+                path = found.getPath()
+                is_marker = MARKER_NAMES.fullmatch(path.getName())
+                if not is_marker and self._hadoop.getContentSummary(path).getLength():
+                    yield path.toString()
+            pattern += "/*"
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         with closing(self._hadoop.open(self._path(path))) as stream:

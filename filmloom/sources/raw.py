@@ -52,6 +52,10 @@ SCHEMAS = {
     "wiki_files": _FILE,
     "metadata_files": _FILE,
     "ratings_files": _FILE,
+    "metadata_id_texts": "row_pos bigint, id_text string",
+    "link_reviews": (
+        "review_id bigint, page_pos bigint, film_id bigint, verdict string, reviewed_on date"
+    ),
 }
 
 

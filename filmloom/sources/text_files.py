@@ -6,21 +6,30 @@ by split, and its records are numbered from a one-row summary of each split.
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from filmloom.operators.ordering import number_across_blocks
+from filmloom.operators.ordering import number_across_blocks, number_rows
 from filmloom.operators.skew import salted_join
+from filmloom.sources.filesystem import FileSystem
 from filmloom.workspace import materialize
 
+# A file, a folder or a path with wildcards, or a list of single files.
+Paths = str | list[str]
+
 WHOLE_FILE_BYTES = 16 * 2**20
 COMPRESSION_SUFFIX = r"\.(?:gz|bz2|zst|zstd|lz4|snappy|deflate)"
+# No file is large enough to be split, and none is small enough to share a task.
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 2**42,
+    "spark.sql.files.openCostInBytes": 2**42,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
 
 # A CSV field is quoted only if the quote is its first character; elsewhere a quote is plain text.
 OPEN_QUOTED_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{OPEN_QUOTED_FIELD}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_CSV_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD = rf'(?:{OPEN_QUOTED_FIELD}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_CSV_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 _ENDS_IN_QUOTED_FIELD = rf'\A(?:(?:{OPEN_QUOTED_FIELD}"|(?!"))[^,]*+,)*+{OPEN_QUOTED_FIELD}\z'
 
 
@@ -29,32 +38,45 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _scan(spark: SparkSession, path: str, files: Column | None, **options: object) -> DataFrame:
+class HiddenFileError(ValueError):
+    """A file holds data, but its name would make Spark pass over it."""
+
+
+def require_visible(spark: SparkSession, path: Paths) -> None:
+    """Fail, naming it, if a data file under ``path`` would be left out for its name."""
+    if isinstance(path, str) and (hidden := next(FileSystem(spark, path).hidden_data(path), None)):
+        raise HiddenFileError(f"{hidden} cannot be read: its name starts with '_' or '.'")
+
+
+def _scan(spark: SparkSession, path: Paths, files: Column | None, **options: object) -> DataFrame:
     scan = spark.read.text(path, recursiveFileLookup=True, **options)
     return (scan if files is None else scan.where(files)).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS text"
     )
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: Paths) -> DataFrame:
     """Each ``file`` under ``path`` and its ``length``, with the empty ones that scans pass over."""
     scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    # The names stay in the JVM, whose index of the files holds them already.
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
     return (
-        listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file"))
+        listed.select(F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("file"))
         .join(scan.selectExpr("_metadata.file_path AS file", "length"), "file", "left")
         .fillna(0)
     )
 
 
-def read_whole_files(spark: SparkSession, path: str, files: Column | None = None) -> DataFrame:
+def read_whole_files(spark: SparkSession, path: Paths, files: Column | None = None) -> DataFrame:
     """``file`` and ``text`` of each non-empty file; ``files`` is a condition on ``_metadata``."""
     return _scan(spark, path, files, wholetext=True).select(
         "file", without_byte_order_mark(F.col("text")).alias("text")
     )
 
 
-def read_pieces(spark: SparkSession, path: str, files: Column, separator: str) -> DataFrame:
+def read_pieces(spark: SparkSession, path: Paths, files: Column, separator: str) -> DataFrame:
     """The ``text`` between separators, in order within each ``file`` and ``split`` (its offset)."""
     return _scan(spark, path, files, lineSep=separator)
 
@@ -73,21 +95,32 @@ def _without_final_return() -> Column:
     return F.expr("if(endswith(text, '\\r'), left(text, length(text) - 1), text)")
 
 
-def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``text`` of the first non-empty line of each file that has one."""
-    lines = read_pieces(spark, path, F.expr("_metadata.file_block_start = 0"), "\n")
-    return (
-        _non_empty_lines(lines)
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy(F.xxhash64("file"), "file")
-        .agg(F.min_by("text", "line").alias("text"))
-        .select("file", "text")
-    )
+def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
+    """``file``, ``split`` and ``text`` of every non-empty line, without a byte-order mark."""
+    lines = _scan(spark, path, None, lineSep="\n")
+    return _non_empty_lines(lines.withColumn("text", without_byte_order_mark(F.col("text"))))
+
+
+def read_first_lines(spark: SparkSession, path: Paths) -> DataFrame:
+    """``file`` and ``text`` of the first non-empty line of each file that has one.
+
+    Each file has a task that stops after that line, so the cost is the same for any length. The
+    result belongs to a copy of the session, which keeps the scan settings from other jobs.
+    """
+    require_visible(spark, path)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in ONE_TASK_PER_FILE.items():
+        session.conf.set(name, value)
+    first = read_lines(session, path).where("split = 0").select("file", "text").limit(1)
+    # A limit is a cut in each task followed by a cut of the total. Only the first is wanted.
+    in_each_task = first._jdf.queryExecution().analyzed().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, in_each_task), session)
 
 
 def read_records(
     spark: SparkSession,
-    path: str,
+    path: Paths,
     *,
     files: Column | None = None,
     quoted_line_breaks: bool = False,
@@ -99,7 +132,11 @@ def read_records(
     Records end in LF or CRLF, except inside a quoted CSV field if ``quoted_line_breaks`` is set.
     With ``parse_header``, a file's first record is not returned; what the function makes of it
     stands beside the file's other records as ``header``.
+
+    If a quote is never closed, each line from the start of its record on is a record of its own,
+    marked as ``unclosed``.
     """
+    require_visible(spark, path)
     chosen = F.lit(True) if files is None else files
     is_large = is_large_file(whole_file_bytes)
 
@@ -112,6 +149,7 @@ def read_records(
         more = _join_quoted_lines(lines)
     else:
         more = number_across_blocks(_non_empty_lines(lines), ["file"], F.col("split"), "record_no")
+        more = more.withColumn("unclosed", F.lit(False))
     if parse_header:
         more = _attach_headers(more, parse_header)
     return records.unionByName(more.select(*records.columns))
@@ -120,18 +158,37 @@ def read_records(
 def _records_of_whole_files(
     files: DataFrame, quoted_line_breaks: bool, parse_header: Callable[[Column], Column] | None
 ) -> DataFrame:
+    def lines(text: Column) -> Column:
+        return F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
+
+    text = F.col("text")
     if quoted_line_breaks:
-        texts = F.regexp_extract_all("text", F.lit(_CSV_RECORD), 1)
+        texts = F.array_remove(F.regexp_extract_all(text, F.lit(_CSV_RECORD), 1), "")
+        last = F.try_element_at("texts", F.lit(-1))
+        n_open = last.rlike(_ENDS_IN_QUOTED_FIELD).eqNullSafe(True).cast("int")
+        reopened = F.concat(F.slice("texts", 1, "n_closed"), lines(last))
+        ends_open = F.expr("n_closed < size(texts)")
+        files = (
+            files.select("file", F.explode(F.array(texts)).alias("texts"))
+            .withColumn("n_closed", F.explode(F.array(F.size("texts") - n_open)))
+            .withColumn("texts", F.when(ends_open, reopened).otherwise(F.col("texts")))
+        )
     else:
-        texts = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
-    files = files.select("file", F.explode(F.array(F.array_remove(texts, ""))).alias("texts"))
+        files = files.select("file", F.explode(F.array(lines(text))).alias("texts"))
+        files = files.withColumn("n_closed", F.size("texts"))
     if parse_header:
-        header = parse_header(F.get("texts", 0))
-        files = files.withColumns({"header": header, "texts": F.slice("texts", 2, F.size("texts"))})
+        files = files.withColumns(
+            {
+                "header": parse_header(F.get("texts", 0)),
+                "texts": F.slice("texts", 2, F.size("texts")),
+                "n_closed": F.col("n_closed") - 1,
+            }
+        )
     return (
         files.select("*", F.posexplode("texts").alias("record_no", "text"))
         .withColumn("record_no", F.expr("bigint(record_no) + 1"))
-        .drop("texts")
+        .withColumn("unclosed", F.expr("record_no > n_closed"))
+        .drop("texts", "n_closed")
     )
 
 
@@ -193,17 +250,28 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         F.expr("max_by(from_inside, line) AS from_inside"),
         *(count.alias(name) for name, count in ended.items()),
     )
-    starts = (
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends_inside = F.last("from_outside").over(whole_file)
+    starts = materialize(
         _chain_quote_states(splits, in_file)
         .withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
         .withColumn("ended_before", F.sum(ended_in_truth).over(in_file.rowsBetween(*earlier)))
-        .select("file", "split", "starts_inside", "ended_before")
+        .withColumn("open_record", F.when(ends_inside, F.sum(ended_in_truth).over(whole_file) + 1))
+        .select("file", "split", "starts_inside", "ended_before", "open_record")
     )
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    return (
-        lines.join(materialize(starts), ["file", "split"])
+    lines = (
+        lines.join(starts, ["file", "split"])
         .where("NOT blank OR if(starts_inside, from_inside, from_outside)")
-        .groupBy("file", (F.zeroifnull("ended_before") + ended_in_truth + 1).alias("record_no"))
+        .withColumn("record_no", F.zeroifnull("ended_before") + ended_in_truth + 1)
+        .withColumn("unclosed", F.expr("record_no <=> open_record"))
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    records = (
+        lines.where("NOT unclosed")
+        .groupBy("file", "record_no", "unclosed")
         .agg(F.array_join(pieces["text"], "\n").alias("text"))
-        .withColumn("text", _without_final_return())
     )
+    if not starts.where("open_record IS NOT NULL").isEmpty():
+        loose = number_rows(lines.where("unclosed AND NOT blank"), ["file"], ["split", "line"], "n")
+        records = records.union(loose.selectExpr("file", "record_no + n - 1", "unclosed", "text"))
+    return records.withColumn("text", _without_final_return())

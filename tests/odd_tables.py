@@ -183,4 +183,12 @@ def odd_tables() -> dict[str, list]:
         "wiki_files": [(1, "a.json", "[]"), (2, "b.json", ""), (3, "c.jsonl", "{}\r\n \n")],
         "metadata_files": files,
         "ratings_files": files,
+        "metadata_id_texts": [(row["row_pos"], "1999-12-31") for row in _metadata()[::2]],
+        "link_reviews": [
+            (1, -5, None, "same", None),
+            (2, -3, 1, None, fetched(1).date()),
+            (3, -1, 2, "same", None),
+            (4, -1, 2, "different", None),
+            (5, 1, 3, "same", None),
+        ],
     }

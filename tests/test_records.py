@@ -12,6 +12,7 @@ from filmloom.plans import pages
 from filmloom.plans.inputs import read_clean_pages
 from filmloom.sources.stored import scratch_table
 from tests.rows import ABSENT, page, records
+from tests.support import assert_same_rows
 from tests.support import data_dir
 
 
@@ -86,3 +87,9 @@ def test_a_page_is_parsed_once_and_copies_are_cut_before_the_shuffle(spark):
     assert plan.count("from_json(") == 1
     assert "Box office" not in plan
     assert "Partial" in plan.partition("Exchange")[2]
+
+
+def test_text_after_an_object_breaks_the_record_however_it_is_shaped(spark):
+    endings = ['],"x":[1', '],"body":[{}', ',{}]}', ",null", "]", " {}"]
+    parsed = records(spark, *('{"Director": "x"}' + ending for ending in [" ", *endings]))
+    assert_same_rows(parsed.where("record IS NOT NULL").select("page_pos"), [(0,)])
