@@ -66,16 +66,23 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
+        self._newest_seen = LogEntry()
 
     def _log_path(self, version: int) -> str:
         return f"{self.path}/log/{version:010d}.json"
 
     def latest(self) -> LogEntry:
-        """The newest log entry; version 0 if the table does not exist."""
-        version = self._files.count(f"{self.path}/log/*.json")
-        if not version:
-            return LogEntry()
-        return LogEntry(**json.loads(self._files.read_text(self._log_path(version))))
+        """The newest log entry; version 0 if the table does not exist.
+
+        Older entries may have been removed. The log is listed again only if it has moved on.
+        """
+        seen = self._newest_seen
+        has_next, has_seen = (self._files.count(self._log_path(seen.version + n)) for n in (1, 0))
+        if has_next or not has_seen:
+            name = self._files.last_name(f"{self.path}/log/[0-9]*.json")
+            fields = json.loads(self._files.read_text(f"{self.path}/log/{name}")) if name else {}
+            self._newest_seen = seen = LogEntry(**fields)
+        return seen
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -163,6 +170,7 @@ class StoredTable:
             schema=staged.schema.jsonValue(),
         )
         self._files.create_text(self._log_path(entry.version), json.dumps(asdict(entry)))
+        self._newest_seen = entry
         return entry
 
     def create(self, df: DataFrame) -> LogEntry:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from filmloom import workspace
 from filmloom.plans.upserts import totals_table
-from filmloom.session import temporary_settings
+from filmloom.session import run_together, temporary_settings
 from filmloom.sources import database as database_module
 from filmloom.sources import stored
-from filmloom.sources.database import Database, read_table, write_table
+from filmloom.sources.database import Database, read_table, replace_in_pieces, write_table
 from filmloom.sources.stored import Batch, StoredTable
 from tests.rows import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_paths
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -36,6 +36,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(audit, [(1, 3, True), (2, 5, True)])
 
 
+def test_the_newest_version_is_read_when_old_log_entries_are_gone(spark, tmp_path):
+    reader = StoredTable(spark, str(tmp_path))
+    reader.create(spark.range(1))
+    for n_rows in (2, 3):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(n_rows))
+    for entry in sorted((tmp_path / "log").glob("[0-9]*.json"))[:2]:
+        entry.unlink()
+    assert reader.read().count() == StoredTable(spark, str(tmp_path)).read().count() == 3
+    assert reader.replace(spark.range(4)).version == 4
+
+
 def test_a_batch_is_applied_once_across_restarts(spark, tmp_path):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b"), Batch("b")):
         StoredTable(spark, str(tmp_path)).append(spark.range(1), batch)
@@ -111,6 +122,22 @@ def test_rows_sent_twice_by_a_retried_task_are_noticed(spark, database, monkeypa
     assert_same_rows(read_table(spark, database, "numbers"), [(0,), (1,), (2,), (3,)])
 
 
+def test_a_large_table_is_replaced_in_bounded_pieces(spark, database, monkeypatch):
+    add_rows, sizes = database_module._add_rows, []
+
+    def noting(rows, n_rows, *target):
+        sizes.append(n_rows)
+        return add_rows(rows, n_rows, *target)
+
+    write_table(spark.range(-3, 0), database, "numbers")
+    monkeypatch.setattr(database_module, "_add_rows", noting)
+    for n_rows in (0, 50):
+        audit = replace_in_pieces(spark.range(n_rows, numPartitions=2), database, "numbers", 10)
+        assert audit.rows_loaded == n_rows
+        assert_same_rows(read_table(spark, database, "numbers"), [(n,) for n in range(n_rows)])
+    assert max(sizes) == 10
+
+
 def test_the_password_is_not_printed():
     # A made-up password.
     assert "hunter2" not in repr(Database("jdbc:none", "loader", "hunter2"))
@@ -122,6 +149,34 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(path.startswith(shared) for path in files)
 
 
+def test_a_job_frees_its_own_steps_and_nothing_else(spark):
+    @workspace.frees_its_steps
+    def job(rows, expression):
+        steps = run_together(spark, *[lambda: workspace.materialize(rows)] * 2)
+        return steps[0].selectExpr(f"{expression} AS value")
+
+    given = workspace.materialize(spark.range(3))
+    before = scratch_paths(spark)
+    with workspace.scratch_scope(spark):
+        result = job(given, "id")
+        assert result.count() == 3 and len(scratch_paths(spark) - before) == 1
+        workspace.release(result, given)
+        assert scratch_paths(spark) == before
+        with pytest.raises(SparkRuntimeException):
+            job(given, "if(id = 0, id, raise_error('lost'))")
+    assert scratch_paths(spark) == before and given.count() == 3
+
+
+def test_a_local_session_gets_a_folder_only_from_its_caller(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    monkeypatch.setattr(workspace, "_offered_folders", [])
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(session)
+    workspace.offer_local_folder(SimpleNamespace(name="/offered"))
+    assert workspace.shared_folder(session) == "file:/offered"
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
