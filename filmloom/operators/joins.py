@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from filmloom.operators.columns import rename_columns
 from filmloom.operators.skew import salted_join
+from filmloom.workspace import is_small, materialize
 
 
 def join_with_suffixes(
@@ -32,6 +33,11 @@ def join_with_suffixes(
 def left_enrich(
     left: DataFrame, right: DataFrame, left_on: str, right_on: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add the other columns of ``right``, which has one row per key, to every row of ``left``."""
+    """Add the other columns of ``right``, which has one row per key, to every row of ``left``.
+
+    ``left`` is computed once, also when its keys have to be measured before the join.
+    """
     right = rename_columns(right, {right_on: left_on})
-    return salted_join(left, right, [left_on], spread_by, "left")
+    if is_small(right) or is_small(left):
+        return left.join(right, left_on, "left")
+    return salted_join(materialize(left), right, [left_on], spread_by, "left")

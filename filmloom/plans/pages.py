@@ -31,7 +31,7 @@ from filmloom.operators.records import (
 )
 from filmloom.operators.skew import salted_join, spread_over_cores
 from filmloom.sources.stored import LogEntry, StoredTable
-from filmloom.workspace import materialize
+from filmloom.workspace import in_scratch_scope, materialize, materialize_counted
 
 # A title id within a link. Films are matched on the first seven digits.
 TITLE_ID = r"tt\d{7}"
@@ -300,13 +300,14 @@ class PrunedPages:
 
 def prune_sparse_fields(records: DataFrame) -> PrunedPages:
     """Drop the fields that are null in nine tenths of the films or more."""
-    films = materialize(film_fields(records))
-    density = materialize(field_density(films))
+    films, n_films = materialize_counted(film_fields(records))
+    density = field_density(films, n_records=n_films)
     # A kept field is in over a tenth of the pages, so there are at most ten pages' worth of them.
     kept = sorted(row.field for row in density.where("kept").collect())
     return PrunedPages(films.withColumn("record", only_keys(kept)), density, kept)
 
 
+@in_scratch_scope
 def store_clean_pages(records: DataFrame, table: StoredTable) -> LogEntry:
     """Replace ``table`` by the typed film pages, followed by every other field worth keeping.
 
@@ -319,6 +320,7 @@ def store_clean_pages(records: DataFrame, table: StoredTable) -> LogEntry:
     return table.commit(table.stage(records_to_table(typed, others)), details=others)
 
 
+@in_scratch_scope
 def store_wide_table(records: DataFrame, table: StoredTable) -> LogEntry:
     """Replace ``table`` by one row per page and one column per key found in any page.
 

@@ -20,7 +20,7 @@ from filmloom.plans.pages import (
 from filmloom.plans.upserts import base_versions, fetched_versions, version_table
 from filmloom.session import run_together
 from filmloom.sources.stored import KeyedTable, Staged
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, scratch_scope
 
 CHANGES = ("inserted", "updated", "deleted")
 
@@ -80,14 +80,15 @@ class FilmStore:
             lambda: self.pages.stage(self.pages.fold(page_versions)),
             lambda: self.metadata.stage(self.metadata.fold(fetched_versions(metadata_updates))),
         )
-        rows = materialize(self._touched_metadata(new_pages, new_rows))
-        linked = filter_not_null(self.pages.read(new_pages), "imdb_id")
-        pages = salted_join(linked, rows.select("imdb_id").distinct(), ["imdb_id"], ["url"], "semi")
-
-        changes = self.films.stage(
-            self._differences(_build_films(pages, rows), rows.selectExpr("id AS kaggle_id")),
-            **{change: F.count_if(F.col("change") == change) for change in CHANGES},
-        )
+        with scratch_scope(self.spark):
+            rows = materialize(self._touched_metadata(new_pages, new_rows))
+            linked = filter_not_null(self.pages.read(new_pages), "imdb_id")
+            titles = rows.select("imdb_id").distinct()
+            pages = salted_join(linked, titles, ["imdb_id"], ["url"], "semi")
+            changes = self.films.stage(
+                self._differences(_build_films(pages, rows), rows.selectExpr("id AS kaggle_id")),
+                **{change: F.count_if(F.col("change") == change) for change in CHANGES},
+            )
         self.films.merge_staged(changes)
         self.pages.merge_staged(new_pages)
         self.metadata.merge_staged(new_rows)
