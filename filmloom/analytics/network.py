@@ -5,24 +5,35 @@ from their partners is the total of each of their casts, less what that counts t
 themself, and partners met in several films. Persons with exactly the same films have the same
 score and are handled as one weighted *node*.
 
-A *pool* is a total over nodes. Every cast is a pool, and every node has one of its own, numbered
-with the complement of the node's number.
+A *pool* is a total over nodes. Every cast is a pool, and every node has one of its own. The nodes
+with exactly the same giant casts form a *crowd*, which is a pool too. Meeting twice in giant casts
+is corrected between crowds, so nodes are only ever paired within small casts.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.graphs import iterate
-from filmloom.operators.overlap import both_directions, repeated_partners
+from filmloom.operators.overlap import both_directions, repeated_partners, shared_groups
 from filmloom.operators.skew import SaltedSide, salted_join
-from filmloom.workspace import materialize, materialize_counted
+from filmloom.workspace import frees_its_steps, materialize, materialize_counted
 
 DAMPING = 0.85
 RANK_STEPS = 10
+GIANT_CAST = 256
+POOL_KINDS = ("cast", "node", "crowd")
+
 
+@frees_its_steps
+def cast_rank(
+    credits: DataFrame, n_steps: int = RANK_STEPS, giant_cast: int = GIANT_CAST
+) -> DataFrame:
+    """``n_partners`` and ``score`` of each ``person`` with a partner. The scores add up to 1.
 
-def cast_rank(credits: DataFrame, n_steps: int = RANK_STEPS) -> DataFrame:
-    """``n_partners`` and ``score`` of each ``person`` with a partner. The scores add up to 1."""
+    A cast of more than ``giant_cast`` nodes is a giant, which changes the work but not the result.
+    """
     credits = materialize(credits.select("imdb_id", "person"))
     casts = materialize(
         credits.groupBy("imdb_id")
@@ -40,15 +51,23 @@ def cast_rank(credits: DataFrame, n_steps: int = RANK_STEPS) -> DataFrame:
     appearances = materialize(
         salted_join(roles, nodes, ["person"], ["pool"]).select("node", "pool", "n_persons")
     )
-    network = _Network(nodes, appearances)
+    into_pools, out_of_pools = _pool_terms(nodes, appearances, giant_cast)
+    out_of_pools = SaltedSide.measure(materialize(out_of_pools), ["pool"], ["node"])
+
+    def partner_totals(given: DataFrame, amount: str) -> DataFrame:
+        """For one person of each node, the sum over their distinct partners."""
+        pools = given.groupBy("pool").agg(F.expr(f"sum({amount}) AS total"))
+        return out_of_pools.join(pools).groupBy("node").agg(F.expr("sum(total * times) AS value"))
 
-    n_partners = materialize(network.partner_totals(nodes.selectExpr("node", "1L AS value")))
-    n_partners = n_partners.withColumnRenamed("value", "n_partners")
+    n_partners = materialize(partner_totals(into_pools, "n_persons").toDF("node", "n_partners"))
+    shares = salted_join(into_pools, n_partners, ["node"], ["pool"]).selectExpr(
+        "node", "pool", "n_persons / n_partners AS share"
+    )
+    shares = SaltedSide.measure(materialize(shares), ["node"], ["pool"])
     even_share = 1 / max(n_people, 1)
 
     def step(scores: DataFrame) -> DataFrame:
-        given = scores.join(n_partners.hint("shuffle_hash"), "node")
-        received = network.partner_totals(given.selectExpr("node", "score / n_partners AS value"))
+        received = partner_totals(shares.join(scores), "score * share")
         score = (1 - DAMPING) * even_share + DAMPING * F.col("value")
         return received.select("node", score.alias("score"))
 
@@ -67,31 +86,74 @@ def _filmographies(roles: DataFrame) -> DataFrame:
     )
 
 
-class _Network:
-    def __init__(self, nodes: DataFrame, appearances: DataFrame):
-        into_pools = appearances.union(nodes.selectExpr("node", "~node", "1L"))
-        repeats = repeated_partners(
-            appearances.selectExpr("pool AS group", "struct(node, n_persons) AS member")
-        )
-        # A node's casts count each of its persons once per film; only the others count, and once.
-        own_excess = nodes.selectExpr("node", "~node", "n_persons - 1 - n_persons * n_films")
-        partner_excess = both_directions(repeats).selectExpr(
-            "first.node", "~second.node", "second.n_persons * (1 - n_shared)"
-        )
-        whole_casts = appearances.selectExpr("node", "pool", "1L AS times")
-        out_of_pools = materialize(whole_casts.union(own_excess).union(partner_excess))
-        self._into_pools = SaltedSide.measure(into_pools, ["node"], ["pool"])
-        self._out_of_pools = SaltedSide.measure(out_of_pools, ["pool"], ["node"])
-
-    def partner_totals(self, values: DataFrame) -> DataFrame:
-        """For one person of each node, the sum of ``value`` over their distinct partners."""
-        pools = (
-            self._into_pools.join(values, strategy="shuffle_hash")
-            .groupBy("pool")
-            .agg(F.expr("sum(value * n_persons) AS total"))
-        )
-        return (
-            self._out_of_pools.join(pools, strategy="shuffle_hash")
-            .groupBy("node")
-            .agg(F.expr("sum(total * times) AS value"))
+def _pool(kind: str, number: str) -> Column:
+    return (F.col(number) * len(POOL_KINDS) + POOL_KINDS.index(kind)).alias("pool")
+
+
+def _pool_terms(
+    nodes: DataFrame, appearances: DataFrame, giant_cast: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pools that each node's ``n_persons`` add to, and how many ``times`` it takes each."""
+    giants, n_giants = materialize_counted(
+        appearances.groupBy("pool").count().where(F.col("count") > giant_cast).select("pool")
+    )
+    in_small = appearances
+    if n_giants:
+        in_small = materialize(salted_join(appearances, giants, ["pool"], ["node"], "anti"))
+
+    # Each small cast counts a node's own persons once; only the others count, and once in all.
+    repeats = repeated_partners(
+        in_small.selectExpr("pool AS group", "struct(node, n_persons) AS member")
+    )
+    own_pool = _pool("node", "node")
+    into_pools = [
+        appearances.select("node", _pool("cast", "pool"), "n_persons"),
+        nodes.select("node", own_pool, F.lit(1)),
+    ]
+    out_of_pools = [
+        appearances.select("node", _pool("cast", "pool"), F.expr("1L AS times")),
+        nodes.select("node", own_pool, F.col("n_persons") - 1),
+        in_small.select("node", own_pool, -F.col("n_persons")),
+        both_directions(repeats).select(
+            "first.node", _pool("node", "second.node"), F.expr("second.n_persons * (1 - n_shared)")
+        ),
+    ]
+    if n_giants:
+        crowded = _crowds(salted_join(appearances, giants, ["pool"], ["node"], "semi"))
+        into_pools.append(crowded.select("node", _pool("crowd", "crowd"), "n_persons"))
+        out_of_pools += _giant_corrections(crowded, in_small)
+    times = reduce(DataFrame.union, out_of_pools).groupBy("node", "pool").sum("times")
+    return reduce(DataFrame.union, into_pools), times.toDF("node", "pool", "times")
+
+
+def _crowds(in_giants: DataFrame) -> DataFrame:
+    """Each node's sorted ``giants`` and its ``crowd``: the lowest node that has the same ones."""
+    crowded = materialize(
+        in_giants.groupBy("node", "n_persons").agg(
+            F.sort_array(F.collect_list("pool")).alias("giants")
         )
+    )
+    crowds = crowded.groupBy("giants").agg(F.min("node").alias("crowd"))
+    return materialize(salted_join(crowded, crowds, ["giants"], ["node"]))
+
+
+def _giant_corrections(crowded: DataFrame, in_small: DataFrame) -> list[DataFrame]:
+    """What a node takes too often: crowds met in two giants, itself, and partners met in both."""
+    crowd_repeats = repeated_partners(
+        crowded.where("node = crowd").selectExpr("explode(giants) AS group", "crowd AS member")
+    )
+    crowd_repeats = both_directions(crowd_repeats).withColumnRenamed("first", "crowd")
+    also_in_small = salted_join(in_small.drop("n_persons"), crowded, ["node"], ["pool"]).selectExpr(
+        "pool AS group", "struct(node, n_persons, giants) AS member"
+    )
+    met_in_both = shared_groups(also_in_small).where("arrays_overlap(first.giants, second.giants)")
+    return [
+        crowded.select("node", _pool("crowd", "crowd"), 1 - F.size("giants")),
+        salted_join(crowded, crowd_repeats, ["crowd"], ["node"]).select(
+            "node", _pool("crowd", "second"), 1 - F.col("n_shared")
+        ),
+        crowded.select("node", _pool("node", "node"), -F.col("n_persons")),
+        both_directions(met_in_both).select(
+            "first.node", _pool("node", "second.node"), -F.col("second.n_persons")
+        ),
+    ]

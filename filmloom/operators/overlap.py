@@ -1,23 +1,29 @@
 """Counting the groups that two members share, without listing the pairs of a giant group.
 
-Both operators take distinct ``(group, member)`` rows and are exact. They keep giant groups out of
-the pairing and account for them afterwards; the other groups are paired in tiles of bounded size.
+All operators take distinct ``(group, member)`` rows, are exact, and work in tiles of bounded size.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.ordering import top_per_group
+from filmloom.operators.ordering import number_rows, top_per_group
 from filmloom.operators.skew import salted_join
-from filmloom.workspace import materialize, materialize_counted
+from filmloom.workspace import frees_its_steps, materialize, materialize_counted
 
 TILE_SIZE = 256
-# Comparing masks is so much cheaper than listing pairs that their tiles can be this much wider.
-MASK_TILE_FACTOR = 6
-GIANT_GROUP_SIZE = 2_000
-MASK_BITS = 64
+BLOCK_SIZE = 2_048
+COUNTS_AT_ONCE = 2**20
+
+
+def shared_groups(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """``first`` < ``second`` and ``n_shared`` for all members that meet. Meant for small groups."""
+    return _co_members(memberships, _group_sizes(memberships), tile_size)
 
 
 def _co_members(memberships: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
@@ -96,96 +102,97 @@ def repeated_partners(memberships: DataFrame, tile_size: int = TILE_SIZE) -> Dat
     )
 
 
+@frees_its_steps
 def most_similar_members(
-    memberships: DataFrame,
-    n: int,
-    min_shared: int,
-    giant_size: int = GIANT_GROUP_SIZE,
-    tile_size: int = TILE_SIZE,
+    memberships: DataFrame, n: int, min_shared: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each member's ``n`` closest others by Jaccard similarity of their groups.
 
-    Gives ``first``, ``place``, ``second``, ``n_shared`` and ``similarity`` for pairs that share at
+    Gives ``first``, ``second``, ``n_shared``, ``similarity`` and ``place`` for pairs that share at
     least ``min_shared`` groups; ties go to the lower ``second``.
 
-    The largest groups above ``giant_size`` become bits of a mask on each member, so what two
-    members share of them is a bit count. A giant that gets no bit holds under 1/64 of the rows.
+    This is a blocked sparse matrix product. Members are dealt into blocks, and each group sends its
+    members to the tiles of those blocks in which it has any. A tile streams its groups into a fixed
+    table of counts and emits only each member's ``n`` best, so no pair ever becomes a row.
     """
     memberships = materialize(memberships)
-    sizes = _group_sizes(memberships)
-    largest = sizes.where(F.col("size") > giant_size).orderBy(F.desc("size"), "group")
-    giants = [row.group for row in largest.limit(MASK_BITS).collect()]
-    bit = F.array_position(F.lit(giants), F.col("group")) - 1 if giants else F.lit(-1)
-    memberships = memberships.withColumn("bit", bit.cast("int"))
-    members = materialize(
-        memberships.groupBy("member")
-        .agg(F.count("*").alias("n_groups"), F.expr("bit_or(if(bit < 0, 0L, 1L << bit)) AS mask"))
-        .where(F.col("n_groups") >= min_shared)
+    counted = memberships.groupBy("member").count().where(F.col("count") >= min_shared)
+    members, n_members = materialize_counted(number_rows(counted, [], ["member"], "number"))
+    n_tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(n_members // block_size + 1, math.isqrt(2 * n_tasks))
+    side = n_members // n_blocks + 1
+
+    # An entry holds a member's number of groups and its place within its block.
+    entries = F.expr(f"collect_list(count * {side} + number DIV {n_blocks}) AS entries")
+    chunks = materialize(
+        salted_join(memberships, members, ["member"], ["group"])
+        .groupBy("group", F.expr(f"number % {n_blocks} AS block"))
+        .agg(entries)
     )
-
-    pairs = _co_members(memberships.where("bit < 0"), sizes, tile_size)
-    if len(giants) >= min_shared:
-        pairs = pairs.union(_pairs_within_giants(members, n, min_shared, tile_size))
-        pairs = pairs.groupBy("first", "second").agg(F.sum("n_shared").alias("n_shared"))
-    pairs = materialize(pairs.where(F.col("n_shared") >= min_shared - len(giants)))
-    for side, other in (("first", "second"), ("second", "first")):
-        facts = members.selectExpr(f"member AS {side}", f"struct(n_groups, mask) AS of_{side}")
-        pairs = salted_join(pairs, facts, [side], [other])
-    scored = (
-        pairs.withColumn("n_shared", F.expr("n_shared + bit_count(of_first.mask & of_second.mask)"))
-        .where(F.col("n_shared") >= min_shared)
-        .selectExpr(
-            "first",
-            "second",
-            "n_shared",
-            "n_shared / (of_first.n_groups + of_second.n_groups - n_shared) AS similarity",
-        )
+    # Tiles are small to store but large to expand, so they must not be coalesced by their bytes.
+    tiles = (
+        chunks.alias("a")
+        .join(chunks.alias("b"), "group")
+        .where("a.block < b.block OR a.block = b.block AND size(a.entries) > 1")
+        .selectExpr(f"a.block * {n_blocks} + b.block AS tile", "a.entries AS a", "b.entries AS b")
+        .repartition(n_tasks, "tile")
+        .sortWithinPartitions("tile")
     )
-    return top_per_group(both_directions(scored), ["first"], [F.desc("similarity"), "second"], n)
+    closest = _closest_per_tile(tiles, n_blocks, side, n, min_shared)
+    closest = materialize(top_per_group(closest, ["one"], [F.desc("similarity"), "other"], n))
+    for end, number, other_end in (("first", "one", "other"), ("second", "other", "one")):
+        names = members.selectExpr(f"number AS {number}", f"member AS {end}")
+        closest = salted_join(closest, names, [number], [other_end])
+    return closest.select("first", "second", "n_shared", "similarity", "place")
 
 
-def _pairs_within_giants(members: DataFrame, n: int, min_shared: int, tile_size: int) -> DataFrame:
-    """The pairs that can rank among the closest through giant groups alone, with ``n_shared`` 0.
-
-    Members with equal masks share the same giants with anyone, so among them only the ``n + 1``
-    with the fewest groups can be somebody's closest. Masks are compared with these in tiles, from
-    which only each member's ``n`` best come out.
-    """
-
-    def closest_in_tile(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        own_ids, own_masks, own_sizes = (own[name].to_numpy()[:, None] for name in facts)
-        ids, masks, sizes = (others.sort_values("member")[name].to_numpy() for name in facts)
-        shared = np.bitwise_count(own_masks.astype(np.uint64) & masks.astype(np.uint64))
-        qualifies = (shared >= min_shared) & (own_ids != ids)
-        similarity = np.where(qualifies, shared / (own_sizes + sizes - shared), 0.0)
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, :n]
-        return pd.DataFrame(
-            {
-                "member": np.repeat(own_ids, best.shape[1]),
-                "other": ids[best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            }
-        )
-
-    def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> GroupedData:
-        own_chunk = F.pmod(F.hash("member"), F.lit(n_chunks[own_axis]))
-        every_chunk = F.explode(F.sequence(F.lit(0), F.lit(n_chunks[other_axis] - 1)))
-        return rows.withColumns({own_axis: own_chunk, other_axis: every_chunk}).groupBy("x", "y")
-
-    facts = ("member", "mask", "n_groups")
-    members = members.where(F.bit_count("mask") >= min_shared)
-    eligible, n_eligible = materialize_counted(
-        top_per_group(members, ["mask"], ["n_groups", "member"], n + 1)
-    )
-    side = MASK_TILE_FACTOR * tile_size
-    n_chunks = {"x": members.count() // side + 1, "y": n_eligible // side + 1}
-    id_type = dict(members.dtypes)["member"]
-    scored = (
-        tiled(members, "x", "y")
-        .cogroup(tiled(eligible, "y", "x"))
-        .applyInPandas(closest_in_tile, f"member {id_type}, other {id_type}, similarity double")
-        .where("similarity > 0")
-    )
-    return top_per_group(scored, ["member"], [F.desc("similarity"), "other"], n).selectExpr(
-        "least(member, other) AS first", "greatest(member, other) AS second", "0L AS n_shared"
-    )
+def _closest_per_tile(
+    tiles: DataFrame, n_blocks: int, side: int, n: int, min_shared: int
+) -> DataFrame:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of a single tile, no more than can be counted at once."""
+        for batch in filter(len, batches):
+            work = np.cumsum(np.multiply(*(batch[end].value_lengths().to_numpy() for end in "ab")))
+            new_tile = np.diff(batch["tile"].to_numpy())
+            cuts = np.flatnonzero(new_tile | np.diff(work // COUNTS_AT_ONCE))
+            yield from (batch[start:end] for start, end in pairwise([0, *cuts + 1, len(batch)]))
+
+    def count(groups: pa.RecordBatch, shared: np.ndarray, n_groups: np.ndarray) -> None:
+        places, sizes = [], [groups[end].value_lengths().to_numpy() for end in "ab"]
+        for end, totals in zip("ab", n_groups):
+            own_totals, own_places = np.divmod(groups[end].flatten().to_numpy(), side)
+            totals[own_places] = own_totals
+            places.append(own_places)
+        n_partners = np.repeat(sizes[1], sizes[0])
+        shifts = np.repeat(np.cumsum(sizes[1]), sizes[0]) - np.cumsum(n_partners)
+        partners = places[1][np.repeat(shifts, n_partners) + np.arange(n_partners.sum())]
+        np.add.at(shared.ravel(), np.repeat(places[0] * side, n_partners) + partners, 1)
+
+    def best(similarity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        remaining, rows = similarity.copy(), np.arange(len(similarity))
+        for _ in range(n):
+            columns = remaining.argmax(axis=1)
+            found = remaining[rows, columns] > 0
+            remaining[rows, columns] = 0
+            yield rows[found], columns[found]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile, parts in groupby(runs(batches), lambda run: run["tile"][0].as_py()):
+            shared, n_groups = np.zeros((side, side), np.int64), np.zeros((2, side), np.int64)
+            for groups in parts:
+                count(groups, shared, n_groups)
+            blocks = divmod(tile, n_blocks)
+            if blocks[0] == blocks[1]:
+                np.fill_diagonal(shared, 0)
+            present = [np.flatnonzero(totals) for totals in n_groups]
+            shared = shared[np.ix_(*present)]
+            either = np.add.outer(n_groups[0, present[0]], n_groups[1, present[1]]) - shared
+            similarity = np.where(shared >= min_shared, shared / either, 0)
+            numbers = [places * n_blocks + block for places, block in zip(present, blocks)]
+            for _ in set(blocks):
+                for i, j in best(similarity):
+                    found = [numbers[0][i], numbers[1][j], shared[i, j], similarity[i, j]]
+                    yield pa.record_batch(found, ["one", "other", "n_shared", "similarity"])
+                numbers, shared, similarity = numbers[::-1], shared.T, similarity.T
+
+    return tiles.mapInArrow(work, "one long, other long, n_shared long, similarity double")

@@ -9,12 +9,13 @@ from filmloom.operators.graphs import connected_components
 from filmloom.operators.similarity import letters_and_digits, similar_texts
 from filmloom.operators.skew import salted_join
 from filmloom.plans.pages import FULL_TITLE_ID, string_under, title_id
-from filmloom.workspace import materialize
+from filmloom.workspace import frees_its_steps, materialize
 
 MIN_TITLE_SIMILARITY = 0.6
 MAX_YEARS_APART = 1
 
 
+@frees_its_steps
 def identity_clusters(records: DataFrame, metadata: DataFrame) -> DataFrame:
     """Group the page addresses, title ids and catalogue ids that any chain of records links.
 
@@ -29,7 +30,7 @@ def identity_clusters(records: DataFrame, metadata: DataFrame) -> DataFrame:
         matches_pattern(F.col("imdb_id"), whole_text(FULL_TITLE_ID))
     ).selectExpr("concat('id:', string(id))", "concat('imdb:', imdb_id)")
     links = materialize(page_links.union(catalogue_links).dropna().distinct())
-    members = materialize(connected_components(links))
+    members = connected_components(links)
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -54,7 +55,7 @@ def fuzzy_title_matches(
         unlinked.union(catalogued).dropna().withColumn("text", letters_and_digits(F.col("title")))
     )
     pages, rows = titles.where("is_page"), titles.where("NOT is_page")
-    matches = materialize(similar_texts(pages, rows, min_similarity))
+    matches = similar_texts(pages, rows, min_similarity)
 
     pages = pages.drop("is_page").toDF("page_pos", "title_wiki", "block", "left_text")
     rows = rows.drop("is_page").toDF("row_pos", "title_kaggle", "block", "right_text")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from filmloom.analytics.network import cast_rank
 from filmloom.operators.graphs import connected_components
+from filmloom.operators.joins import left_enrich
 from filmloom.operators.ordering import number_rows, with_previous
 from filmloom.operators.overlap import most_similar_members, repeated_partners
 from filmloom.operators.quantiles import exact_quantiles
 from filmloom.operators.similarity import letters_and_digits, similar_texts
-from filmloom.operators.skew import frequent_keys, salted_join
+from filmloom.operators.skew import SaltedSide, frequent_keys, salted_join
+from filmloom.session import temporary_settings
 from tests.rows import frame
 from tests.support import assert_same_rows
 
@@ -41,6 +43,25 @@ def test_salting_spreads_the_hot_key(spark, skewed):
     assert max(rows for (key, _), rows in tasks.items() if key == 7) <= 1_600
 
 
+def test_any_number_of_hot_keys_is_salted(spark):
+    rows = spark.range(40_000).selectExpr("id % 400 AS key", "id")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(SaltedSide.measure(rows, ["key"], ["id"]).salts_per_slot) > 390
+
+
+def test_enriching_computes_its_left_side_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    left = spark.range(100).mapInArrow(counting, "id bigint")
+    right = spark.range(10).selectExpr("id AS key", "id AS value")
+    assert len(left_enrich(left, right, "id", "key", ["id"]).collect()) == n_computed.value == 100
+
+
 def test_salting_refuses_keys_that_would_hash_differently(spark, skewed):
     with pytest.raises(TypeError):
         salted_join(skewed, spark.range(9).selectExpr("int(id) AS key"), ["key"], ["id"])
@@ -115,7 +136,7 @@ def test_most_similar_members(spark, n_giants):
         closest = sorted(partners, key=lambda partner: (-partner[2], partner[0]))[:2]
         expected += [(one, *partner, place) for place, partner in enumerate(closest, start=1)]
     memberships = membership_frame(spark, groups_of)
-    assert_same_rows(most_similar_members(memberships, 2, 3, giant_size=30, tile_size=8), expected)
+    assert_same_rows(most_similar_members(memberships, 2, 3, block_size=8), expected)
 
 
 def test_giant_groups_are_never_expanded_into_pairs(spark):
@@ -128,6 +149,32 @@ def test_giant_groups_are_never_expanded_into_pairs(spark):
     assert_same_rows(ranks.groupBy("n_partners", "score").count(), [(n - 1, 1 / n, n)])
 
 
+def test_giant_casts_with_different_filmographies_are_not_paired(spark):
+    # Everyone is in two giant casts and in a film of two, so there are 15,000 filmographies.
+    n = 30_000
+    films = "explode(array(-1, -2, id DIV 2)) AS imdb_id"
+    ranks = cast_rank(spark.range(n).selectExpr(films, "id AS person"), n_steps=1)
+    assert_same_rows(ranks.select("n_partners", "score"), [(n - 1, 1 / n)] * n)
+
+
+@pytest.mark.parametrize("giant_cast", [6, 1000])
+def test_cast_rank_equals_the_sum_over_partners(spark, giant_cast):
+    casts_of = random_memberships(n_giants=0)
+    casts_of |= {person + 100: casts_of[person] for person in list(casts_of)[:9]}
+    partners = {
+        one: [other for other in casts_of if other != one and casts_of[one] & casts_of[other]]
+        for one in casts_of
+    }
+    scores = dict.fromkeys(partners, 1 / len(partners))
+    for _ in range(2):
+        scores = {
+            one: 0.15 / len(scores) + 0.85 * sum(scores[p] / len(partners[p]) for p in own)
+            for one, own in partners.items()
+        }
+    found = cast_rank(membership_frame(spark, casts_of).toDF("imdb_id", "person"), 2, giant_cast)
+    assert_same_rows(found, [(one, len(partners[one]), scores[one]) for one in partners])
+
+
 def test_components_follow_chains_and_stars(spark):
     chain, star = list(range(100, 124)), list(range(200, 300))
     random.Random(2).shuffle(chain)
