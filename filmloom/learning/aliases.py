@@ -2,21 +2,21 @@
 
 Two spellings of one field tend to have like names and like values, and seldom share a page. Two
 keys for alternate titles tend to be written alike and to be about equally rare. How much each sign
-counts, for either kind, is learnt from the hand-made lists. Every key is compared with the
-*anchors*: the listed keys and the common ones. However many keys there are, few can be common.
+counts, for either kind, is learnt from the hand-made lists. Every key is compared with its
+*anchors*: all listed keys, and every commoner key of a like name, however rare both are.
 """
 
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmloom.functions.cells import cell_strings
 from filmloom.functions.names import constant
 from filmloom.operators.ordering import dedup_keep_first
 from filmloom.operators.records import filter_by_keys
-from filmloom.operators.similarity import jaccard, trigrams
+from filmloom.operators.similarity import jaccard, similar_texts, trigrams
 from filmloom.operators.skew import salted_join
 from filmloom.plans.pages import (
     ALTERNATE_TITLE_KEYS,
@@ -25,10 +25,10 @@ from filmloom.plans.pages import (
     source_keys,
     title_id,
 )
-from filmloom.workspace import materialize, materialize_counted
+from filmloom.workspace import frees_its_steps, materialize, materialize_counted
 
-MIN_ANCHOR_SHARE = 0.004
-HASHED_VALUES = 4_096
+LIKE_NAMES = 0.3
+TELLING_PAGES = 5
 FIT_STEPS = 2_000
 SIGNS = (
     "name_similarity",
@@ -46,13 +46,15 @@ LISTED_FIELD = {
 SHAPE_SYMBOLS = {"[a-z]+": "a", "[A-Z]+": "A", "[0-9]+": "9", r"[^\p{ASCII}]+": "x"}
 
 
+@frees_its_steps
 def suggest_key_aliases(
     records: DataFrame, listed_field: Mapping[str, str] = LISTED_FIELD
 ) -> DataFrame:
     """The likeliest field for each unlisted key that holds text in a film page.
 
     ``closest_key`` is the key that it resembles, and ``suggested_field`` that key's field.
-    ``score`` runs from 0 to 1, and ``recommended`` marks those worth a look.
+    ``score`` runs from 0 to 1, and ``recommended`` marks those worth a look. Shapes and sizes agree
+    too easily on fewer than ``TELLING_PAGES`` pages, so such a key also needs a shared value.
     """
     fields = constant(dict(listed_field), "map<string,string>")
     # Keys of pages about people or series never meet a film's keys, and would pass for spellings.
@@ -62,16 +64,14 @@ def suggest_key_aliases(
             {"key_field": fields[F.col("key")], "anchor_field": fields[F.col("anchor")]}
         )
     )
-    # At most one row per listed key and anchor.
+    # At most one row per pair of listed keys.
     examples = pairs.dropna(subset=["key_field", "anchor_field"]).collect()
     title_score = _fitted_score([row for row in examples if row.anchor_field == TITLES_FIELD])
     spelling_score = _fitted_score([row for row in examples if row.anchor_field != TITLES_FIELD])
     score = F.when(F.col("anchor_field") == TITLES_FIELD, title_score).otherwise(spelling_score)
 
-    # An unlisted key can found a new field only for rarer keys of a like name.
-    is_target = "anchor_field IS NOT NULL OR (n_anchor > n_pages AND name_similarity > 0)"
     # No other sign can make up for values that are written differently.
-    candidates = pairs.where(f"key_field IS NULL AND ({is_target})").withColumn(
+    candidates = pairs.where("key_field IS NULL").withColumn(
         "score", F.round(score * F.col("shape_similarity"), 6)
     )
     return dedup_keep_first(candidates, ["key"], [F.desc("score"), "anchor"]).selectExpr(
@@ -81,7 +81,7 @@ def suggest_key_aliases(
         "anchor AS closest_key",
         *SIGNS,
         "score",
-        "score >= 0.5 AS recommended",
+        f"score >= 0.5 AND (value_similarity > 0 OR n_pages >= {TELLING_PAGES}) AS recommended",
     )
 
 
@@ -105,30 +105,22 @@ def _fitted_score(examples: Sequence[Row]) -> Column:
 def _compare_with_anchors(records: DataFrame, listed_keys: Sequence[str]) -> DataFrame:
     """The ``SIGNS`` for each ``key`` and each ``anchor`` whose values have anything in common."""
     texts = F.transform_values("record", lambda _, cell: cell_strings(cell))
+    texts = F.map_filter(texts, lambda _, strings: F.size(strings) > 0)
     pages, n_all_pages = materialize_counted(
-        records.select(F.map_filter(texts, lambda _, strings: F.size(strings) > 0).alias("texts"))
+        records.select(F.monotonically_increasing_id().alias("page"), texts.alias("texts"))
     )
-    cells = pages.select(F.explode("texts").alias("key", "strings"))
+    cells = pages.select("page", F.explode("texts").alias("key", "strings"))
     keys = materialize(cells.groupBy("key").agg(F.count("*").alias("n_pages")))
-    is_common = F.col("n_pages") >= MIN_ANCHOR_SHARE * n_all_pages
-    anchors = dict(keys.where(is_common | F.col("key").isin(*listed_keys)).collect())
-    anchor_names = constant(list(anchors), "array<string>")
-
-    together = (
-        pages.select(F.map_keys("texts").alias("keys"))
-        .select("keys", F.explode(F.array_intersect(anchor_names, "keys")).alias("anchor"))
-        .select("anchor", F.explode("keys").alias("key"))
-        .groupBy("key", "anchor")
-        .agg(F.count("*").alias("n_together"))
-    )
+
+    compared = materialize(_overlaps(_profiles(cells), listed_keys, _namesakes(keys, listed_keys)))
+    compared = salted_join(compared, keys.toDF("anchor", "n_anchor"), ["anchor"], ["key"])
     together_by_chance = F.col("n_pages") / n_all_pages * F.col("n_anchor")
-    shortfall = 1 - (F.zeroifnull("n_together") + 1) / (together_by_chance + 1)
-    like_names = jaccard(_name_trigrams(F.col("key")), _name_trigrams(F.col("anchor")))
+    n_together = F.expr("round(page_similarity * sqrt(n_pages) * sqrt(n_anchor))")
+    shortfall = 1 - (n_together + 1) / (together_by_chance + 1)
+    like_names = jaccard(trigrams(_stem("key")), trigrams(_stem("anchor")))
     return (
-        _value_similarities(cells, anchor_names)
+        compared.where("shape_similarity > 0")
         .join(keys, "key")
-        .join(together, ["key", "anchor"], "left")
-        .withColumn("n_anchor", constant(anchors, "map<string,bigint>")[F.col("anchor")])
         .withColumns(
             {
                 "name_similarity": F.zeroifnull(like_names),
@@ -139,36 +131,62 @@ def _compare_with_anchors(records: DataFrame, listed_keys: Sequence[str]) -> Dat
     )
 
 
-def _name_trigrams(key: Column) -> Column:
-    stem = F.regexp_replace(F.lower(key), r"\(s\)|\bby\b|[^\p{L}\p{N}]", "")
-    return trigrams(F.concat(F.lit("  "), stem))
+def _stem(key: str) -> Column:
+    return F.concat(F.lit("  "), F.regexp_replace(F.lower(key), r"\(s\)|\bby\b|[^\p{L}\p{N}]", ""))
+
 
+def _namesakes(keys: DataFrame, listed_keys: Sequence[str]) -> DataFrame:
+    """Each unlisted ``key`` with every commoner unlisted one of a like name as its ``anchor``."""
+    named = keys.where(~F.col("key").isin(*listed_keys)).select(
+        "key", "n_pages", F.lit(0).alias("block"), _stem("key").alias("text")
+    )
+    return (
+        similar_texts(named, named, LIKE_NAMES)
+        .join(named.selectExpr("key", "n_pages", "text AS left_text"), "left_text")
+        .join(named.toDF("anchor", "n_anchor", "block", "right_text"), "right_text")
+        .where("n_anchor > n_pages OR n_anchor = n_pages AND anchor < key")
+        .select("key", "anchor")
+    )
 
-def _value_similarities(cells: DataFrame, anchor_names: Column) -> DataFrame:
-    """The overlap, from 0 to 1, of two keys' distributions of values and of their shapes."""
+
+def _profiles(cells: DataFrame) -> DataFrame:
+    """Each key's distribution over values, shapes and pages, as the root of each item's share."""
     shape = F.col("value")
     for run, symbol in SHAPE_SYMBOLS.items():
         shape = F.regexp_replace(shape, run, symbol)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("key", "aspect"))
-    profiles = materialize(
+    counts = materialize(
         cells.select("key", F.explode("strings").alias("value"))
         .withColumn("shape", shape)
         .unpivot("key", ["value", "shape"], "aspect", "text")
-        .groupBy("key", "aspect", F.pmod(F.xxhash64("text"), F.lit(HASHED_VALUES)).alias("slot"))
+        .groupBy("key", "aspect", F.xxhash64("text").alias("item"))
         .count()
-        .select("key", "aspect", "slot", F.sqrt(share).alias("weight"))
+        .union(cells.selectExpr("key", "'page'", "page", "1"))
+    )
+    totals = materialize(counts.groupBy("key", "aspect").agg(F.sum("count").alias("total")))
+    return materialize(
+        salted_join(counts, totals, ["key", "aspect"], ["item"]).selectExpr(
+            "key", "aspect", "item", "sqrt(count / total) AS weight"
+        )
+    )
+
+
+def _overlaps(profiles: DataFrame, listed_keys: Sequence[str], namesakes: DataFrame) -> DataFrame:
+    """The overlap, from 0 to 1, of each key's three distributions with those of its anchors."""
+    of_anchors = profiles.toDF("anchor", "aspect", "item", "anchor_weight")
+    with_listed = salted_join(
+        profiles, of_anchors.where(F.col("anchor").isin(*listed_keys)), ["aspect", "item"], ["key"]
     )
-    of_anchors = profiles.where(F.array_contains(anchor_names, F.col("key"))).selectExpr(
-        "key AS anchor", "aspect", "slot", "weight AS anchor_weight"
+    with_namesakes = salted_join(profiles, materialize(namesakes), ["key"], ["item"]).join(
+        of_anchors, ["anchor", "aspect", "item"]
     )
     overlaps = (
         F.expr(f"least(sum(if(aspect = '{name}', weight * anchor_weight, 0)), 1)").alias(
             f"{name}_similarity"
         )
-        for name in ("value", "shape")
+        for name in ("value", "shape", "page")
     )
     return (
-        salted_join(profiles, of_anchors, ["aspect", "slot"], ["key"])
+        with_listed.unionByName(with_namesakes)
         .where("key != anchor")
         .groupBy("key", "anchor")
         .agg(*overlaps)

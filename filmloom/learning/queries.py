@@ -1,10 +1,17 @@
 """Models, each trained and applied on the raw tables in ``data_dir``."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.learning import aliases, catalogue, clustering, links, ratings
-from filmloom.plans.inputs import read_catalogue_films, read_pairs
+from filmloom.learning import aliases, catalogue, clustering, links, ratings, resolution
+from filmloom.plans.inputs import (
+    read_catalogue_films,
+    read_clean_metadata,
+    read_page_records,
+    read_pairs,
+)
 from filmloom.plans.pages import parse_pages
 from filmloom.plans.upserts import latest_ratings
 from filmloom.sources.raw import read_raw
@@ -12,6 +19,7 @@ from filmloom.workspace import materialize
 
 # Ratings from 2020-10-01 UTC on are held out, so that the models can be measured on them.
 HELD_OUT_FROM_SECOND = 1_601_510_400
+REVIEWS_HELD_OUT_FROM = datetime.date(2020, 1, 1)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +56,14 @@ def score_link_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.score_link_plausibility(read_pairs(spark, data_dir))
 
 
+def resolve_page_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue film that each film page describes, learnt from the earlier reviews."""
+    is_held_out = (F.col("reviewed_on") >= REVIEWS_HELD_OUT_FROM).eqNullSafe(True)
+    reviews = read_raw(spark, data_dir, "link_reviews").where(~is_held_out)
+    sources = read_page_records(spark, data_dir), read_clean_metadata(spark, data_dir)
+    return resolution.resolve_pages(*sources, reviews)
+
+
 def suggest_key_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field that each unlisted key of the old and fresh pages most likely spells."""
     old = read_raw(spark, data_dir, "wiki_pages").select("page_json")

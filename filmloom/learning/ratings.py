@@ -9,15 +9,15 @@ from filmloom.learning.clustering import assign_clusters
 from filmloom.operators.ordering import number_rows, top_per_group
 from filmloom.operators.skew import salted_join
 from filmloom.plans.ratings import HALF_STARS
-from filmloom.workspace import materialize, materialize_counted
+from filmloom.workspace import frees_its_steps, materialize, materialize_counted
 
 PREDICTION_STEPS = 2
 TASTE_GROUPS = 32
 TASTE_ITERATIONS = 8
-# Tastes are told from this many of the most rated films, which bounds the size of a user's profile.
-WELL_KNOWN_FILMS = 4_096
-TASTE_FEATURES = 2**13
-SHORTLIST = 256
+# Hashing films to codes and codes to features bounds a user's profile, yet leaves no rating out.
+FILM_CODES = 2**20
+TASTE_FEATURES = 2**15
+RANKS_PER_PAGE = 256
 
 
 def predict_ratings(training: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -38,52 +38,49 @@ def predict_ratings(training: DataFrame, wanted: DataFrame) -> DataFrame:
     return with_both.select(*wanted.columns, predicted.alias("predicted"))
 
 
+@frees_its_steps
 def recommend_films(training: DataFrame, n: int = 10, min_ratings: int = 5) -> DataFrame:
     """For each user with ``min_ratings`` or more, ``n`` films that they have not rated.
 
-    Users are grouped by the well-known films they have rated, and get their group's favourites;
-    ``score`` is the share of the group that rated the film. No user is scored against all films.
-    Whoever has seen nearly all of these favourites gets the most rated other films, scored below 0.
+    Users are grouped by all the films they have rated, and get their group's favourites; ``score``
+    is the share of the group that rated the film. A group's ranking is read as deep as each user
+    needs, so no user is scored against all films. Whoever has seen nearly all of their group's
+    films gets the most rated other ones, scored below 0.
     """
     rated = materialize(training.select("user_id", "movie_id"))
-    popularity = materialize(rated.groupBy("movie_id").agg(F.count("*").alias("n_raters")))
-    profiles, n_users = materialize_counted(_profiles(rated, popularity, min_ratings))
-    users = _with_taste_group(profiles) if n_users else profiles.withColumn("cluster_no", F.lit(0))
-
-    within_reach = F.slice(F.coalesce("favourites", F.array()), 1, F.size("known") + n)
-    unseen = F.filter(within_reach, lambda film: ~F.array_contains("known", film["movie_id"]))
-    # The favourites are at most TASTE_GROUPS rows of SHORTLIST films.
-    picks = materialize(
-        users.join(F.broadcast(_favourites(users)), "cluster_no", "left").select(
-            "user_id", "n_rated", F.slice(unseen, 1, n).alias("picks")
-        )
+    film_code = F.pmod(F.xxhash64("movie_id"), F.lit(FILM_CODES))
+    profiles, n_users = materialize_counted(
+        rated.groupBy("user_id")
+        .agg(F.count("*").alias("n_rated"), F.collect_set(film_code).alias("codes"))
+        .where(F.col("n_rated") >= min_ratings)
     )
-    offers = picks.selectExpr("user_id", "inline(picks)")
-    underserved = picks.where(F.size("picks") < n)
-    if not underserved.isEmpty():
-        offers = offers.unionByName(_most_rated_unseen(underserved, rated, popularity, n))
-    best = top_per_group(offers, ["user_id"], [F.desc("score"), "movie_id"], n)
-    return best.select("user_id", "place", "movie_id", "score")
-
+    users = _with_taste_group(profiles) if n_users else profiles.withColumn("cluster_no", F.lit(0))
 
-def _profiles(rated: DataFrame, popularity: DataFrame, min_ratings: int) -> DataFrame:
-    """Each active user's number of ratings, and the well-known films among them as ``known``."""
-    well_known = (
-        popularity.orderBy(F.desc("n_raters"), "movie_id")
-        .limit(WELL_KNOWN_FILMS)
-        .selectExpr("movie_id", "movie_id AS known")
+    favourites = (
+        salted_join(rated, users, ["user_id"], ["movie_id"])
+        .groupBy("cluster_no", "movie_id")
+        .count()
     )
-    return (
-        rated.join(F.broadcast(well_known), "movie_id", "left")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_rated"), F.collect_list("known").alias("known"))
-        .where(F.col("n_rated") >= min_ratings)
+    # One row for each of the TASTE_GROUPS.
+    sizes = F.broadcast(users.groupBy("cluster_no").agg(F.count("*").alias("n_users")))
+    favourites = favourites.join(sizes, "cluster_no").selectExpr(
+        "cluster_no", "movie_id", "count / n_users AS score"
     )
+    offers = materialize(_best_unseen(users, favourites, rated, n))
+
+    underserved = users.join(offers.where(F.col("place") == n), "user_id", "anti")
+    if underserved.isEmpty():
+        return offers
+    popularity = rated.groupBy("movie_id").count()
+    chart = popularity.selectExpr("0 AS cluster_no", "movie_id", "-1 / count AS score")
+    taken = rated.union(offers.select("user_id", "movie_id"))
+    further = _best_unseen(underserved.withColumn("cluster_no", F.lit(0)), chart, taken, n)
+    return _best(offers.union(further), n)
 
 
 def _with_taste_group(profiles: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="known", outputCol="seen", numFeatures=TASTE_FEATURES)
-    hashed = hashing.transform(profiles)
+    hashing = HashingTF(inputCol="codes", outputCol="seen", numFeatures=TASTE_FEATURES)
+    hashed = hashing.transform(profiles).drop("codes")
     weighted = IDF(inputCol="seen", outputCol="weighted").fit(hashed).transform(hashed)
     vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
     # With this many groups in this many dimensions, careful seeding costs more than it gains.
@@ -93,35 +90,20 @@ def _with_taste_group(profiles: DataFrame) -> DataFrame:
     return materialize(grouped.drop("features"))
 
 
-def _favourites(users: DataFrame) -> DataFrame:
-    """One row per taste group, with its ``SHORTLIST`` most rated films, best first."""
-    sizes = users.groupBy("cluster_no").agg(F.count("*").alias("n_users"))
-    counts = users.select("cluster_no", F.explode("known").alias("movie_id"))
-    counts = counts.groupBy("cluster_no", "movie_id").count()
-    favourite = F.expr("struct(count / n_users AS score, movie_id)")
-    return (
-        top_per_group(counts, ["cluster_no"], [F.desc("count"), "movie_id"], SHORTLIST)
-        .join(sizes, "cluster_no")
-        .groupBy("cluster_no")
-        .agg(F.sort_array(F.collect_list(favourite), asc=False).alias("favourites"))
-    )
-
-
-def _most_rated_unseen(
-    users: DataFrame, rated: DataFrame, popularity: DataFrame, n: int
-) -> DataFrame:
-    """Further offers. A user with r ratings finds ``n`` new films among the r + n most rated."""
-    ranked = number_rows(popularity, [], [F.desc("n_raters"), "movie_id"], "rank")
+def _best_unseen(users: DataFrame, films: DataFrame, taken: DataFrame, n: int) -> DataFrame:
+    """A user with r ratings finds their group's ``n`` best new films among its r + n best."""
+    ranked = number_rows(films, ["cluster_no"], [F.desc("score"), "movie_id"], "rank")
     # Ranks are listed in pages, so that no array grows with a user's number of ratings.
     ranks = (
-        users.selectExpr("user_id", "picks", f"n_rated + {n} AS depth")
-        .withColumn("page_start", F.expr(f"explode(sequence(1L, depth, {SHORTLIST}))"))
-        .withColumn("page_end", F.expr(f"least(page_start + {SHORTLIST - 1}, depth)"))
-        .withColumn("rank", F.explode(F.sequence("page_start", "page_end")))
-    )
-    return (
-        salted_join(ranks, ranked, ["rank"], ["user_id"])
-        .where("NOT array_contains(picks.movie_id, movie_id)")
-        .join(rated, ["user_id", "movie_id"], "anti")
-        .selectExpr("user_id", "movie_id", "-1 / n_raters AS score")
+        users.selectExpr("user_id", "cluster_no", f"n_rated + {n} AS depth")
+        .withColumn("page_start", F.expr(f"explode(sequence(1L, depth, {RANKS_PER_PAGE}))"))
+        .withColumn("page_end", F.expr(f"least(page_start + {RANKS_PER_PAGE - 1}, depth)"))
+        .selectExpr("user_id", "cluster_no", "explode(sequence(page_start, page_end)) AS rank")
     )
+    offers = salted_join(*map(materialize, (ranks, ranked)), ["cluster_no", "rank"], ["user_id"])
+    return _best(offers.join(taken, ["user_id", "movie_id"], "anti"), n)
+
+
+def _best(offers: DataFrame, n: int) -> DataFrame:
+    best = top_per_group(offers, ["user_id"], [F.desc("score"), "movie_id"], n)
+    return best.select("user_id", "place", "movie_id", "score")

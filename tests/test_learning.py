@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from filmloom.learning import aliases, catalogue, queries
 from filmloom.learning.clustering import cluster_rating_shapes
 from filmloom.learning.ratings import recommend_films
+from filmloom.learning.resolution import resolve_pages
+from filmloom.operators.records import parse_records
 from filmloom.plain_sql import load_sql
 from filmloom.plans.inputs import read_catalogue_films, read_page_records
-from tests.rows import frame, rating, raw
+from filmloom.plans.metadata import clean_metadata
+from filmloom.sources.raw import read_raw
+from tests.rows import ABSENT, catalogue_row, frame, page, rating, raw, records
 from tests.support import assert_same_rows, data_dir, run_side_by_side, run_sql
 
 MODELS = [
@@ -84,6 +88,14 @@ def test_a_user_who_has_seen_nearly_everything_gets_what_is_left(spark):
     assert Counter(row.user_id for row in found) == {1: 2, 2: 10}
 
 
+def test_a_taste_group_gets_a_film_that_few_others_know(spark):
+    # Each of 5,000 films has 30 raters, and so is better known than films 0 to 9 with their 25.
+    mainstream = spark.range(30 * 5_000).selectExpr("100 + id % 300", "100 + id DIV 30")
+    niche = spark.range(250).selectExpr("id % 25 AS user_id", "id DIV 25 AS movie_id")
+    found = recommend_films(niche.where("user_id > 0 OR movie_id > 0").union(mainstream), n=1)
+    assert [row.movie_id for row in found.where("user_id = 0").collect()] == [0]
+
+
 def test_rating_shapes_cluster_tightly(spark, folder):
     counts = {row[0]: np.array(row[1:]) for row in run_sql(load_sql("half_star_counts"), folder)[1]}
     found = queries.cluster_rating_shapes(spark, folder).collect()
@@ -154,6 +166,61 @@ def test_spellings_taken_off_the_lists_are_found_again(spark):
     )
 
 
+def test_large_disjoint_sets_of_values_are_not_alike(spark):
+    def names(prefix):
+        return f"transform(sequence(1, 200), n -> '{prefix}' || (200 * id + n))"
+
+    record = f"struct('tt0000001' AS imdb_link, {names('a')} AS Starring, {names('b')} AS Crew)"
+    pages = parse_records(spark.range(1_000).selectExpr(f"to_json({record}) AS text"), "text")
+    found = aliases.suggest_key_aliases(pages, {"Starring": "Starring"}).where("page_key = 'Crew'")
+    assert_same_rows(found.select("value_similarity", "shape_similarity"), [(0.0, 1.0)])
+
+
+def test_two_rare_spellings_are_compared_with_each_other(spark):
+    rare = {0: {"Narrated by": "Ann Lee"}, 1: {"Narrated by": "Bo Li"}, 2: {"Narrator": "Ann Lee"}}
+    pages = records(spark, *(page(number, rare.get(number)) for number in range(2_000)))
+    found = aliases.suggest_key_aliases(pages).where("page_key = 'Narrator'")
+    assert found.first().closest_key == "Narrated by"
+
+
+def test_resolved_pages_agree_with_held_out_reviews(spark):
+    folder = data_dir("sf0.1")
+    catalogued = {row.kaggle_id for row in read_catalogue_films(spark, folder).collect()}
+    confirmed = read_raw(spark, folder, "link_reviews").where("verdict = 'same' AND film_id > 0")
+    held_out = confirmed.where(F.col("reviewed_on") >= queries.REVIEWS_HELD_OUT_FROM)
+    outcomes = defaultdict(list)
+    for row in queries.resolve_page_films(spark, folder).join(held_out, "page_pos").collect():
+        wanted = row.film_id if row.film_id in catalogued else None
+        kind = "linked" if row.film_id == row.linked_id else "repaired" if wanted else "absent"
+        outcomes[kind].append(row.matched_id == wanted)
+    shares = {kind: np.mean(agrees) for kind, agrees in outcomes.items()}
+    assert shares["linked"] >= 0.98 and min(shares["repaired"], shares["absent"]) >= 0.75
+
+
+def test_wrong_cut_and_missing_links_are_repaired_without_reviews(spark):
+    titles = {1: "Harbour Lights", 2: "The Salt Road", 3: "Winter Orchard"}
+    rows = [catalogue_row(number, title=title) for number, title in titles.items()]
+    rows[2]["imdb_id"] = "tt00000015"
+    pages = records(
+        spark,
+        page(1, {"title": None}),
+        page(2, {"title": "Salt Road (film)", "imdb_link": "tt0000001"}),
+        page(3, {"title": "Winter Orchard", "imdb_link": "tt00000015"}),
+        page(1, {"title": "Harbour Light", "imdb_link": ABSENT}),
+        page(9, {"title": "Never Catalogued"}),
+        page(1, {"No. of episodes": 3}),
+    )
+    metadata = clean_metadata(raw(spark, "film_metadata", rows))
+    found = resolve_pages(pages, metadata, raw(spark, "link_reviews", []))
+    assert_same_rows(found, [(0, 1, 1), (1, 1, 2), (2, 1, 3), (3, None, 1), (4, None, None)])
+
+
+def test_pages_are_resolved_in_odd_and_empty_tables(spark, odd_dir, empty_dir):
+    positions = [row.page_pos for row in queries.resolve_page_films(spark, odd_dir).collect()]
+    assert len(positions) == len(set(positions)) > 0
+    assert queries.resolve_page_films(spark, empty_dir).collect() == []
+
+
 class TestWithLittleToLearnFrom:
     @pytest.fixture(scope="class")
     @classmethod
