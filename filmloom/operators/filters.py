@@ -1,9 +1,10 @@
 """Row filters for dirty data. Each says what happens to nulls, which plain SQL tends to lose."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from filmloom.functions.names import column
 from filmloom.functions.text import any_pattern, matches_pattern
@@ -55,6 +56,21 @@ def filter_range(df: DataFrame, name: str, above: Any = None, below: Any = None)
     return rows
 
 
-def filter_unmatched(df: DataFrame, name: str, patterns: Iterable[str]) -> DataFrame:
-    """Rows whose text is not null and in which none of the patterns matches."""
-    return df.where(~matches_pattern(column(name), any_pattern(patterns)))
+def filter_unmatched(
+    df: DataFrame,
+    name: str,
+    patterns: Iterable[str] | Mapping[str, Iterable[str]],
+    by: str | None = None,
+) -> DataFrame:
+    """Rows whose text is not null and in which none of the patterns matches.
+
+    With ``by``, ``patterns`` maps each value of that column to the patterns for its rows.
+    """
+
+    def misses(some: Iterable[str]) -> Column:
+        return ~matches_pattern(column(name), any_pattern(some))
+
+    if by is None:
+        return df.where(misses(patterns))
+    tests = (F.when(column(by) == value, misses(some)) for value, some in patterns.items())
+    return df.where(F.coalesce(*tests))

@@ -115,7 +115,8 @@ def clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejoin_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue records that a line break tore in two, put together again."""
-    return repair.rejoin_split_records(read_raw(spark, data_dir, "film_metadata"))
+    tables = (read_raw(spark, data_dir, name) for name in ("film_metadata", "metadata_id_texts"))
+    return repair.rejoin_split_records(*tables)
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from filmloom.sources.raw import METADATA_FIELDS
 TORN_FIELD = "overview"
 
 
-def rejoin_split_records(metadata: DataFrame) -> DataFrame:
+def rejoin_split_records(metadata: DataFrame, id_texts: DataFrame) -> DataFrame:
     """One raw row for each pair of neighbours that are the two halves of one record.
 
     The head ends inside the overview. The tail starts with the rest of it, so its fields lie under
-    the first columns. ``row_pos`` is the head's and ``tail_pos`` the tail's. The release date,
-    which fell under the numeric ``id``, cannot be recovered.
+    the first columns. ``row_pos`` is the head's and ``tail_pos`` the tail's. The release date fell
+    under the numeric ``id``, and is taken from that field's raw ``id_text``.
     """
     torn_at = METADATA_FIELDS.index(TORN_FIELD)
     before, after = METADATA_FIELDS[:torn_at], METADATA_FIELDS[torn_at + 1 :]
@@ -29,12 +29,13 @@ def rejoin_split_records(metadata: DataFrame) -> DataFrame:
         F.when(F.expr(is_tail), F.struct(*METADATA_FIELDS)).alias("tail"),
     )
     shifted = {
-        name: "string(NULL)" if found_under == "id" else f"tail.{found_under}"
+        name: "id_text" if found_under == "id" else f"tail.{found_under}"
         for name, found_under in zip(after, METADATA_FIELDS[1:])
     }
     return (
         with_previous(halves, [], ["row_pos"], "head")
         .where("previous IS NOT NULL AND tail IS NOT NULL")
+        .join(id_texts, "row_pos", "left")
         .selectExpr(
             "previous.row_pos",
             "row_pos AS tail_pos",

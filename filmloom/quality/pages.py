@@ -1,6 +1,7 @@
 """What the raw pages contain, and how much of it the parsers understand."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from filmloom.functions.cells import cell_kind, is_filled, join_list
 from filmloom.functions.money import MONEY_FORMS, parse_money, strip_citations
 from filmloom.functions.text import any_pattern, first_match, matches_pattern, text_shape
 from filmloom.operators.columns import is_dense
+from filmloom.operators.filters import filter_unmatched
 from filmloom.operators.records import evaluated_once, explode_cells, filter_non_string
 from filmloom.plans.pages import (
     FREE_TEXT_FIELDS,
@@ -20,6 +22,9 @@ from filmloom.plans.pages import (
     title_id,
 )
 
+# Further patterns to try out, by field and then by a name of the caller's choice.
+TrialForms = Mapping[str, Mapping[str, str]] | None
+
 SHORT_ID_LENGTH = 9
 # A sketch of 2^14 registers takes 8 kB and is typically within 0.8% of the true number.
 SKETCH_PRECISION = 14
@@ -85,6 +90,14 @@ def _text_rows(records: DataFrame, fields: Mapping[str, FreeText]) -> DataFrame:
     )
 
 
+def with_trial_forms(trial: TrialForms) -> dict[str, FreeText]:
+    """The free-text fields, with some further forms beside their own."""
+    fields = dict(FREE_TEXT_FIELDS)
+    for name, forms in (trial or {}).items():
+        fields[name] = replace(fields[name], forms={**fields[name].forms, **forms})
+    return fields
+
+
 def pattern_coverage(
     records: DataFrame, fields: Mapping[str, FreeText] = FREE_TEXT_FIELDS
 ) -> DataFrame:
@@ -112,14 +125,8 @@ def unmatched_texts(
     records: DataFrame, fields: Mapping[str, FreeText] = FREE_TEXT_FIELDS
 ) -> DataFrame:
     """The texts in which none of their field's forms matches, before and after tidying."""
-    text = F.col("tested_text")
-    matched = F.coalesce(
-        *(
-            F.when(F.col("field") == name, matches_pattern(text, any_pattern(rule.forms.values())))
-            for name, rule in fields.items()
-        )
-    )
-    return _text_rows(records, fields).where(~matched)
+    patterns = {name: rule.forms.values() for name, rule in fields.items()}
+    return filter_unmatched(_text_rows(records, fields), "tested_text", patterns, by="field")
 
 
 def doubtful_money_values(records: DataFrame) -> DataFrame:
@@ -133,6 +140,9 @@ def doubtful_money_values(records: DataFrame) -> DataFrame:
         .when(matches_pattern(raw_text, any_amount), "erased_by_range")
         .when(matches_pattern(strip_citations(tested_text), any_amount), "split_by_citation")
         .when(matches_pattern(raw_text, r"[\p{Sc}&&[^$]]\s*\d"), "other_currency")
+        .when(matches_pattern(raw_text, r"(?i)\$\s*\d+(,\d{3})+\s[mb]illion"), "grouped_with_unit")
+        .when(matches_pattern(tested_text, r"\$\s*\d++(?![.,]?\d|\s*\p{L})"), "ungrouped_digits")
+        .when(matches_pattern(raw_text, r"\$\s*\.?\d"), "unknown_form")
     )
     return (
         _text_rows(records, fields)

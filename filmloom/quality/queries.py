@@ -21,6 +21,7 @@ from filmloom.plans.inputs import (
 from filmloom.plans.metadata import TYPED_COLUMNS, cast_failures
 from filmloom.plans.pages import FREE_TEXT_FIELDS, clean_pages, film_records, parse_pages
 from filmloom.quality import agreement, changes, identity, losses, metadata, pages, ratings
+from filmloom.quality.pages import TrialForms
 from filmloom.quality.report import write_quality_report
 from filmloom.sources.csv_files import check_headers
 from filmloom.sources.raw import METADATA_FIELDS, RATINGS_FILE_SCHEMA, read_raw, read_raw_tables
@@ -126,14 +127,16 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.key_cardinality(read_page_records(spark, data_dir))
 
 
-def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def pattern_coverage(spark: SparkSession, data_dir: str, trial: TrialForms = None) -> DataFrame:
     """How many money, date and duration texts each parsing pattern covers."""
-    return pages.pattern_coverage(read_page_records(spark, data_dir))
+    return pages.pattern_coverage(read_page_records(spark, data_dir), pages.with_trial_forms(trial))
 
 
-def unmatched_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_text_values(
+    spark: SparkSession, data_dir: str, trial: TrialForms = None
+) -> DataFrame:
     """The money, date and duration texts that no parsing pattern covers."""
-    return pages.unmatched_texts(read_page_records(spark, data_dir))
+    return pages.unmatched_texts(read_page_records(spark, data_dir), pages.with_trial_forms(trial))
 
 
 def doubtful_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +145,10 @@ def doubtful_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_pages_with_key(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("Arabic", "Romanized")
+    spark: SparkSession, data_dir: str, keys: str | Sequence[str] = ("Arabic", "Romanized")
 ) -> DataFrame:
     """The film pages that fill certain keys, to look up what an unfamiliar key means."""
+    keys = [keys] if isinstance(keys, str) else keys
     return pages.pages_filling_keys(film_records(read_page_records(spark, data_dir)), keys)
 
 

@@ -78,7 +78,7 @@ def test_counts(spark):
     assert_same_rows(counting.value_counts(df, ["film"], drop_null=True), [(1, 3), (2, 1)])
     pivoted = counting.pivot_counts(df.where("film = 1"), "film", "stars")
     assert list(pivoted.first().asDict().items()) == [("film", 1), ("0.5", 1), ("4.0", 2)]
-    assert_same_rows(profiling.null_counts(df), [("film", 1), ("stars", 1), ("rater", 1)])
+    assert_same_rows(profiling.null_counts(df), [(name, 1, 5) for name in df.columns])
 
 
 def test_too_many_labels_fail_instead_of_being_cut(spark):
