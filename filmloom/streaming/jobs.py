@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.sources.stored import StoredTable
 from filmloom.streaming import pages, ratings
-from filmloom.streaming.runner import StreamRun, arriving_rows
+from filmloom.streaming.runner import StreamRun, arriving_ratings_csv, arriving_rows
 from filmloom.workspace import materialize
 
 STREAM_JOBS = ("load", "count", "daily", "dedup", "sittings", "pages")
@@ -18,15 +18,22 @@ def start_job(
     folder: str,
     interval: str | None = None,
     films: DataFrame | None = None,
+    ratings_csv: bool = False,
 ) -> list[StreamingQuery]:
-    """Start one of ``STREAM_JOBS`` on the Parquet files that arrive in ``landing``.
+    """Start one of ``STREAM_JOBS`` on the files that arrive in ``landing``.
 
-    ``pages`` reads fetched pages, and all others read ratings. ``daily`` also needs the cleaned
-    catalogue, with one row per film, as ``films``.
+    ``pages`` reads fetched pages as Parquet. All others read ratings: as Parquet, or with
+    ``ratings_csv`` as they are downloaded. ``daily`` also needs the cleaned catalogue, with one row
+    per film, as ``films``.
     """
     table, quarantine = f"{folder}/table", f"{folder}/quarantine"
     run = StreamRun(f"{folder}/checkpoint", interval)
-    rows = arriving_rows(spark, landing, "wiki_updates" if name == "pages" else "ratings")
+    if name == "pages":
+        rows = arriving_rows(spark, landing, "wiki_updates")
+    elif ratings_csv:
+        rows = arriving_ratings_csv(spark, landing)
+    else:
+        rows = arriving_rows(spark, landing, "ratings")
     match name:
         case "load":
             return ratings.start_loading(rows, table, quarantine, run)
@@ -46,3 +53,10 @@ def start_job(
             current, unaddressed = pages.page_table(spark, table), StoredTable(spark, quarantine)
             return [pages.start_cleaning(rows, current, unaddressed, run)]
     raise ValueError(f"Unknown job '{name}'")
+
+
+def finish_job(spark: SparkSession, name: str, folder: str) -> None:
+    """After a job's queries have ended, store what only its checkpoint holds so far."""
+    if name == "sittings":
+        still_open = StoredTable(spark, f"{folder}/open")
+        ratings.store_open_sittings(StreamRun(f"{folder}/checkpoint"), still_open)

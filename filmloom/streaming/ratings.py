@@ -17,7 +17,7 @@ from filmloom.plans.ratings import rating_counts, valid_ratings, with_verdicts
 from filmloom.plans.upserts import totals_table
 from filmloom.sources.filesystem import FileSystem
 from filmloom.sources.raw import RATING_COLUMNS
-from filmloom.sources.stored import Batch, KeyedTable
+from filmloom.sources.stored import Batch, KeyedTable, StoredTable
 from filmloom.streaming.runner import StreamRun
 
 ON_TIME_DAYS = 30
@@ -150,7 +150,6 @@ def start_sittings(ratings: DataFrame, path: str, run: StreamRun) -> StreamingQu
     timed = _with_watermark(_on_time(ratings))
     # The extra millisecond keeps a pause of exactly the gap inside the sitting.
     sitting = F.session_window("event_time", f"{SITTING_GAP_SECONDS} seconds 1 millisecond")
-    # These are also the names under which Spark keeps the totals in its state.
     totals = timed.groupBy("user_id", sitting).agg(
         F.min("epoch_s").alias("min"),
         F.max("epoch_s").alias("max"),
@@ -160,10 +159,18 @@ def start_sittings(ratings: DataFrame, path: str, run: StreamRun) -> StreamingQu
     return run.append_to(_as_sittings(totals), path)
 
 
-def all_sittings(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:
-    """The closed sittings in the table and the open ones in the state of a job that has ended."""
-    closed = spark.read.schema(SITTING_SCHEMA).parquet(path)
-    if not FileSystem(spark, run.checkpoint).count(f"{run.checkpoint}/commits/[0-9]*"):
-        return closed
-    state = spark.read.format("statestore").load(run.checkpoint)
-    return closed.unionByName(_as_sittings(state.select("value.*")))
+def store_open_sittings(run: StreamRun, table: StoredTable) -> None:
+    """Replace ``table`` by the sittings that were still open when a run ended."""
+    spark = table.spark
+    if FileSystem(spark, run.checkpoint).count(f"{run.checkpoint}/commits/[0-9]*"):
+        # The state holds the keys and then the totals, in the order in which they were asked for.
+        state = spark.read.format("statestore").load(run.checkpoint).select("value.*")
+        table.replace(_as_sittings(state.toDF("user_id", "window", "min", "max", "count", "sum")))
+    else:
+        table.replace(spark.createDataFrame([], SITTING_SCHEMA))
+
+
+def all_sittings(path: str, still_open: StoredTable) -> DataFrame:
+    """The stored sittings, closed and open, as of the last run that ended."""
+    closed = still_open.spark.read.schema(SITTING_SCHEMA).parquet(path)
+    return closed.unionByName(still_open.read())

@@ -4,11 +4,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from filmloom.functions.casts import epoch_to_date
 from filmloom.session import temporary_settings
-from filmloom.sources.raw import SCHEMAS
+from filmloom.sources.raw import RATING_COLUMNS, RATINGS_FILE_SCHEMA, SCHEMAS
 from filmloom.sources.stored import Batch
+from filmloom.workspace import scratch_scope
+
+FILES_PER_BATCH = 10_000
 
 # State lives on local disk rather than the heap, and each task merges its share of a session
 # before the shuffle, so that one very busy user does not land on one task row by row.
@@ -33,6 +38,31 @@ def arriving_rows(
     return reader.load(folder, recursiveFileLookup=True, **options)
 
 
+def arriving_ratings_csv(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """The ratings downloads that land in ``folder``, as a stream of raw ratings.
+
+    ``received_on`` is the UTC day on which a file was last changed. A value that cannot be read is
+    null, which the jobs count as invalid. A file with another header stops the stream by name.
+    """
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in RATINGS_FILE_SCHEMA.items())
+    reader = spark.readStream.format("csv").schema(schema)
+    rows = reader.load(
+        folder, header=True, enforceSchema=False, escape='"', recursiveFileLookup=True, **options
+    )
+    changed = F.unix_seconds(F.col("_metadata.file_modification_time"))
+    return rows.select("*", epoch_to_date(changed)).toDF(*RATING_COLUMNS, "received_on")
+
+
+def arriving_files(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The ``path`` of each non-empty file that lands in ``folder``. No content is read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return files.select("path")
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its progress, and how often it looks for new files.
@@ -66,7 +96,9 @@ class StreamRun:
         def apply_named(batch_rows: DataFrame, number: int) -> None:
             # The id is stored in the checkpoint, so it lasts exactly as long as the numbering does.
             context = batch_rows.sparkSession.sparkContext
-            apply(batch_rows, Batch(context.getLocalProperty("sql.streaming.queryId"), number))
+            batch = Batch(context.getLocalProperty("sql.streaming.queryId"), number)
+            with scratch_scope(batch_rows.sparkSession):
+                apply(batch_rows, batch)
 
         return self._start(rows.writeStream.foreachBatch(apply_named))
 

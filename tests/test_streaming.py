@@ -6,12 +6,17 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from filmloom.sources.stored import scratch_table
+from filmloom.sources.raw import METADATA_FIELDS
+from filmloom.sources.stored import KeyedTable, scratch_table
 from filmloom.streaming import pages, ratings
+from filmloom.streaming.downloads import Warehouse
+from filmloom.streaming.jobs import start_job
 from filmloom.streaming.runner import StreamRun, arriving_rows
-from tests.rows import DAY, fetched, frame, page, rating, raw
+from tests.rows import DAY, catalogue_row, csv_text, fetched, frame, page, rating, raw, write_files
 from tests.support import assert_same_rows
 
+HEADER = "userId,movieId,rating,timestamp\n"
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -104,7 +109,10 @@ def test_a_late_rating_joins_two_sittings(spark, feed, tmp_path):
     closed = [(1, at(0), at(3_600), 3, 2.5), (1, at(5_401), at(5_401), 1, 5.0)]
     still_open = [(2, *[at(31 * DAY - 1)] * 2, 1, 4.0), (3, *[at(40 * DAY)] * 2, 1, 3.0)]
     assert_same_rows(spark.read.parquet(path), closed)
-    assert_same_rows(ratings.all_sittings(spark, path, run), closed + still_open)
+    open_table = scratch_table(spark, "open")
+    ratings.store_open_sittings(run, open_table)
+    assert_same_rows(open_table.read(), still_open)
+    assert_same_rows(ratings.all_sittings(path, open_table), closed + still_open)
 
 
 def test_an_older_version_cannot_bring_a_deleted_page_back(spark, feed, tmp_path):
@@ -117,3 +125,55 @@ def test_an_older_version_cannot_bring_a_deleted_page_back(spark, feed, tmp_path
     )
     assert_same_rows(pages.current_film_pages(table).select("update_id", "budget"), [(5, 9e6)])
     assert_same_rows(quarantine.read(), [(3, None, "{")])
+
+
+def test_ratings_can_arrive_as_they_are_downloaded(spark, tmp_path):
+    landing = write_files(tmp_path / "in", {"a.csv": f"{HEADER}1,7,0.5,9\n2,7,good,9\n3,7,5,9\n"})
+    (query,) = start_job(spark, "count", landing, str(tmp_path), ratings_csv=True)
+    assert query.awaitTermination(120)
+    counts = ratings.half_star_table(spark, f"{tmp_path}/table").read()
+    assert_same_rows(counts, [(7, 1, 0, 0, 0, 0, 0, 0, 0, 0, 1)])
+
+
+def test_downloads_are_added_once_in_whatever_order_they_land(spark, tmp_path, monkeypatch):
+    def catch_up(**feeds):
+        for feed, files in feeds.items():
+            write_files(tmp_path / "in" / feed, files)
+        warehouse = Warehouse(spark, f"{tmp_path}/tables")
+        warehouse.start(f"{tmp_path}/in", StreamRun(f"{tmp_path}/checkpoint")).awaitTermination()
+        return warehouse.movies().select("kaggle_id", "wikipedia_url", "`rating_4.0`")
+
+    old_film = catalogue_row(3, release_date="1950-01-01")
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    warehouse.initialize(
+        raw(spark, "wiki_pages", [(5, page(1, {"url": "first"}))]),
+        raw(spark, "film_metadata", [catalogue_row(1), old_film]),
+        raw(spark, "ratings", [rating(1, 1, 4.0)]),
+    )
+    later_pages = [page(1), page(2, {"url": "b"}), page(3, {"url": "old", "Release date": "1950"})]
+    movies = catch_up(
+        pages={"b [1].jsonl": "\n".join([*later_pages, "{"]), "empty.json": ""},
+        ratings={"a.csv": "rating,movieId,userId\n4.0,2,1\n4.0,1,1\nfour,1,1"},
+    )
+    assert_same_rows(movies, [(1, "first", 2), (3, "old", 0)])
+
+    merge = KeyedTable.merge
+
+    def crash_before_the_movies(table, *arguments):
+        if table.path.endswith("movies"):
+            raise InterruptedError("crash")
+        return merge(table, *arguments)
+
+    added_rows = [catalogue_row(2), catalogue_row(2), catalogue_row(4, id="four")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(KeyedTable, "merge", crash_before_the_movies)
+        catch_up(
+            pages={"a.json": f"[{page(2, {'url': 'a'})}, {page(3)}]"},
+            metadata={"a.csv": csv_text(METADATA_FIELDS[::-1], added_rows)},
+            ratings={"b.csv": f"{HEADER}2,2,4.0,9"},
+        )
+    # The file that sorts first wins, and its page of film 3 is a false match.
+    assert_same_rows(catch_up(), [(1, "first", 2), (2, "a", 2), (2, "a", 2)])
+    assert warehouse.ratings.read().count() == 4
+    statuses = [("bad_file",), ("bad_record",), ("bad_value",), ("invalid",)]
+    assert_same_rows(warehouse.quarantine.read().select("status"), statuses)
