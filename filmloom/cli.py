@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import json
 import os
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -26,10 +27,13 @@ from filmloom.sources.csv_files import check_headers_in_folder
 from filmloom.sources.database import Database
 from filmloom.sources.raw import METADATA_FIELDS, RATINGS_FILE_SCHEMA, read_raw_tables
 from filmloom.sources.stored import StoredTable
-from filmloom.streaming.jobs import STREAM_JOBS, start_job
-from filmloom.workspace import offer_local_folder
+from filmloom.streaming.downloads import Warehouse
+from filmloom.streaming.jobs import STREAM_JOBS, finish_job, start_job
+from filmloom.streaming.runner import StreamRun
+from filmloom.workspace import offer_local_folder, scratch_scope
 
 PASSWORD_VARIABLE = "FILMLOOM_DB_PASSWORD"
+SOURCE_TABLES = ("wiki_pages", "film_metadata", "ratings")
 INGEST_JOBS = {
     "pages": ingest.ingest_pages,
     "metadata": ingest.ingest_metadata,
@@ -96,8 +100,7 @@ def _check_headers(options: argparse.Namespace) -> int:
 
 def _report(options: argparse.Namespace) -> None:
     """Run all routine checks on the raw tables and write their findings."""
-    names = ("wiki_pages", "film_metadata", "ratings")
-    sources = read_raw_tables(build_session(), options.data_dir, *names)
+    sources = read_raw_tables(build_session(), options.data_dir, *SOURCE_TABLES)
     write_quality_report(*sources, options.target).show(truncate=False)
 
 
@@ -113,23 +116,52 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Keep a table current from the Parquet files that land in a folder."""
+    """Keep a table current from the files that land in a folder."""
     spark = build_session()
     films = read_catalogue_films(spark, options.data_dir) if options.data_dir else None
-    started = start_job(spark, options.job, options.path, options.target, options.interval, films)
-    for query in started:
+    job, target = options.job, options.target
+    for query in start_job(spark, job, options.path, target, options.interval, films, options.csv):
         query.awaitTermination()
+    finish_job(spark, job, target)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Keep the movies and ratings current as downloads of all three feeds land."""
+    spark = build_session()
+    warehouse = Warehouse(spark, options.target)
+    if not warehouse.exists():
+        warehouse.initialize(*read_raw_tables(spark, options.data_dir, *SOURCE_TABLES))
+    run = StreamRun(f"{options.target}/checkpoint", options.interval)
+    warehouse.start(options.path, run).awaitTermination()
 
 
 def _list(_: argparse.Namespace) -> None:
-    """List the queries."""
+    """List the queries, each with the arguments that it takes."""
     for name, function in available_queries().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        arguments = "".join(f" [{argument}]" for argument in _arguments_of(function))
+        print(f"{name}{arguments}: {inspect.getdoc(function).splitlines()[0]}")
+
+
+def _arguments_of(query: Callable) -> list[str]:
+    return list(inspect.signature(query).parameters)[2:]
+
+
+def _setting(text: str) -> tuple[str, object]:
+    name, has_value, value = text.partition("=")
+    if not has_value:
+        raise argparse.ArgumentTypeError(f"'{text}' is not NAME=VALUE")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run one query on the raw tables, and show its first rows or write all of them."""
-    result = available_queries()[options.query](build_session(), options.data_dir)
+    query, settings = available_queries()[options.query], dict(options.set)
+    if unknown := settings.keys() - _arguments_of(query):
+        raise SystemExit(f"{options.query} takes no argument {', '.join(sorted(unknown))}")
+    result = query(build_session(), options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -171,17 +203,31 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, data_dir=data_dir, target=target)
     landing = {"help": "the folder in which files land"}
     stream = command("stream", _stream, job={"choices": STREAM_JOBS}, path=landing, target=target)
-    stream.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
+    stream.add_argument("--csv", action="store_true", help="ratings land as CSV, not as Parquet")
     stream.add_argument("--data-dir", help="the raw tables, whose catalogue the daily job needs")
+    follow = command("follow", _follow, data_dir=data_dir, path=landing, target=target)
+    for watcher in (stream, follow):
+        watcher.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
     command("list", _list)
     query = {"choices": available_queries(), "metavar": "query"}
     run = command("run", _run, query=query, data_dir=data_dir)
     run.add_argument("--output", help="a new Parquet folder for the result")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="an argument of the query, as JSON or as plain text",
+    )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
     options = _parser().parse_args(arguments)
+    if options.handler is _list:
+        return _list(options) or 0
     offer_local_folder(TemporaryDirectory(prefix="filmloom-"))
-    return options.handler(options) or 0
+    with scratch_scope(build_session()):
+        return options.handler(options) or 0

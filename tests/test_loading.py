@@ -17,9 +17,10 @@ from filmloom.plans.ratings import HALF_STARS
 from filmloom.sources.database import read_table
 from filmloom.sources.raw import METADATA_FIELDS, read_raw
 from filmloom.sources.stored import StoredTable, scratch_table
+from filmloom.sources.text_files import HiddenFileError
 from filmloom.streaming.jobs import STREAM_JOBS
 from tests.rows import DAY, catalogue_row, csv_text, page, rating, raw, write_files
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, scratch_paths
 
 PLOT = ' A "plot", with\na line feed and a backslash\\ '
 PAGES = [
@@ -127,6 +128,44 @@ def test_the_bulk_load_takes_every_row_or_none(spark, tmp_path):
     assert_same_rows(table.read(), rows * 2)
 
 
+@pytest.mark.parametrize("header", [HEADER, "movieId,userId,rating,timestamp\n"])
+def test_both_loads_take_nested_files_or_name_a_hidden_one(spark, downloads, tmp_path, header):
+    files = {"a.csv": f"{HEADER}1,1,4,9", "_SUCCESS": "{}", "_none": ""}
+    folder = write_files(tmp_path / "r", files)
+    write_files(tmp_path / "r" / "2020", {"b.csv": f'{header}2,2,.5,9\r\n3,3,"1e0",9\r\n'})
+    table = StoredTable(spark, f"{tmp_path}/out/ratings")
+    loads = (
+        lambda: load_ratings(spark, folder, table),
+        lambda: run_etl(spark, *downloads[:2], folder, f"{tmp_path}/out"),
+    )
+    for load in loads:
+        load()
+        assert_same_rows(table.read(), [(1, 1, 4.0, 9), (2, 2, 0.5, 9), (3, 3, 1.0, 9)])
+    write_files(tmp_path / "r" / "2020", {"_b.csv": f"{header}4,4,4,9"})
+    for load in loads:
+        with pytest.raises(HiddenFileError, match="2020/_b.csv"):
+            load()
+
+
+def test_a_load_leaves_nothing_in_the_shared_folder(spark, downloads, tmp_path):
+    before = scratch_paths(spark)
+    run_etl(spark, *downloads, f"{tmp_path}/out")
+    assert scratch_paths(spark) == before
+
+
+def test_a_query_takes_arguments_from_the_command_line(spark, command_line, tmp_path, capsys):
+    pages = [page(1, {"Narrator": "Ann"}), page(2, {"Budget": "$12M"})]
+    raw(spark, "wiki_pages", enumerate(pages)).write.parquet(f"{tmp_path}/wiki_pages.parquet")
+    command_line("run", "film_pages_with_key", tmp_path, "--set", "keys=Narrator")
+    assert '"Ann"' in capsys.readouterr().out
+    trial = ["--set", 'trial={"budget": {"short": "[0-9]M"}}']
+    for settings, is_left in (([], True), (trial, False)):
+        command_line("run", "unmatched_text_values", tmp_path, *settings)
+        assert ("$12M" in capsys.readouterr().out) == is_left
+    with pytest.raises(SystemExit, match="no argument colour"):
+        command_line("run", "sample_ratings", tmp_path, "--set", "colour=red")
+
+
 @pytest.mark.parametrize("stop_at", ["2020-01-01", "2020-04-01"])
 def test_a_stopped_load_resumes_without_losing_or_doubling(spark, stop_at):
     rows = [rating(None, 1, 4.0, day * DAY) for day in (0, 0, 29, 30, 100)]
