@@ -16,7 +16,6 @@ from filmloom.functions.names import constant, quoted
 
 BUCKETS = 2**16
 MAX_TRUSTED = 100_000
-PRIOR_NGRAMS_PER_BUCKET = 10
 # Weights are whole millionths, so that a sum is the same in any order.
 WEIGHT_UNIT = 10**6
 
@@ -68,8 +67,9 @@ def fit_log_ratios(
     """The log-likelihood ratio of each bucket, in millionths, from one pass over all ``docs``.
 
     ``trusted`` lists ids of good documents. The ``max_trusted`` of them with the lowest hashes are
-    the target, which bounds their broadcast. The target is smoothed towards the corpus, so a
-    bucket with little evidence is near zero, and without a trusted document all of them are zero.
+    the target, which bounds their broadcast. Each target count is moved one standard error towards
+    what the corpus predicts, since chance alone would otherwise count against every document that
+    is not in a small target. Without a trusted document, all ratios are zero.
     """
     target = (
         trusted.select("doc_id")
@@ -93,8 +93,9 @@ def fit_log_ratios(
     weights = [0] * n_buckets
     for bucket, in_corpus, in_target in counts:
         expected = in_corpus * n_target / n_corpus
-        ratio = (in_target + PRIOR_NGRAMS_PER_BUCKET) / (expected + PRIOR_NGRAMS_PER_BUCKET)
-        weights[bucket] = round(WEIGHT_UNIT * math.log(ratio))
+        noise = math.sqrt(expected)
+        believed = min(max(expected, in_target - noise), in_target + noise)
+        weights[bucket] = round(WEIGHT_UNIT * math.log((believed + 1) / (expected + 1)))
     return weights
 
 
