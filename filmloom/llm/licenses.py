@@ -90,7 +90,8 @@ class _TemplateIndex:
             is_new = np.zeros(len(text[window]), bool)
             is_new[np.unique(text[window], return_index=True)[1]] = True
             shared, size_sum = np.cumsum(is_new & hits[window]), np.cumsum(is_new) + len(wanted)
-            last = int((shared / size_sum).argmax())
+            # Of equally good ends the last is taken, since a template may end on a repeated bigram.
+            last = len(shared) - 1 - int((hits[window] * shared / size_sum)[::-1].argmax())
             if (dice := 2 * shared[last] / size_sum[last]) >= self._min_dice - ROUNDING:
                 merit = 3 * shared[last] - size_sum[last]
                 yield _Passage(merit, dice, template, start, start + last + 1)
