@@ -59,7 +59,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text != ''").distinct()
+    items = benchmark.where("text != ''").selectExpr("bigint(item_id) item_id", "text").distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 0
     n_blocks = math.ceil(n_bytes / block_bytes)
     for block in range(n_blocks):

@@ -63,7 +63,8 @@ class SizePartition:
         n_blocks = np.where(texts.sizes > 0, (texts.sizes - 1) // self.stride + 2, 0)
         text_of = np.repeat(np.arange(len(texts)), n_blocks)
         starts = texts.offsets[text_of] + self.stride * ranges(0, n_blocks)
-        places = np.minimum(starts + np.arange(self.stride)[:, None], texts.offsets[text_of + 1] - 1)
+        last_shingles = texts.offsets[text_of + 1] - 1
+        places = np.minimum(starts + np.arange(self.stride)[:, None], last_shingles)
         blocks = texts.values.astype(np.uint32)[places]
 
         n_hashes, n_slots = self.filters.shape
@@ -116,7 +117,7 @@ class ContainmentIndex:
         for width in {partition.width for partition in self._partitions}:
             texts = shingles(text_words, width)
             pairs = [part.candidates(texts) for part in self._partitions if part.width == width]
-            codes = np.unique(np.concatenate([text * len(self.sets) + item for text, item in pairs]))
+            codes = np.unique(np.hstack([text * len(self.sets) + item for text, item in pairs]))
             text_of, item_of = np.divmod(codes, len(self.sets))
             suspects, firsts = np.unique(text_of, return_index=True)
             for text, items in zip(suspects, np.split(item_of, firsts[1:])):

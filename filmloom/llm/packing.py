@@ -96,7 +96,7 @@ def _slots(plan: Counter[Configuration]) -> pa.Table:
 
 
 def join_pieces(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     return (
         placed.groupBy("sequence_id")
         .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))

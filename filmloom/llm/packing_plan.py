@@ -73,7 +73,7 @@ def solve_fractional(demand: np.ndarray) -> Counter[Configuration]:
 def _affordable(
     configurations: list[Configuration], amounts: np.ndarray, demand: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Scale the amounts until none covers a length more than once; also gives the shares covered."""
+    """Scale the amounts until no length is covered more than once, and give the shares covered."""
     sizes = np.array([len(configuration) for configuration in configurations])
     lengths = np.fromiter(chain.from_iterable(configurations), np.int64)
 

@@ -68,7 +68,8 @@ def window_anchors(words: Ragged, width: int) -> Ragged:
         new_first = (step.parents + step.may_join_left)[first]
         new_last = (step.parents - step.may_join_right)[last]
 
-        ending, going_on = np.flatnonzero(new_first >= new_last), np.flatnonzero(new_first < new_last)
+        keeps_a_pair = new_first < new_last
+        ending, going_on = np.flatnonzero(~keeps_a_pair), np.flatnonzero(keeps_a_pair)
         front, back = first[ending], last[ending] - 1
         pair_words = words_before[2:] - words_before[:-2]
         longer = np.where(pair_words[front] >= pair_words[back], front, back)

@@ -51,7 +51,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         n_removed = hashes.where(removed).sizes
         return hashes.sizes, n_removed, _stretches(removed, hashes.offsets), words.joined(~removed)
 
-    fields = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
+    stretches = "array<struct<start: long, end: long>>"
+    fields = f"n_words long, n_removed long, removed {stretches}, text string"
     return map_texts(marked.join(firsts, "doc_id", "left"), remove, fields)
 
 
