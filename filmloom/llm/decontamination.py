@@ -32,8 +32,8 @@ def find_leaks(
 
     A leak is ``item_id``, ``n_shared`` and the item's ``n_shingles``; the list is sorted. Words are
     compared without case or punctuation. MinHash proposes pairs and the exact containment in the
-    whole document decides, so no leak is false. An item that stands in one place of a document is
-    missed with a chance of at most ``miss``.
+    whole document decides, so no leak is false. A leak is missed with a chance of at most ``miss``,
+    also if its shingles are scattered over the document.
 
     The benchmark (``item_id``, ``text``) is searched in blocks of about ``block_bytes``, one after
     another, and documents are never shuffled. An item with fewer than ``shingle_words`` words is

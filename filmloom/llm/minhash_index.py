@@ -2,8 +2,8 @@
 
 MinHash estimates Jaccard similarity, which is near zero between a short item and a long document
 that contains it. So each partition holds items of like size, and documents are cut into
-overlapping windows of about twice that size. A containment threshold then implies a least Jaccard
-similarity with some window, and that decides how many hash functions the partition needs.
+overlapping windows of about twice that size. A containment threshold then implies a least chance
+that an item and some window agree on one hash, which decides how many hashes the partition needs.
 """
 
 import math
@@ -14,7 +14,7 @@ import numpy as np
 from filmloom.llm.ragged import Ragged, mix, offsets_of, ranges
 from filmloom.llm.words import shingles
 
-SMALLEST_STRIDE = 16
+SMALLEST_STRIDE = 4
 FILTER_BITS_PER_ITEM = 6
 
 
@@ -28,11 +28,13 @@ class SizePartition:
     """Items of at most ``stride`` shingles of ``width`` words, with a row per hash function.
 
     ``minima`` holds the items' least hashes in ascending order and ``owners`` whose they are.
-    ``filters`` marks their low bits, which spares nearly every window the search.
+    ``filters`` marks their low bits, which spares nearly every window the search. A text needs at
+    least ``fewest`` shingles to contain any of the items.
     """
 
     width: int
     stride: int
+    fewest: int
     minima: np.ndarray
     owners: np.ndarray
     filters: np.ndarray
@@ -44,9 +46,10 @@ class SizePartition:
         """Sign ``items`` so that one at ``percent`` containment is missed with chance ``miss``."""
         sets = sets.take(items)
         smallest = int(sets.sizes.min())
-        shared = smallest * percent / 100
-        least_jaccard = shared / (2 * stride + smallest - shared)
-        n_hashes = math.ceil(math.log(miss) / math.log(1 - least_jaccard))
+        fewest = math.ceil(smallest * percent / 100)
+        # The item's least hash must be a shared one, and below those of the window around it.
+        chance = percent / 100 * smallest / (2 * stride + smallest)
+        n_hashes = math.ceil(math.log(miss) / math.log(1 - chance))
         values = sets.values.astype(np.uint32)
         minima = np.stack(
             [np.minimum.reduceat(values * m, sets.offsets[:-1]) for m in _multipliers(n_hashes)]
@@ -55,12 +58,13 @@ class SizePartition:
         np.put_along_axis(filters, minima % filters.shape[1], True, axis=1)
         order = minima.argsort(axis=1)
         owners = items.astype(np.int32)[order]
-        return cls(width, stride, np.take_along_axis(minima, order, axis=1), owners, filters)
+        minima = np.take_along_axis(minima, order, axis=1)
+        return cls(width, stride, fewest, minima, owners, filters)
 
     def candidates(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The texts and items for which a window and the item have some least hash in common."""
         # A window is two blocks. Each text ends on a block that just repeats its last shingle.
-        n_blocks = np.where(texts.sizes > 0, (texts.sizes - 1) // self.stride + 2, 0)
+        n_blocks = np.where(texts.sizes >= self.fewest, (texts.sizes - 1) // self.stride + 2, 0)
         text_of = np.repeat(np.arange(len(texts)), n_blocks)
         starts = texts.offsets[text_of] + self.stride * ranges(0, n_blocks)
         last_shingles = texts.offsets[text_of + 1] - 1
@@ -100,13 +104,11 @@ class ContainmentIndex:
             np.concatenate([np.zeros(0, np.uint64), *rows]),
             offsets_of(np.array([len(row) for row in rows], np.int64)),
         )
-        lengths = np.maximum(item_words.sizes - self._widths + 1, SMALLEST_STRIDE)
-        strides = 2 ** np.ceil(np.log2(lengths)).astype(np.int64)
-        # An item that repeats itself has few shingles for its length, and needs more hashes.
-        classes = np.column_stack([self._widths, strides, np.frexp(self.sets.sizes - 1)[1]])
+        strides = np.maximum(2 ** np.frexp(self.sets.sizes - 1)[1], SMALLEST_STRIDE)
+        classes = np.column_stack([self._widths, strides])
         self._partitions = [
             SizePartition.build(
-                self.sets, np.flatnonzero((classes == kind).all(axis=1)), *kind[:2], percent, miss
+                self.sets, np.flatnonzero((classes == kind).all(axis=1)), *kind, percent, miss
             )
             for kind in np.unique(classes[self._widths > 0], axis=0).tolist()
         ]

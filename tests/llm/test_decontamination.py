@@ -52,6 +52,16 @@ def test_leaks_equal_brute_force(spark, percent, block_bytes):
     assert_same_rows(found, expected)
 
 
+def test_scattered_and_very_long_items_are_found(spark):
+    chance = random.Random(2)
+    question, answer, long = (prose(chance, size) for size in (20, 20, 70_000))
+    items = [(1, f"{question} {answer}"), (2, long), (3, "la " * 100_000)]
+    rows = [(1, f"{answer} {prose(chance, 9_000)} {question}"), (2, long), (3, "la " * 9)]
+    docs = documents(spark, rows + [(0, prose(chance, 9))] * 3_000)
+    found = find_leaks(docs, frame(spark, BENCHMARK, items)).where("size(leaks) > 0")
+    assert_same_rows(found.select("doc_id", "leaks.item_id"), [(n, [n]) for n in (1, 2, 3)])
+
+
 def test_clean_documents_keep_all_their_columns(spark):
     item = "which of these rivers is the longest one"
     docs = documents(spark, [(1, f"Quiz: {item.upper()}?"), (2, "which of these"), (3, None)])
