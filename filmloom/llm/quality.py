@@ -71,10 +71,11 @@ def fit_log_ratios(
     what the corpus predicts, since chance alone would otherwise count against every document that
     is not in a small target. Without a trusted document, all ratios are zero.
     """
+    ids = trusted.select("doc_id").dropna().distinct()
+    # A range that holds a few times too many hashes keeps all others away from the final sort.
+    share = (4 * max_trusted + 100) / max(ids.count(), 1)
     target = (
-        trusted.select("doc_id")
-        .dropna()
-        .distinct()
+        ids.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_trusted)
         .withColumn("in_target", F.lit(True))

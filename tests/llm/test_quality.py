@@ -7,6 +7,7 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmloom.llm.quality import fit_log_ratios, judge_quality
 from filmloom.llm.queries import read_table
@@ -67,6 +68,12 @@ def test_the_score_is_the_mean_log_ratio_and_is_computed_in_the_jvm(spark):
     assert fit_log_ratios(docs.repartition(7), docs.where("doc_id < 300")) == ratios
 
 
+def test_the_target_is_the_trusted_documents_with_the_lowest_hashes(spark):
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "'word' || id AS text")
+    lowest = docs.orderBy(F.xxhash64("doc_id")).limit(5)
+    assert fit_log_ratios(docs, docs, max_trusted=5) == fit_log_ratios(docs, lowest)
+
+
 def test_held_out_labels_are_predicted(spark):
     docs, labels = (read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
     ratios = fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
