@@ -1,9 +1,9 @@
 """Cleaning the film catalogue, whose columns arrive as text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions.casts import cast_lenient, parse_flag
+from filmloom.functions.casts import cast_lenient, cast_strict, parse_flag, parse_iso_date
 from filmloom.operators.filters import filter_equals
 from filmloom.operators.ordering import dedup_keep_first
 from filmloom.operators.records import evaluated_once
@@ -52,15 +52,28 @@ def non_adult(metadata: DataFrame) -> DataFrame:
     return filter_equals(metadata, "adult", "False")
 
 
-def _with_typed(metadata: DataFrame) -> DataFrame:
-    values = (cast_lenient(F.col(name), kind).alias(name) for name, kind in TYPED_COLUMNS.items())
-    return non_adult(metadata).withColumn("typed", evaluated_once(F.struct("id", *values)))
+def _with_typed(metadata: DataFrame, strict: bool = False) -> DataFrame:
+    def typed(name: str, kind: str) -> Column:
+        if not strict:
+            return cast_lenient(F.col(name), kind)
+        text = F.nullif(F.col(name), F.lit(""))
+        if kind == "date":
+            return parse_iso_date(text)
+        return cast_strict(text, kind, required=name in REQUIRED_COLUMNS)
 
+    film_id = F.coalesce("id", F.raise_error("A row has no id")) if strict else F.col("id")
+    values = (typed(name, kind).alias(name) for name, kind in TYPED_COLUMNS.items())
+    typed_row = F.struct(film_id.alias("id"), *values)
+    return non_adult(metadata).withColumn("typed", evaluated_once(typed_row))
 
-def clean_metadata(metadata: DataFrame) -> DataFrame:
-    """The valid, non-adult rows with typed columns. Empty text becomes null; repeats stay."""
+
+def clean_metadata(metadata: DataFrame, strict: bool = False) -> DataFrame:
+    """The valid, non-adult rows with typed columns. Empty text becomes null; repeats stay.
+
+    With ``strict``, an invalid non-adult row is not left out but fails the job that meets it.
+    """
     return (
-        _with_typed(metadata)
+        _with_typed(metadata, strict)
         .where(f"NOT ({_IS_INVALID})")
         .withColumn("video", parse_flag(F.col("video")))
         .selectExpr(
@@ -125,7 +138,7 @@ def store_clean_metadata(
         require_valid(metadata)
     stored, _ = run_together(
         metadata.sparkSession,
-        lambda: table.replace(clean_metadata(metadata)),
+        lambda: table.replace(clean_metadata(metadata, strict)),
         lambda: quarantine.replace(invalid_rows(metadata)),
     )
     return stored

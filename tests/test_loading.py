@@ -12,7 +12,7 @@ from filmloom.plain_sql import load_sql
 from filmloom.plans.etl import run_etl
 from filmloom.plans.films import FILM_COLUMNS
 from filmloom.plans.loading import LoadMismatchError, delivery_log, load_deliveries, load_ratings
-from filmloom.plans.metadata import InvalidMetadataError, store_clean_metadata
+from filmloom.plans.metadata import InvalidMetadataError, clean_metadata, store_clean_metadata
 from filmloom.plans.ratings import HALF_STARS
 from filmloom.sources.database import read_table
 from filmloom.sources.raw import METADATA_FIELDS, read_raw
@@ -110,7 +110,10 @@ def test_invalid_catalogue_rows_are_quarantined_or_fatal(spark):
     with pytest.raises(InvalidMetadataError):
         store_clean_metadata(rows, table, quarantine, strict=True)
     assert not table.exists() and not quarantine.exists()
+    with pytest.raises(SparkRuntimeException, match="Cannot read 'unknown' as bigint"):
+        clean_metadata(rows, strict=True).collect()
     store_clean_metadata(rows.where("id != 4"), table, quarantine, strict=True)
+    assert_same_rows(table.read(), clean_metadata(rows).collect())
     store_clean_metadata(rows, table, quarantine)
     rejected = quarantine.read().select("budget", "failing_columns")
     assert_same_rows(rejected, [("unknown", ["budget"])])
