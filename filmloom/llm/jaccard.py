@@ -24,7 +24,7 @@ from filmloom.llm.words import ASCII_LOWER_CASE, Words, shingle_sets
 from filmloom.operators.graphs import connected_components
 from filmloom.operators.ordering import dedup_keep_first
 from filmloom.operators.skew import salted_join
-from filmloom.workspace import frees_its_steps, materialize
+from filmloom.workspace import frees_its_steps, materialize, release
 
 TREE_SETS = 512
 SHINGLES_PER_SET = 512
@@ -72,14 +72,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     kept = _classify(docs.select("doc_id", "text"), similarity, TREE_SETS, leaders_only=True)
     rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
-    rows = rows.join(kept.select("row_key"), "row_key", "semi")
     others = [F.col("row")[name] for name in docs.columns if name != "text"]
-    keys = ["row_key", "row.doc_id"]
-    return dedup_keep_first(rows, keys, [F.xxhash64(F.to_json(F.struct(*others)))]).select("row.*")
+    rows = dedup_keep_first(rows, ["row_key"], [F.xxhash64(F.to_json(F.struct(*others)))])
+    return rows.join(kept.select("row_key"), "row_key", "semi").select("row.*")
 
 
 def _row_key() -> Column:
-    return F.xxhash64("doc_id", "text")
+    """Tells apart even rows of one id. Inside a struct, a null id joins like any other."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 @frees_its_steps
@@ -87,14 +87,12 @@ def _classify(
     texts: DataFrame, similarity: Similarity, tree_sets: int, leaders_only: bool = False
 ) -> DataFrame:
     texts = texts.withColumn("row_key", _row_key())
-    rows = materialize(_sketch(texts, similarity))
-    sets = materialize(_distinct_sets(rows))
-    hopeful = materialize(_without_loners(sets, similarity.percent))
-    members = _shared_shingles(materialize(_whole_sets(texts, hopeful, similarity)), similarity)
-    links = materialize(_traverse(_pair_trees(members, similarity, tree_sets), similarity.percent))
-
-    classes = _set_classes(sets.drop("probes"), links)
-    classified = salted_join(rows.drop("probes"), classes, ["fingerprint"], ["row_key"], "left")
+    rows, sets = _screen(texts, similarity)
+    members = _shared_shingles(_whole_sets(texts, sets.where("may_link"), similarity), similarity)
+    links = _link(members, similarity, tree_sets)
+    release(members)
+
+    classified = salted_join(rows, _set_classes(sets, links), ["fingerprint"], ["row_key"], "left")
     if leaders_only:
         classified = classified.where("leader IS NULL OR leader.row_key = row_key").distinct()
     return classified.selectExpr(
@@ -106,6 +104,21 @@ def _classify(
     )
 
 
+def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row's fingerprint, and each distinct set with whether it ``may_link`` to another."""
+    probed_rows = materialize(_sketch(texts, similarity))
+    rows, probed_sets = map(materialize, (probed_rows.drop("probes"), _distinct_sets(probed_rows)))
+    release(probed_rows)
+    sets = materialize(_mark_loners(probed_sets, similarity.percent))
+    release(probed_sets)
+    return rows, sets
+
+
+@frees_its_steps
+def _link(members: DataFrame, similarity: Similarity, tree_sets: int) -> DataFrame:
+    return _traverse(_pair_trees(members, similarity, tree_sets), similarity.percent)
+
+
 def _fingerprints(sets: Ragged) -> list[bytes]:
     return [xxhash.xxh3_128_digest(row) for row in sets]
 
@@ -140,8 +153,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(sets: DataFrame, percent: int) -> DataFrame:
-    """Drop the sets whose probes alone prove that they share too little with all others."""
+def _mark_loners(sets: DataFrame, percent: int) -> DataFrame:
+    """A set ``may_link`` unless its probes prove that it shares too little with all others."""
     n_private = (
         sets.select("set_id", F.explode("probes").alias("shingle"))
         .groupBy("shingle")
@@ -150,11 +163,9 @@ def _without_loners(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("set_id")
         .agg(F.count("*").alias("n_private"))
     )
-    return (
-        sets.join(n_private, "set_id", "left")
-        .where(f"100 * (n_shingles - coalesce(n_private, 0)) >= {percent} * n_shingles")
-        .select("set_id", "n_shingles", "copies", "fingerprint", "leader.row_key")
-    )
+    may_link = F.expr(f"100 * (n_shingles - coalesce(n_private, 0)) >= {percent} * n_shingles")
+    marked = sets.drop("probes").join(n_private, "set_id", "left").withColumn("may_link", may_link)
+    return marked.drop("n_private")
 
 
 def _whole_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +175,8 @@ def _whole_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
         found = similarity.sets(rows["text"])
         return _fingerprints(found), found.to_lists()
 
-    leaders = dedup_keep_first(texts, ["row_key", "doc_id"], ["row_key"]).join(sets, "row_key")
+    sets = sets.select("set_id", "n_shingles", "copies", "fingerprint", "leader.row_key")
+    leaders = dedup_keep_first(texts, ["row_key"], ["doc_id"]).join(sets, "row_key")
     return (
         map_texts(leaders, compute, "found binary, shingles array<long>", sets.columns)
         .where("found = fingerprint")
@@ -172,12 +184,14 @@ def _whole_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     )
 
 
+@frees_its_steps
 def _shared_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each set to the ``shingles`` that another has too, rarest first, and name its family.
 
     Near copies agree on most shingles, which are thus about equally frequent. The least hash among
     the shingles of median frequency therefore tends to be the same for all of them.
     """
+    sets = materialize(sets)
     cells = sets.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = materialize(
         cells.groupBy("shingle")
@@ -191,7 +205,7 @@ def _shared_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(frequency, shingle))) AS ranked"))
     )
     typical = "int(array_position(ranked.frequency, ranked[size(ranked) DIV 2].frequency))"
-    return materialize(
+    return (
         ranked.join(sets.drop("shingles"), "set_id")
         .where(f"100L * size(ranked) >= {similarity.percent} * n_shingles")
         .selectExpr(
@@ -247,7 +261,7 @@ def _pair_trees(members: DataFrame, similarity: Similarity, tree_sets: int) -> D
 
 
 def _traverse(tree_pairs: DataFrame, percent: int) -> DataFrame:
-    """For each linked set of each pair of trees: ``n_links`` there, and the ``lowest`` set reached."""
+    """Per linked set and pair of trees: its ``n_links`` there, and the ``lowest`` set reached."""
 
     def unpack(tree: pa.ListScalar) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
         sizes, ids, copies, shingles = tree.values.flatten()
@@ -288,6 +302,5 @@ def _set_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     leaders = linked.groupBy("component").agg(F.min("leader").alias("leader"))
-    return materialize(
-        salted_join(linked.drop("leader"), leaders, ["component"], ["fingerprint"]).drop("component")
-    )
+    classes = salted_join(linked.drop("leader"), leaders, ["component"], ["fingerprint"])
+    return materialize(classes.drop("component"))
