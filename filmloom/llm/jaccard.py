@@ -2,10 +2,12 @@
 
 1. Documents with equal shingle sets are merged, so copies cost one row.
 2. A set with too many shingles that no other set has can link to nothing, and is set aside.
-3. The rest are dealt into trees of bounded size, with like sets together.
-4. Two trees are paired if their size ranges meet and they have one of their sets' rarest shingles
-   in common, which they must if any two of those sets link.
-5. Each pair of trees is traversed in one task. It emits counts and a spanning forest, not links.
+3. The rest are dealt into trees of bounded size, with like sets together as a *family*.
+4. Every tree of a large family is traversed with the family's first. Sets that reach the same set
+   there are connected and are not compared again, so a huge group of near copies costs one pass.
+5. Two other trees are paired if their size ranges meet and they have one of their sets' rarest
+   shingles in common, which they must if any two of those sets link.
+6. Each pair of trees is traversed in one task. It emits counts and a spanning forest, not links.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,7 +26,7 @@ from filmloom.llm.words import ASCII_LOWER_CASE, Words, shingle_sets
 from filmloom.operators.graphs import connected_components
 from filmloom.operators.ordering import dedup_keep_first
 from filmloom.operators.skew import salted_join
-from filmloom.workspace import frees_its_steps, materialize, release
+from filmloom.workspace import frees_its_steps, materialize, materialize_counted, release
 
 TREE_SETS = 512
 SHINGLES_PER_SET = 512
@@ -51,17 +53,29 @@ class Similarity:
         return shingle_sets(Words.split(texts, ASCII_LOWER_CASE).hashes(), self.shingle_words)
 
 
+@frees_its_steps
 def jaccard_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), tree_sets: int = TREE_SETS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = False,
+    tree_sets: int = TREE_SETS,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to. Repeated rows are copies like
+    any others. A row with a null id links as usual but names no component; if no id is reachable,
+    ``component_id`` is null. ``tree_sets`` bounds one traversal and has no effect on the result.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to, and ``n_links`` counts the other
-    rows that this one links to. Repeated rows are copies like any others. A row with a null id
-    links as usual but names no component; if no id is reachable, ``component_id`` is null.
-    ``tree_sets`` bounds the work of one traversal and has no effect on the result.
+    ``count_links`` adds ``n_links``, the number of other rows that a row links to. Step 4 is then
+    left out, so the work on a group of unequal near copies grows with the square of its size.
     """
-    return _classify(docs.select("doc_id", "text"), similarity, tree_sets).drop("row_key")
+    classified = _classify(docs, similarity, count_links, tree_sets)
+    return classified.selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(leader.doc_id, doc_id) AS component_id",
+        *["coalesce(n_links, 0) AS n_links"] * count_links,
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,11 +84,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Among rows with that id, or in a component whose ids are all null, a hash of the row decides.
     Rows without words all stay, except that equal ones stay once.
     """
-    kept = _classify(docs.select("doc_id", "text"), similarity, TREE_SETS, leaders_only=True)
     rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
     others = [F.col("row")[name] for name in docs.columns if name != "text"]
     rows = dedup_keep_first(rows, ["row_key"], [F.xxhash64(F.to_json(F.struct(*others)))])
-    return rows.join(kept.select("row_key"), "row_key", "semi").select("row.*")
+    return rows.join(_leaders(docs, similarity), "row_key", "semi").select("row.*")
+
+
+@frees_its_steps
+def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    classified = _classify(docs, similarity, False, TREE_SETS)
+    leaders = classified.where("leader IS NULL OR leader.row_key = row_key")
+    return leaders.select("row_key").distinct()
 
 
 def _row_key() -> Column:
@@ -82,26 +102,16 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-@frees_its_steps
 def _classify(
-    texts: DataFrame, similarity: Similarity, tree_sets: int, leaders_only: bool = False
+    docs: DataFrame, similarity: Similarity, count_links: bool, tree_sets: int
 ) -> DataFrame:
-    texts = texts.withColumn("row_key", _row_key())
+    """Each row with its component's ``leader``, which is null if the row links to nothing."""
+    texts = docs.select("doc_id", "text", _row_key().alias("row_key"))
     rows, sets = _screen(texts, similarity)
     members = _shared_shingles(_whole_sets(texts, sets.where("may_link"), similarity), similarity)
-    links = _link(members, similarity, tree_sets)
+    links = _link(members, similarity.percent, count_links, tree_sets)
     release(members)
-
-    classified = salted_join(rows, _set_classes(sets, links), ["fingerprint"], ["row_key"], "left")
-    if leaders_only:
-        classified = classified.where("leader IS NULL OR leader.row_key = row_key").distinct()
-    return classified.selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(leader.doc_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
-        "row_key",
-    )
+    return salted_join(rows, _set_classes(sets, links), ["fingerprint"], ["row_key"], "left")
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -114,11 +124,6 @@ def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     return rows, sets
 
 
-@frees_its_steps
-def _link(members: DataFrame, similarity: Similarity, tree_sets: int) -> DataFrame:
-    return _traverse(_pair_trees(members, similarity, tree_sets), similarity.percent)
-
-
 def _fingerprints(sets: Ragged) -> list[bytes]:
     return [xxhash.xxh3_128_digest(row) for row in sets]
 
@@ -218,43 +223,86 @@ def _shared_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _pair_trees(members: DataFrame, similarity: Similarity, tree_sets: int) -> DataFrame:
-    """The ``left`` and ``right`` sets of every two trees that may link; ``right`` null for one."""
-    percent = similarity.percent
+@frees_its_steps
+def _link(members: DataFrame, percent: int, count_links: bool, tree_sets: int) -> DataFrame:
+    """Rows of :func:`_traverse` that connect every component."""
+    dealt, n_large_families = _deal(members, tree_sets)
+    if count_links or not n_large_families:
+        return _traverse(_pair_trees(dealt.withColumn("unit", F.col("tree")), percent), percent)
+    settled = _settle(dealt.where("n_trees > 1"), percent, tree_sets)
+    regrouped = members.join(settled, "set_id", "left").withColumn(
+        "family", F.expr("if(lowest IS NULL, family, xxhash64(lowest))")
+    )
+    dealt, _ = _deal(materialize(regrouped), tree_sets)
+    dealt = dealt.withColumn("unit", F.expr("if(lowest IS NULL, tree, family)"))
+    return _traverse(_pair_trees(dealt, percent), percent).unionByName(settled)
+
+
+def _deal(members: DataFrame, tree_sets: int) -> tuple[DataFrame, int]:
+    """Add each set's ``tree``, a ``part`` of its family, and count the families with several."""
     load = f"sum(greatest(size(shingles) / {SHINGLES_PER_SET}, 1))"
-    large_families = materialize(
+    large_families, n_large_families = materialize_counted(
         members.groupBy("family")
         .agg(F.expr(f"ceil({load} / {tree_sets}) AS n_trees"))
         .where("n_trees > 1")
     )
-    members = salted_join(members, large_families, ["family"], ["set_id"], "left").withColumn(
-        "tree", F.expr("xxhash64(family, pmod(xxhash64(set_id), coalesce(n_trees, 1)))")
+    dealt = (
+        salted_join(members, large_families, ["family"], ["set_id"], "left")
+        .withColumn("part", F.expr("pmod(xxhash64(set_id), coalesce(n_trees, 1))"))
+        .withColumn("tree", F.xxhash64("family", "part"))
     )
-    trees = materialize(
-        members.groupBy("tree").agg(
-            F.expr("sort_array(collect_list(struct(n_shingles, set_id, copies, shingles))) AS sets")
-        )
+    return dealt, n_large_families
+
+
+def _leaves() -> Column:
+    return F.expr("sort_array(collect_list(struct(n_shingles, set_id, copies, shingles)))")
+
+
+@frees_its_steps
+def _settle(dealt: DataFrame, percent: int, tree_sets: int) -> DataFrame:
+    """The sets that reach the same ``lowest`` set of their family's first tree as many others."""
+    # With complemented ids, the first tree's sets are the lowest that any traversal reaches.
+    firsts = dealt.where("part = 0").withColumn("set_id", F.bitwise_not("set_id"))
+    firsts = materialize(firsts.groupBy("family").agg(_leaves().alias("right")))
+    trees = materialize(dealt.groupBy("family", "part").agg(_leaves().alias("left")))
+    pairs = salted_join(trees, firsts, ["family"], ["part"]).select("left", "right")
+    reached = materialize(
+        _traverse(pairs, percent).where("set_id >= 0").withColumn("lowest", F.bitwise_not("lowest"))
     )
+    crowded = reached.groupBy("lowest").count().where(F.col("count") > tree_sets // 4 + 1)
+    return salted_join(reached, crowded.select("lowest"), ["lowest"], ["set_id"], "semi")
+
+
+def _pair_trees(dealt: DataFrame, percent: int) -> DataFrame:
+    """The ``left`` and ``right`` sets of every two trees that may link; ``right`` null for one.
+
+    A ``unit`` is a single tree, or all the trees of sets that are known to be connected.
+    """
+    trees = materialize(dealt.groupBy("unit", "tree").agg(_leaves().alias("sets")))
     # Two linked sets share so many shingles that the rarest of them is in both of these prefixes.
     n_rarest = f"int(size(shingles) - ({percent} * n_shingles + 99) DIV 100 + 1)"
     roots = (
-        members.selectExpr("tree", "n_shingles", f"explode(slice(shingles, 1, {n_rarest})) AS rare")
-        .groupBy("rare", "tree")
+        dealt.selectExpr("unit", "n_shingles", f"explode(slice(shingles, 1, {n_rarest})) AS rare")
+        .groupBy("rare", "unit")
         .agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     )
+    units = trees.select("unit", "tree")
     pairs = (
         roots.alias("a")
         .join(roots.alias("b"), "rare")
-        .where("a.tree < b.tree")
+        .where("a.unit < b.unit")
         .where(f"100 * a.largest >= {percent} * b.smallest")
         .where(f"100 * b.largest >= {percent} * a.smallest")
-        .selectExpr("a.tree AS left_tree", "b.tree AS right_tree")
+        .selectExpr("a.unit AS left_unit", "b.unit AS right_unit")
         .distinct()
+        .join(units.toDF("left_unit", "left_tree"), "left_unit")
+        .join(units.toDF("right_unit", "right_tree"), "right_unit")
     )
+    alone = trees.where("unit = tree AND size(sets) > 1")
     return (
-        pairs.join(trees.toDF("left_tree", "left"), "left_tree")
-        .join(trees.toDF("right_tree", "right"), "right_tree")
-        .unionByName(trees.where("size(sets) > 1").toDF("left_tree", "left"), True)
+        pairs.join(trees.selectExpr("tree AS left_tree", "sets AS left"), "left_tree")
+        .join(trees.selectExpr("tree AS right_tree", "sets AS right"), "right_tree")
+        .unionByName(alone.selectExpr("tree AS left_tree", "sets AS left"), True)
         .repartition("left_tree", "right_tree")
         .select("left", "right")
     )
@@ -292,8 +340,8 @@ def _set_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(forest).withColumnRenamed("node", "set_id")
     linked = materialize(
         sets.join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-        .where("copies > 1 OR n_links > 0")
         .join(components, "set_id", "left")
+        .where("copies > 1 OR component IS NOT NULL")
         .selectExpr(
             "fingerprint",
             "leader",

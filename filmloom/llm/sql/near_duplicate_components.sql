@@ -24,8 +24,7 @@ WITH RECURSIVE words AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
 )
-SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, component_id
 FROM documents
 LEFT JOIN sizes USING (doc_id)
 LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) r USING (doc_id)
-LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) n USING (doc_id)

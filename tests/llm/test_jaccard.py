@@ -6,7 +6,7 @@ import string
 import numpy as np
 import pytest
 
-from filmloom.llm import signature_trees
+from filmloom.llm import jaccard, signature_trees
 from filmloom.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from filmloom.llm.ragged import Ragged, offsets_of
 from filmloom.llm.signature_trees import similar_pairs
@@ -78,9 +78,10 @@ def components_by_brute_force(rows, similarity):
 
 
 @pytest.mark.parametrize(
-    ("similarity", "tree_sets"), [(Similarity(4, 85), 512), (Similarity(5, 80), 3)]
+    ("similarity", "count_links", "tree_sets"),
+    [(Similarity(4, 85), True, 512), (Similarity(5, 80), True, 3), (Similarity(4, 85), False, 4)],
 )
-def test_components_and_links_equal_brute_force(spark, large_inputs, similarity, tree_sets):
+def test_components_equal_brute_force(spark, large_inputs, similarity, count_links, tree_sets):
     chance = random.Random(3)
     boilerplate, texts = prose(chance, 40), ["A b", "a  B", "É", "é", "a b c"]
     for size in (12, 40, 90, 200):
@@ -94,8 +95,9 @@ def test_components_and_links_equal_brute_force(spark, large_inputs, similarity,
         texts += [" ".join(f"{prefix}{n}" for n in range(size)) for size in sizes]
     chance.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows()]
-    found = jaccard_components(documents(spark, rows), similarity, tree_sets)
-    assert_same_rows(found, components_by_brute_force(rows, similarity))
+    found = jaccard_components(documents(spark, rows), similarity, count_links, tree_sets)
+    expected = components_by_brute_force(rows, similarity)
+    assert_same_rows(found, [row if count_links else row[:3] for row in expected])
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -111,9 +113,26 @@ def test_one_row_of_each_group_stays(spark):
 def test_large_groups_of_copies_are_counted_without_listing_their_pairs(spark):
     text, n = prose(random.Random(5), 60), 3_000
     docs = spark.range(2 * n).selectExpr("id AS doc_id", f"'{text} ' || least(id, {n}) AS text")
-    found = jaccard_components(docs).groupBy("component_id", "n_links").count()
+    found = jaccard_components(docs, count_links=True).groupBy("component_id", "n_links").count()
     assert found.collect() == [(0, 2 * n - 1, 2 * n)]
 
 
+def test_a_group_of_near_copies_takes_one_traversal_per_tree(spark, monkeypatch):
+    traverse, n_pairs = jaccard._traverse, []
+
+    def counting(pairs, percent):
+        n_pairs.append(pairs.count())
+        return traverse(pairs, percent)
+
+    monkeypatch.setattr(jaccard, "_traverse", counting)
+    chance = random.Random(6)
+    original = prose(chance, 150)
+    docs = documents(spark, [(n, edited(chance, original, 1)) for n in range(3_200)])
+    found = jaccard_components(docs, tree_sets=32).groupBy("component_id").count()
+    assert found.collect() == [(0, 3_200)]
+    # Comparing all of the 100 trees with each other would take 5,050 traversals.
+    assert sum(n_pairs) < 600
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
