@@ -105,7 +105,7 @@ def read_first_lines(spark: SparkSession, path: Paths) -> DataFrame:
     """``file`` and ``text`` of the first non-empty line of each file that has one.
 
     Each file has a task that stops after that line, so the cost is the same for any length. The
-    result belongs to a copy of the session, which keeps the scan settings from other jobs.
+    scan is opened in a copy of the session, which keeps its settings from other jobs.
     """
     require_visible(spark, path)
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
@@ -115,7 +115,7 @@ def read_first_lines(spark: SparkSession, path: Paths) -> DataFrame:
     # A limit is a cut in each task followed by a cut of the total. Only the first is wanted.
     in_each_task = first._jdf.queryExecution().analyzed().child()
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(session._jsparkSession, in_each_task), session)
+    return DataFrame(datasets.ofRows(spark._jsparkSession, in_each_task), spark)
 
 
 def read_records(
