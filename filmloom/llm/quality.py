@@ -39,18 +39,25 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _ngram_buckets(hashes: str, n_buckets: int) -> str:
-    pairs = (
-        f"transform(slice({hashes}, 2, size({hashes})), (word, i) -> xxhash64({hashes}[i], word))"
-    )
-    return f"transform(concat({hashes}, {pairs}), ngram -> int(pmod(ngram, {n_buckets})))"
+def _ngrams(hashes: str) -> str:
+    later_words = f"slice({hashes}, 2, size({hashes}))"
+    return f"concat({hashes}, transform({later_words}, (word, i) -> xxhash64({hashes}[i], word)))"
 
 
 def _repeat_words(hashes: str) -> str:
-    """How many words lie in a three-word window that occurs twice, found by sorting the windows."""
-    windows = f"""sort_array(transform(
-        slice({hashes}, 3, size({hashes})),
-        (word, i) -> struct(xxhash64({hashes}[i], {hashes}[i + 1], word) AS name, i AS start)))"""
+    """How many words lie in a three-word window that occurs twice, found by sorting the windows.
+
+    Numbers sort much faster than structs. So each window is first one number, half hash and half
+    position, and only those whose half hash recurs are sorted again by their whole hash.
+    """
+    name = f"xxhash64({hashes}[i], {hashes}[i + 1], {hashes}[i + 2])"
+    packed = f"transform(slice({hashes}, 3, size({hashes})), (_, i) -> shiftleft({name}, 32) | i)"
+    suspects = """filter(packed, (one, i) ->
+        shiftright(one ^ get(packed, i - 1), 32) = 0
+        OR shiftright(one ^ get(packed, i + 1), 32) = 0)"""
+    starts = f"transform({suspects}, one -> int(one & {2**31 - 1}))"
+    starts = _let("packed", f"sort_array({packed})", starts)
+    windows = f"sort_array(transform({starts}, i -> struct({name} AS name, i AS start)))"
     repeated = """filter(windows, (window, i) ->
         window.name = get(windows, i - 1).name OR window.name = get(windows, i + 1).name)"""
     newly_covered = "zip_with(starts, slice(starts, 2, size(starts)), (a, b) -> least(b - a, 3))"
@@ -81,12 +88,12 @@ def fit_log_ratios(
         .withColumn("in_target", F.lit(True))
     )
     hashes = f"transform({WORDS}, word -> xxhash64(word))"
-    buckets = _let("hashes", hashes, _ngram_buckets("hashes", n_buckets))
+    ngrams = _let("hashes", hashes, _ngrams("hashes"))
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(target), "doc_id", "left")
-        .selectExpr("in_target", f"explode({buckets}) AS bucket")
-        .groupBy("bucket")
+        .selectExpr("in_target", f"explode({ngrams}) AS ngram")
+        .groupBy(F.pmod("ngram", n_buckets))
         .agg(F.count("*"), F.count("in_target"))
         .collect()
     )
@@ -126,7 +133,7 @@ def judge_quality(
         bigint(regexp_count(coalesce(text, ''), '{SYMBOLS}')) AS n_symbols,
         {_let("lines", LINES, "bigint(size(lines) - size(array_distinct(lines)))")} AS n_dup_lines,
         {_repeat_words("hashes")} AS n_repeat_words,
-        {_ngram_buckets("hashes", len(log_ratios))} AS buckets)"""
+        {_ngrams("hashes")} AS ngrams)"""
     measures = _let("hashes", "transform(words, word -> xxhash64(word))", measures)
     # A generator keeps the optimizer from copying the expression into every use of a measure.
     measured = docs.select(
@@ -138,7 +145,7 @@ def judge_quality(
         {
             "base_failed": (n_words < rules.min_words)
             | (100 * n_repeat_words > rules.max_repeat_percent * n_words),
-            "score": _mean_weight(F.col("buckets"), log_ratios),
+            "score": _mean_weight(F.col("ngrams"), log_ratios),
         }
     ).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= rules.min_score))
     added = [*measured.columns[1:-1], "base_failed", "kept", "score"]
@@ -146,7 +153,11 @@ def judge_quality(
     return judged.select(*carried, *added)
 
 
-def _mean_weight(buckets: Column, log_ratios: Sequence[int]) -> Column:
+def _mean_weight(ngrams: Column, log_ratios: Sequence[int]) -> Column:
     weights = constant(list(log_ratios), "array<bigint>")
-    total = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda so_far, at: so_far + weights[at])
-    return total / F.greatest(F.size(buckets), F.lit(1)) / WEIGHT_UNIT
+
+    def add(total: Column, ngram: Column) -> Column:
+        return total + weights[F.pmod(ngram, len(log_ratios))]
+
+    total = F.aggregate(ngrams, F.lit(0).cast("bigint"), add)
+    return total / F.greatest(F.size(ngrams), F.lit(1)) / WEIGHT_UNIT
