@@ -1,18 +1,21 @@
 """Finding the documents that contain test items of a benchmark."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.names import quoted
 from filmloom.llm.batches import filter_texts, map_texts, with_text
 from filmloom.llm.minhash_index import ContainmentIndex
 from filmloom.llm.words import Words
-from filmloom.workspace import materialize
+from filmloom.operators.skew import salted_join
+from filmloom.workspace import frees_its_steps, materialize
 
 BLOCK_BYTES = 2**23
 ITEM_OVERHEAD_BYTES = 512
@@ -35,20 +38,32 @@ def find_leaks(
     whole document decides, so no leak is false. A leak is missed with a chance of at most ``miss``,
     also if its shingles are scattered over the document.
 
-    The benchmark (``item_id``, ``text``) is searched in blocks of about ``block_bytes``, one after
-    another, and documents are never shuffled. An item with fewer than ``shingle_words`` words is
-    one phrase. Null and empty texts, on either side, match nothing. A repeated item is listed once,
-    repeated documents each get their row, and null ids are carried like any other.
+    A benchmark (``item_id``, ``text``) of up to about ``block_bytes`` is searched in one pass, with
+    no shuffle. A larger one takes a pass for each block of that size. These passes store only what
+    they find, which is then joined to the documents once.
+
+    An item with fewer than ``shingle_words`` words is one phrase. Null and empty texts, on either
+    side, match nothing. A repeated item is listed once, repeated documents each get their row, and
+    null ids are carried like any other.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     carried = [name for name in keep if name.lower() != "leaks"]
-    searched = with_text(docs, carried).withColumn("leaks", F.array().cast(f"array<{LEAK}>"))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        searched = _search_block(
-            materialize(searched) if number else searched, items, shingle_words, percent, miss
-        )
-    return searched.select(*map(quoted, carried), F.sort_array("leaks").alias("leaks"))
+    index = partial(ContainmentIndex, shingle_words=shingle_words, percent=percent, miss=miss)
+    blocks = _blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        return _search(with_text(docs, carried), carried, _share(blocks[0]), index)
+
+    # The input partition spreads the copies of one text.
+    rows = docs.select(
+        _text_key(),
+        F.spark_partition_id().alias("origin"),
+        F.struct(*map(quoted, carried)).alias("row"),
+    )
+    hits = _leaks_per_text(docs.select("text"), blocks, index)
+    return salted_join(rows, hits, ["text_key"], ["origin"], "left").selectExpr(
+        "row.*", "coalesce(leaks, array()) AS leaks"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -58,24 +73,48 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.where("text != ''").selectExpr("bigint(item_id) item_id", "text").distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 0
+    n_bytes = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / block_bytes)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    return [items.where(block == number) for number in range(n_blocks)]
+
+
+def _share(block: DataFrame) -> Broadcast:
+    """Send a block's items to the executors. Each worker adds its index of them on first use."""
+    return block.sparkSession.sparkContext.broadcast({"items": block.toArrow()})
+
 
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("text_key")
 
-def _search_block(
-    docs: DataFrame, items: pa.Table, shingle_words: int, percent: int, miss: float
+
+@frees_its_steps
+def _leaks_per_text(
+    texts: DataFrame, blocks: Sequence[DataFrame], index: Callable[..., ContainmentIndex]
 ) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast({"items": items})
+    """The ``leaks`` of every distinct text that has any, with one block in memory at a time."""
+    hits = []
+    for block in blocks:
+        items = _share(block)
+        found = _search(texts, ["text"], items, index).where("size(leaks) > 0")
+        hits.append(materialize(found.select(_text_key(), "leaks").distinct()))
+        items.destroy()
+    return (
+        reduce(DataFrame.union, hits)
+        .groupBy("text_key")
+        .agg(F.expr("sort_array(flatten(collect_list(leaks))) AS leaks"))
+    )
+
 
+def _search(
+    docs: DataFrame, keep: Sequence[str], items: Broadcast, index: Callable[..., ContainmentIndex]
+) -> DataFrame:
     def search(rows: pa.RecordBatch) -> Sequence:
-        held = shared.value
+        held = items.value
         if "index" not in held:
-            words = Words.normalised(held["items"]["text"].combine_chunks()).hashes()
-            held["index"] = ContainmentIndex(words, shingle_words, percent, miss)
+            held["index"] = index(Words.normalised(held["items"]["text"].combine_chunks()).hashes())
         found = held["index"].search(Words.normalised(rows["text"]).hashes())
         row, item, n_shared = found[found[:, 0].argsort()].T
         item_ids = held["items"]["item_id"].take(item).combine_chunks()
@@ -85,10 +124,5 @@ def _search_block(
         )
         return [pa.ListArray.from_arrays(row.searchsorted(np.arange(len(rows) + 1)), leaks)]
 
-    # The name cannot be one of the caller's, being longer than all of them.
-    new = "_" * max(map(len, docs.columns)) + "new"
-    return (
-        map_texts(docs, search, f"{new} array<{LEAK}>", docs.columns)
-        .withColumn("leaks", F.concat("leaks", new))
-        .drop(new)
-    )
+    searched = map_texts(docs, search, f"leaks array<{LEAK}>", keep)
+    return searched.withColumn("leaks", F.sort_array("leaks"))

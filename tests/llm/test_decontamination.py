@@ -2,10 +2,13 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from filmloom.llm.decontamination import drop_contaminated, find_leaks
+from filmloom.session import temporary_settings
+from filmloom.workspace import materialize, shared_folder
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.rows import frame
 from tests.support import assert_same_rows
@@ -70,6 +73,24 @@ def test_clean_documents_keep_all_their_columns(spark):
     assert_same_rows(kept, docs.where("doc_id > 1").collect())
 
 
+def shared_bytes(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_a_benchmark_of_many_blocks_stores_no_copy_of_the_corpus(spark, large_inputs):
+    chance = random.Random(3)
+    items = [(n, prose(chance, 20)) for n in range(6)]
+    clean = [(n, prose(chance, 5_000)) for n in range(20)] + [(20, None), (None, "")]
+    docs = materialize(documents(spark, clean + [(n, items[1][1]) for n in range(100, 160)]))
+    with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        before = shared_bytes(spark)
+        kept = drop_contaminated(docs, frame(spark, BENCHMARK, items), block_bytes=1_500)
+        assert shared_bytes(spark) - before < len(clean[0][1])
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_either_table_may_be_empty(spark):
     one, none = frame(spark, BENCHMARK, [(1, "a b")]), frame(spark, BENCHMARK, [])
     assert find_leaks(documents(spark, []), one).collect() == []
