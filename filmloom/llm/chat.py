@@ -1,6 +1,7 @@
 """Formatting conversations for training, with a loss mask and a checked round trip."""
 
 import hashlib
+import math
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from filmloom.llm.batches import map_batches, slices
 from filmloom.llm.chat_grammar import INSTRUCT, ChatTemplate
+from filmloom.operators.ordering import number_rows
+from filmloom.operators.skew import salted_join
+from filmloom.workspace import materialize_counted
 
 SECTION_TURNS = 1024
 PART_CHARS = 2**20
 ROWS_AT_ONCE = 32
+TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def format_conversations(
@@ -26,16 +31,50 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation in order.
 
-    Gives ``conv_id``, ``section``, ``part``, the formatted ``text`` and its ``loss_mask``: the
-    ``start`` and ``end``, in code points, of what the ``trained_roles`` say. Every turn has been
-    parsed back and compared with its source.
+    Gives ``conv_id``, ``section``, ``part``, the formatted ``text``, its ``loss_mask`` (the
+    ``start`` and ``end``, in code points, of what the ``trained_roles`` say) and ``whole``. Every
+    turn has been parsed back and compared with its source.
 
-    A conversation is one row unless it is huge: every ``section_turns`` turn numbers are a section
-    with a task of its own, and a new part begins at the first turn after ``part_chars``.
+    A conversation of at most ``section_turns`` rows and ``part_chars`` of text is one row, marked
+    as ``whole``. Of a larger one, every ``section_turns`` rows are a section that any task may
+    render, and a new part begins at the first turn after ``part_chars``.
 
     A null role or text is empty. Rows of one turn number, repeated ones too, all stay and are
     ordered by role and text; null turn numbers come last. Null ids form one conversation.
     """
+    # Inside a struct, a null id joins like any other.
+    rows = turns.selectExpr(
+        "struct(conv_id) AS key",
+        "turn IS NULL AS unnumbered",
+        "turn",
+        "coalesce(role, '') AS role",
+        "coalesce(text, '') AS text",
+    )
+    huge, n_huge = materialize_counted(
+        rows.groupBy("key")
+        .agg(F.count("*").alias("n_turns"), F.sum(F.length("text")).alias("n_chars"))
+        .where((F.col("n_turns") > section_turns) | (F.col("n_chars") > part_chars))
+        .select("key")
+    )
+    # The input partition only spreads equal rows, whose order cannot matter.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    order = [*TURN_ORDER, "origin"]
+
+    ordinary = salted_join(rows, huge, ["key"], order, "anti").withColumn("section", F.lit(0))
+    formatted = _render(ordinary, template, trained_roles, math.inf)
+    formatted = formatted.withColumn("whole", F.lit(True))
+    if not n_huge:
+        return formatted
+    numbered = number_rows(salted_join(rows, huge, ["key"], order, "semi"), ["key"], order, "place")
+    sections = numbered.withColumn("section", F.expr(f"(place - 1) DIV {section_turns}"))
+    parts = _render(sections, template, trained_roles, part_chars)
+    return formatted.union(parts.withColumn("whole", F.lit(False)))
+
+
+def _render(
+    turns: DataFrame, template: ChatTemplate, trained_roles: Collection[str], part_chars: float
+) -> DataFrame:
+    """Bring each section's turns together and render them in parts."""
 
     def parts(rows: Iterable[tuple]) -> Iterator[tuple[str, list]]:
         rendered_turns, mask, length = [], [], 0
@@ -58,16 +97,10 @@ def format_conversations(
         )
 
     ordered = (
-        turns.selectExpr(
-            "conv_id",
-            f"turn DIV {section_turns} AS section",
-            "turn",
-            "coalesce(role, '') AS role",
-            "coalesce(text, '') AS text",
-        )
+        turns.select("key.conv_id", "section", *TURN_ORDER)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        .drop("turn")
+        .sortWithinPartitions("conv_id", "section", *TURN_ORDER)
+        .select("conv_id", "section", "role", "text")
     )
     mask = "array<struct<start: long, end: long>>"
     return map_batches(
@@ -80,7 +113,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, line feed, text and line feed of each
     turn; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and
-    ``formatted_chars``. A digest is sequential, so a conversation's parts stream through one task.
+    ``formatted_chars``. A whole conversation is read where it lies. Only the parts of a huge one
+    are shuffled: a digest is sequential, so they stream through one task.
     """
 
     def digest(parts: Iterable[tuple]) -> tuple:
@@ -101,11 +135,12 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
         conversations = groupby(_as_rows(batches), itemgetter(0))
         return _as_columns((conv_id, *digest(parts)) for conv_id, parts in conversations)
 
-    ordered = (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .select("conv_id", "text", "loss_mask")
+    gathered = (
+        formatted.where("NOT whole")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "section", "part")
     )
+    ordered = formatted.where("whole").union(gathered).select("conv_id", "text", "loss_mask")
     schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
         "formatted_chars long"

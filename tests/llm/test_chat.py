@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filmloom.llm.chat import format_conversations, read_back
 from filmloom.llm.chat_grammar import INSTRUCT, ChatSyntaxError, ChatTemplate
+from filmloom.workspace import materialize
 from tests.rows import frame
 from tests.support import assert_same_rows
 
@@ -77,5 +78,25 @@ def test_digests_read_back_equal_those_of_the_source(spark, limits):
     assert_same_rows(read_back(format_conversations(turns, **limits)), expected)
 
 
+def test_a_flood_of_one_turn_is_cut_into_bounded_sections(spark, large_inputs):
+    rows = [(1, 0, "user", "again")] * 50 + [(None, None, "assistant", "who")] * 11
+    rows += [(2, 10**12, "assistant", "late"), (2, -5, "user", "early"), (2, None, "user", "last")]
+    turns = frame(spark, TURNS, rows).repartition(3)
+    stored = materialize(format_conversations(turns, section_turns=10).repartition(5))
+    shapes = [(1, section, False, 10) for section in range(5)]
+    shapes += [(None, 0, False, 10), (None, 1, False, 1), (2, 0, True, 3)]
+    assert {
+        (row.conv_id, row.section, row.whole, len(list(INSTRUCT.parse(row.text))))
+        for row in stored.collect()
+    } == set(shapes)
+    assert_same_rows(read_back(stored), [digests(rows, conv_id) for conv_id in (None, 1, 2)])
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    turns = materialize(frame(spark, TURNS, [(1, 0, "user", "hello"), (2, 0, "user", "hi")]))
+    plan = read_back(format_conversations(turns))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert read_back(format_conversations(frame(spark, TURNS, []))).collect() == []
