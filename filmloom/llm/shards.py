@@ -86,6 +86,7 @@ def write_shards(
     with one id are ordered by a hash of their text. An empty table gives a layout and no shard.
 
     Shards are written in ``n_waves`` ranges, which divides the shuffle space needed at one time.
+    Each of at most ``spark.sql.shuffle.partitions`` tasks writes a range of consecutive shards.
     They go through Spark's committer, and the layout appears last, so it marks a complete folder.
     """
     spark = docs.sparkSession
@@ -165,10 +166,13 @@ def _write_records(fragments: DataFrame, folder: str, layout: ShardLayout, shard
         "aggregate(sort_array(collect_list(struct(place, ids))).ids, X'', (a, b) -> a || b)"
     )
     padding = F.lit(layout.pad_id.to_bytes(layout.id_bytes, "little"))
+    n_tasks = min(len(shards), int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Slots are dense, so the ranges are known without sampling. The text writer copies bytes.
+    task = F.expr(f"int(bigint(shard - {shards.start}) * {n_tasks} DIV {len(shards)})")
     records = (
-        fragments.repartitionById(len(shards), "shard")
-        .groupBy("shard", "slot")
+        fragments.withColumn("task", task)
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "shard", "slot")
         .agg(F.rpad(whole, layout.sequence_tokens * layout.id_bytes, padding).alias("record"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("record").cast("string"))

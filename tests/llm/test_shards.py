@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmloom.llm.feistel import FeistelPermutation
 from filmloom.llm.shards import read_layout, read_shards, write_shards
 from filmloom.llm.tokens import SharedTokenizer
+from filmloom.session import temporary_settings
 from tests.llm.corpus import documents, odd_rows, prose, token_ids
 
 END = 50256
@@ -63,6 +64,19 @@ def test_shards_hold_the_corpus_whatever_its_partitioning(spark, large_inputs, t
         assert ids == corpus[100 * row.sequence_id : 100 * (row.sequence_id + 1)]
 
 
+def test_few_tasks_write_many_shards_with_the_same_bytes(spark, tmp_path):
+    chance = random.Random(2)
+    docs = documents(spark, [(n, prose(chance, 40)) for n in range(10)])
+    tokenizer = SharedTokenizer.load(spark, END)
+    for n_tasks in (2, 7):
+        folder = tmp_path / str(n_tasks)
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+            layout = write_shards(docs, str(folder), tokenizer, "k", 10, 5, n_waves=1)
+        writers = {file.name.split("-")[1] for file in folder.glob("shard=*/part-*")}
+        assert len(writers) == n_tasks < layout.n_shards
+    assert files_of(tmp_path / "2") == files_of(tmp_path / "7")
+
+
 def test_wide_ids_are_kept_and_a_cut_shard_is_noticed(spark, tmp_path):
     folder, docs = tmp_path / "shards", documents(spark, [(1, "a b")])
     tokenizer = SharedTokenizer.load(spark, end_id=70_000)
