@@ -8,11 +8,15 @@ PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = CATEGORIES
 
 
 class LicenseTemplate(NamedTuple):
-    """One wording of a licence: a one-line notice, a file header or its whole text."""
+    """One wording of a licence: a tag, a one-line notice, a file header or its whole text.
+
+    ``min_dice`` raises the search's threshold for a wording in which every word matters.
+    """
 
     license: str
     category: str
     text: str
+    min_dice: float = 0.0
 
 
 # How one-line notices name each licence.
@@ -83,6 +87,10 @@ TEMPLATES = (
         for name in names
         for verb in ("Licensed", "Released")
     ),
+    *(
+        LicenseTemplate(license, category, f"SPDX-License-Identifier: {license}", min_dice=1.0)
+        for license, category in (*_NAMES, ("Unlicense", PUBLIC_DOMAIN))
+    ),
     LicenseTemplate("MIT", PERMISSIVE, _MIT),
     LicenseTemplate("ISC", PERMISSIVE, _ISC),
     LicenseTemplate("BSD-2-Clause", PERMISSIVE, _BSD_2),

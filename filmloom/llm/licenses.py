@@ -38,14 +38,16 @@ class _TemplateIndex:
     """The templates' bigram sets, and for each known bigram the templates that have it."""
 
     def __init__(self, templates: Sequence[LicenseTemplate], min_dice: float):
-        self._templates, self._min_dice = list(templates), min_dice
+        self._templates = list(templates)
+        self._min_dice = np.maximum([template.min_dice for template in templates], min_dice)
         texts = pa.array([template.text for template in templates], pa.string())
         bigrams = shingles(Words.normalised(texts).hashes(), 2)
         self._sets = bigrams.distinct()
         if not self._sets.sizes.all():
             raise ValueError("A licence template needs at least two words")
-        self._fewest = np.ceil(self._sets.sizes * min_dice / (2 - min_dice) - ROUNDING)
-        self._longest = (bigrams.sizes * (2 - min_dice) / min_dice + ROUNDING).astype(int)
+        least_share = self._min_dice / (2 - self._min_dice)
+        self._fewest = np.ceil(self._sets.sizes * least_share - ROUNDING)
+        self._longest = (bigrams.sizes / least_share + ROUNDING).astype(int)
         self._known, n_owners = np.unique(self._sets.values, return_counts=True)
         owners = self._sets.row_numbers()[self._sets.values.argsort()]
         self._owners = Ragged(owners, offsets_of(n_owners))
@@ -92,7 +94,7 @@ class _TemplateIndex:
             shared, size_sum = np.cumsum(is_new & hits[window]), np.cumsum(is_new) + len(wanted)
             # Of equally good ends the last is taken, since a template may end on a repeated bigram.
             last = len(shared) - 1 - int((hits[window] * shared / size_sum)[::-1].argmax())
-            if (dice := 2 * shared[last] / size_sum[last]) >= self._min_dice - ROUNDING:
+            if (dice := 2 * shared[last] / size_sum[last]) >= self._min_dice[template] - ROUNDING:
                 merit = 3 * shared[last] - size_sum[last]
                 yield _Passage(merit, dice, template, start, start + last + 1)
 

@@ -28,6 +28,8 @@ def test_several_notices_and_the_strictest_category(spark):
             ["CC-BY-NC-4.0", "MIT"],
             "restricted",
         ),
+        "// SPDX-License-Identifier: GPL-2.0-or-later": (["GPL-2.0"], "copyleft"),
+        "# SPDX-License-Identifier: Made-Up-2.0": ([], None),
         "She is licensed under the law, and all rights are reserved for her.": ([], None),
     }
     found = find_licenses(documents(spark, enumerate(texts)), keep=["text", "matches"]).select(
