@@ -215,6 +215,38 @@ def test_wrong_cut_and_missing_links_are_repaired_without_reviews(spark):
     assert_same_rows(found, [(0, 1, 1), (1, 1, 2), (2, 1, 3), (3, None, 1), (4, None, None)])
 
 
+@pytest.mark.usefixtures("large_inputs")
+def test_earlier_films_with_like_titles_do_not_hide_the_right_one(spark):
+    titles = {
+        1: "Harbour of a Thousand Nights",
+        2: "Harbour Town Lights",
+        3: "Winter Orchard",
+        4: "Winter Orchard",
+        5: "Marigold",
+    }
+    rows = [
+        catalogue_row(n, title=title, budget=f"{10**n}000", revenue=f"{10**n}000", runtime="100")
+        for n, title in titles.items()
+    ]
+
+    def unlinked(number, title, changes=None):
+        money = dict.fromkeys(["Budget", "Box office"], f"${10**number * 1000:,}")
+        unknown = dict.fromkeys(["imdb_link", "Running time", "Release date"], ABSENT)
+        return page(number, {"title": title, **money, **unknown, **(changes or {})})
+
+    pages = records(
+        spark,
+        unlinked(2, "Harbour Tovn Lights"),
+        unlinked(4, "Winter Orchard"),
+        unlinked(4, "Winter Orchart", {"year": ABSENT}),
+        unlinked(5, "Marygold"),
+        unlinked(5, "Marygold", {"year": 2002, "Running time": "100 minutes"}),
+    )
+    metadata = clean_metadata(raw(spark, "film_metadata", rows))
+    found = resolve_pages(pages, metadata, raw(spark, "link_reviews", []))
+    assert_same_rows(found.drop("linked_id"), list(enumerate([2, 4, 4, 5, 5])))
+
+
 def test_pages_are_resolved_in_odd_and_empty_tables(spark, odd_dir, empty_dir):
     positions = [row.page_pos for row in queries.resolve_page_films(spark, odd_dir).collect()]
     assert len(positions) == len(set(positions)) > 0
