@@ -2,12 +2,13 @@
 
 Words and word pairs are hashed into buckets. One multinomial over the buckets describes trusted
 documents and another the whole corpus. A document's score is the mean, over its n-grams, of the
-logarithm of the first probability over the second.
+logarithm of the first probability over the second. The least score to keep comes from the trusted
+documents' own scores. Copies of a text count once in both, so their number moves no verdict.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ BUCKETS = 2**16
 MAX_TRUSTED = 100_000
 # Weights are whole millionths, so that a sum is the same in any order.
 WEIGHT_UNIT = 10**6
+LOW_QUANTILE = 0.05
+# Trusted documents are scored by a model that has seen them, so other good ones score lower.
+SCORE_MARGIN = 0.1
+BITMAP_WORDS = 2**16
 
 BLANK = r"\\x20\\x09-\\x0D"
 SYMBOLS = "[#*$%&|<>]"
@@ -27,11 +32,14 @@ LINES = f"filter(split(coalesce(text, ''), '\\n'), line -> line RLIKE '[^{BLANK}
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A document is kept if it is long enough, does not repeat itself, and scores high enough."""
+    """A document is kept if it is long enough, does not repeat itself, and scores high enough.
+
+    Scores depend on the corpus; :func:`fit_rules` gives the ``min_score`` that suits it.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.1
+    min_score: float = -SCORE_MARGIN
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -68,10 +76,32 @@ def _repeat_words(hashes: str) -> str:
     )
 
 
+def _may_be_among(hashed: Column, hashes: DataFrame) -> Column:
+    """True for every ``hash`` of ``hashes`` and for some others, by a bitmap of fixed size."""
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), BITMAP_WORDS)
+
+    bits = F.expr("bit_or(shiftleft(1L, int(hash & 63)))")
+    marked = dict(hashes.groupBy(word(F.col("hash"))).agg(bits).collect())
+    bitmap = constant([marked.get(n, 0) for n in range(BITMAP_WORDS)], "array<bigint>")
+    return F.getbit(bitmap[word(hashed)], hashed.bitwiseAND(63).cast("int")) == 1
+
+
+def _distinct_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Each ``text`` once, ``in_target`` if any copy is. Only possible copies are shuffled."""
+    hashed = F.xxhash64("text")
+    repeated = docs.groupBy(hashed.alias("hash")).count().where("count > 1")
+    may_repeat = _may_be_among(hashed, repeated)
+    rows = docs.select("doc_id", "text").join(F.broadcast(target), "doc_id", "left").drop("doc_id")
+    merged = rows.where(may_repeat).groupBy("text").agg(F.max("in_target").alias("in_target"))
+    return rows.where(~may_repeat).unionByName(merged)
+
+
 def fit_log_ratios(
     docs: DataFrame, trusted: DataFrame, n_buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED
 ) -> list[int]:
-    """The log-likelihood ratio of each bucket, in millionths, from one pass over all ``docs``.
+    """The log-likelihood ratio of each bucket, in millionths, from all distinct texts.
 
     ``trusted`` lists ids of good documents. The ``max_trusted`` of them with the lowest hashes are
     the target, which bounds their broadcast. Each target count is moved one standard error towards
@@ -90,8 +120,7 @@ def fit_log_ratios(
     hashes = f"transform({WORDS}, word -> xxhash64(word))"
     ngrams = _let("hashes", hashes, _ngrams("hashes"))
     counts = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(target), "doc_id", "left")
+        _distinct_texts(docs, target)
         .selectExpr("in_target", f"explode({ngrams}) AS ngram")
         .groupBy(F.pmod("ngram", n_buckets))
         .agg(F.count("*"), F.count("in_target"))
@@ -107,6 +136,33 @@ def fit_log_ratios(
     return weights
 
 
+def fit_rules(
+    docs: DataFrame,
+    trusted: DataFrame,
+    log_ratios: Sequence[int],
+    rules: QualityRules = QualityRules(),
+) -> QualityRules:
+    """``rules`` with a ``min_score`` that lies a margin below a low quantile of trusted scores.
+
+    Every distinct trusted text that passes the other rules counts once. Without such a text,
+    ``rules`` stay as they are.
+    """
+    ids = trusted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).dropna().distinct()
+    hashed_id = F.xxhash64("doc_id")
+    likely = docs.where(_may_be_among(hashed_id, ids.select(hashed_id.alias("hash"))))
+    likely = likely.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    scores = (
+        judge_quality(likely, log_ratios, rules, ["doc_id", "text_hash"])
+        .where("NOT base_failed")
+        .join(ids, "doc_id")
+        .select("text_hash", "score")
+        .distinct()
+    )
+    # Rounding bounds the number of values that the quantile holds in memory.
+    low = scores.agg(F.percentile(F.round("score", 4), LOW_QUANTILE)).first()[0]
+    return rules if low is None else replace(rules, min_score=low - SCORE_MARGIN)
+
+
 def judge_quality(
     docs: DataFrame,
     log_ratios: Sequence[int],

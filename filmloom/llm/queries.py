@@ -9,7 +9,7 @@ from filmloom.llm.jaccard import Similarity, jaccard_components
 from filmloom.llm.language import fit_languages, identify_languages
 from filmloom.llm.licenses import find_licenses, strictest_category
 from filmloom.llm.packing import cut_pieces, place_pieces
-from filmloom.llm.quality import fit_log_ratios, judge_quality
+from filmloom.llm.quality import fit_log_ratios, fit_rules, judge_quality
 from filmloom.llm.repeats import remove_repeats
 from filmloom.llm.shards import read_shards, write_shards
 from filmloom.llm.tokens import SharedTokenizer
@@ -63,7 +63,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measures and whether it resembles those labelled good and not toxic."""
     docs = read_table(spark, data_dir, "documents")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
-    return judge_quality(docs, fit_log_ratios(docs, trusted))
+    log_ratios = fit_log_ratios(docs, trusted)
+    return judge_quality(docs, log_ratios, fit_rules(docs, trusted, log_ratios))
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:

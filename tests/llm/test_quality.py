@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.llm.quality import fit_log_ratios, judge_quality
-from filmloom.llm.queries import read_table
+from filmloom.llm.quality import WEIGHT_UNIT, QualityRules, fit_log_ratios, fit_rules, judge_quality
+from filmloom.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, data_dir
 
@@ -83,6 +83,39 @@ def test_held_out_labels_are_predicted(spark):
     assert outcomes[0, False] > outcomes[0, True]
 
 
+@pytest.mark.parametrize("labelled_percent", [0, 40, 100])
+def test_verdicts_hold_when_copies_are_a_third_of_the_rows(spark, tmp_path, labelled_percent):
+    folder = data_dir("sf0.01")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    before = quality_verdicts(spark, folder)
+    good = before.join(labels, "doc_id").where("kept AND quality = 1 AND toxic = 0")
+    text = good.join(docs, "doc_id").orderBy(F.expr("abs(n_words - 400)"), "doc_id").first().text
+    ids = spark.range(docs.count() // 2).selectExpr("-1 - id AS doc_id")
+    labelled = ids.where(f"pmod(doc_id, 100) < {labelled_percent}")
+    docs = docs.select("doc_id", "text").union(ids.withColumn("text", F.lit(text)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = labels.union(labelled.selectExpr("doc_id", "1L", "0L"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    after = quality_verdicts(spark, str(tmp_path)).collect()
+    assert [row.kept for row in after if row.doc_id < 0] == [True] * ids.count()
+    assert_same_rows(before, [row for row in after if row.doc_id >= 0])
+
+
+def test_the_threshold_follows_the_scores_of_the_trusted_documents(spark):
+    chance = random.Random(8)
+    rows = [(n, prose(chance, 60, "abcdefghij" if n < 90 else "qrstuvwxyz")) for n in range(120)]
+    docs = documents(spark, rows)
+    trusted = docs.where("doc_id < 60")
+    ratios = fit_log_ratios(docs, trusted)
+    good = [doc_id for doc_id, text in rows[:90] if not measures(text)[-1]]
+    for shift in (-5 * WEIGHT_UNIT, 5 * WEIGHT_UNIT):
+        shifted = [ratio + shift for ratio in ratios]
+        kept = judge_quality(docs, shifted, fit_rules(docs, trusted, shifted)).where("kept")
+        assert sorted(row.doc_id for row in kept.collect()) == good
+    assert fit_rules(docs, trusted.limit(0), ratios) == QualityRules()
+
+
 def test_without_documents_or_a_target_all_ratios_are_zero(spark):
     none, one = documents(spark, []), documents(spark, [(1, "a b")])
     assert fit_log_ratios(none, one, 8) == fit_log_ratios(one, none, 8) == [0] * 8
