@@ -60,7 +60,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its measures and whether it resembles those labelled good and not toxic."""
+    """Per document, its measures and whether its wording resembles that of trusted documents.
+
+    Those are the ones labelled good and not toxic. Still, ``kept`` does not screen for toxicity:
+    a well-written toxic document scores almost like any other good one.
+    """
     docs = read_table(spark, data_dir, "documents")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
     log_ratios = fit_log_ratios(docs, trusted)
