@@ -19,6 +19,8 @@ from filmloom.workspace import frees_its_steps, materialize, materialize_counted
 TILE_SIZE = 256
 BLOCK_SIZE = 2_048
 COUNTS_AT_ONCE = 2**20
+ENTRIES_PER_TILE = 2**23
+CLOSEST_SCHEMA = "one long, other long, n_shared long, similarity double"
 
 
 def shared_groups(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -112,14 +114,30 @@ def most_similar_members(
     least ``min_shared`` groups; ties go to the lower ``second``.
 
     This is a blocked sparse matrix product. Members are dealt into blocks, and each group sends its
-    members to the tiles of those blocks in which it has any. A tile streams its groups into a fixed
-    table of counts and emits only each member's ``n`` best, so no pair ever becomes a row.
+    members to the tiles of those blocks in which it has any. A tile emits only each member's ``n``
+    best, so no pair ever becomes a row. Where most members meet, it counts in a full table of
+    ``block_size`` squared. Otherwise it counts only the pairs that occur, so the cost follows their
+    number and not the square of the number of members.
     """
     memberships = materialize(memberships)
     counted = memberships.groupBy("member").count().where(F.col("count") >= min_shared)
     members, n_members = materialize_counted(number_rows(counted, [], ["member"], "number"))
     n_tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(n_members // block_size + 1, math.isqrt(2 * n_tasks))
+    n_entries, n_pairs = (
+        memberships.groupBy("group")
+        .count()
+        .where("count > 1")
+        .selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(double(count) * count))")
+        .first()
+    )
+    is_dense = n_pairs >= n_members**2
+    if is_dense:
+        n_blocks = max(n_members // block_size + 1, math.isqrt(2 * n_tasks))
+    else:
+        # A side of a tile has no more entries than its block has, nor than the tile has pairs.
+        needed = min(n_entries / ENTRIES_PER_TILE, math.sqrt(n_pairs / ENTRIES_PER_TILE))
+        n_cores = memberships.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(needed), math.isqrt(4 * n_cores))
     side = n_members // n_blocks + 1
 
     # An entry holds a member's number of groups and its place within its block.
@@ -135,10 +153,11 @@ def most_similar_members(
         .join(chunks.alias("b"), "group")
         .where("a.block < b.block OR a.block = b.block AND size(a.entries) > 1")
         .selectExpr(f"a.block * {n_blocks} + b.block AS tile", "a.entries AS a", "b.entries AS b")
-        .repartition(n_tasks, "tile")
+        .repartition(n_tasks if is_dense else n_blocks**2, "tile")
         .sortWithinPartitions("tile")
     )
-    closest = _closest_per_tile(tiles, n_blocks, side, n, min_shared)
+    search = _closest_per_dense_tile if is_dense else _closest_per_sparse_tile
+    closest = search(tiles, n_blocks, side, n, min_shared)
     closest = materialize(top_per_group(closest, ["one"], [F.desc("similarity"), "other"], n))
     for end, number, other_end in (("first", "one", "other"), ("second", "other", "one")):
         names = members.selectExpr(f"number AS {number}", f"member AS {end}")
@@ -146,7 +165,7 @@ def most_similar_members(
     return closest.select("first", "second", "n_shared", "similarity", "place")
 
 
-def _closest_per_tile(
+def _closest_per_dense_tile(
     tiles: DataFrame, n_blocks: int, side: int, n: int, min_shared: int
 ) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,4 +214,67 @@ def _closest_per_tile(
                     yield pa.record_batch(found, ["one", "other", "n_shared", "similarity"])
                 numbers, shared, similarity = numbers[::-1], shared.T, similarity.T
 
-    return tiles.mapInArrow(work, "one long, other long, n_shared long, similarity double")
+    return tiles.mapInArrow(work, CLOSEST_SCHEMA)
+
+
+def _closest_per_sparse_tile(
+    tiles: DataFrame, n_blocks: int, side: int, n: int, min_shared: int
+) -> DataFrame:
+    names = ["one", "other", "n_shared", "similarity"]
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cuts = np.flatnonzero(np.diff(batch["tile"].to_numpy()))
+            yield from (batch[start:end] for start, end in pairwise([0, *cuts + 1, len(batch)]))
+
+    def gather(parts: Iterator[pa.RecordBatch], n_groups: np.ndarray) -> list[np.ndarray]:
+        """The places on both sides, then how many of them each group has on both sides."""
+        gathered = []
+        for groups in parts:
+            places = []
+            for end, totals in zip("ab", n_groups):
+                own_totals, own_places = np.divmod(groups[end].flatten().to_numpy(), side)
+                totals[own_places] = own_totals
+                places.append(own_places.astype(np.int32))
+            gathered.append(places + [groups[end].value_lengths().to_numpy() for end in "ab"])
+        return [np.concatenate(pieces) for pieces in zip(*gathered)]
+
+    def count(
+        rows: np.ndarray, columns: np.ndarray, heights: np.ndarray, widths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Row, column and count of the cells that reach ``min_shared``, in strips of whole rows."""
+        order = np.argsort(rows)
+        rows, groups = rows[order], np.repeat(np.arange(len(heights)), heights)[order]
+        ends, done = np.cumsum(widths), np.cumsum(widths[groups])
+        cuts = np.searchsorted(done, np.arange(0, done[-1], COUNTS_AT_ONCE))
+        for start, end in pairwise([*np.unique(np.searchsorted(rows, rows[cuts])), len(rows)]):
+            n_partners = widths[groups[start:end]]
+            shifts = ends[groups[start:end]] - np.cumsum(n_partners)
+            cells = np.repeat(rows[start:end].astype(np.int64) * side, n_partners)
+            cells += columns[np.repeat(shifts, n_partners) + np.arange(len(cells))]
+            cells, shared = np.unique(cells, return_counts=True)
+            enough = shared >= min_shared
+            yield *np.divmod(cells[enough], side), shared[enough]
+
+    def best(found: list[pa.Table]) -> pa.Table:
+        order = [("one", "ascending"), ("similarity", "descending"), ("other", "ascending")]
+        pairs = pa.concat_tables(found).sort_by(order)
+        ones = pairs["one"].to_numpy()
+        return pairs.filter(np.arange(len(ones)) - np.searchsorted(ones, ones) < n)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile, parts in groupby(runs(batches), lambda run: run["tile"][0].as_py()):
+            blocks, n_groups = divmod(tile, n_blocks), np.zeros((2, side), np.int64)
+            found = []
+            for i, j, shared in count(*gather(parts, n_groups)):
+                similarity = shared / (n_groups[0, i] + n_groups[1, j] - shared)
+                one, other = i * n_blocks + blocks[0], j * n_blocks + blocks[1]
+                for _ in set(blocks):
+                    pairs = pa.table([one, other, shared, similarity], names)
+                    found.append(pairs.filter(one != other))
+                    one, other = other, one
+                if sum(map(len, found)) > 2 * len(found[0]) + COUNTS_AT_ONCE:
+                    found = [best(found)]
+            yield from best(found).to_batches(COUNTS_AT_ONCE)
+
+    return tiles.mapInArrow(work, CLOSEST_SCHEMA)
