@@ -5,7 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.sources.stored import StoredTable
 from filmloom.streaming import pages, ratings
-from filmloom.streaming.runner import StreamRun, arriving_ratings_csv, arriving_rows
+from filmloom.streaming.runner import (
+    StreamRun,
+    arriving_ratings_csv,
+    arriving_rows,
+    with_small_splits,
+)
 from filmloom.workspace import materialize
 
 STREAM_JOBS = ("load", "count", "daily", "dedup", "sittings", "pages")
@@ -28,6 +33,8 @@ def start_job(
     """
     table, quarantine = f"{folder}/table", f"{folder}/quarantine"
     run = StreamRun(f"{folder}/checkpoint", interval)
+    if name == "sittings":
+        spark = with_small_splits(spark)
     if name == "pages":
         rows = arriving_rows(spark, landing, "wiki_updates")
     elif ratings_csv:

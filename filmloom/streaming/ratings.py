@@ -145,7 +145,8 @@ def _as_sittings(totals: DataFrame) -> DataFrame:
 def start_sittings(ratings: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append each user's sittings once no on-time rating can extend or join them any more.
 
-    A sitting ends with a pause of more than ``SITTING_GAP_SECONDS``.
+    A sitting ends with a pause of more than ``SITTING_GAP_SECONDS``. Each task groups and sorts all
+    that it reads, so open a large stream :func:`~filmloom.streaming.runner.with_small_splits`.
     """
     timed = _with_watermark(_on_time(ratings))
     # The extra millisecond keeps a pause of exactly the gap inside the sitting.

@@ -14,6 +14,7 @@ from filmloom.sources.stored import Batch
 from filmloom.workspace import scratch_scope
 
 FILES_PER_BATCH = 10_000
+SMALL_SPLIT_BYTES = 4 * 2**20
 
 # State lives on local disk rather than the heap, and each task merges its share of a session
 # before the shuffle, so that one very busy user does not land on one task row by row.
@@ -27,6 +28,17 @@ STATE_DEFAULTS = {
 }
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream whose tasks hold all that they read in memory.
+
+    However large a batch is, a task then reads about ``SMALL_SPLIT_BYTES`` of it, or one Parquet
+    row group if that is larger. A source is split by the settings of the session that opened it.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.maxPartitionBytes", SMALL_SPLIT_BYTES)
+    return session
+
+
 def arriving_rows(
     spark: SparkSession, folder: str, table: str, file_format: str = "parquet", **options: object
 ) -> DataFrame:
