@@ -25,9 +25,9 @@ def predict_ratings(training: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A film or user that the training rows lack has no bias.
     """
-    model = BiasModel(training)
-    films = model.film_biases(PREDICTION_STEPS).select("movie_id", "film_bias")
-    users = materialize(model.user_biases(films))
+    model = BiasModel(training, PREDICTION_STEPS)
+    films = materialize(model.film_biases().select("movie_id", "film_bias"))
+    users = materialize(model.user_biases())
     lowest, highest = HALF_STARS[0], HALF_STARS[-1]
     mean = (lowest + highest) / 2 if model.mean is None else model.mean
     # Rounding removes the last digits, which vary with the order in which tasks add up.
